@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import base, sales
+from .operators import base, cohorts, sales
 from .sources import load_tables
 
 
@@ -61,3 +61,45 @@ def seasonality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pareto_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return sales.pareto_from_tables(t.tickets, t.lines, t.shops, t.products)
+
+
+# ---------------------------------------------------------------- loyalty cohorts
+
+def cohort_retention_customer_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.cohort_retention_customer_mean(_t(spark, tables_dir).tickets)
+
+
+def cohort_retention_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.cohort_retention_pooled(_t(spark, tables_dir).tickets)
+
+
+def cohort_retention_zero_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.cohort_retention_zero_filled(_t(spark, tables_dir).tickets)
+
+
+def cohort_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.cohort_summary(cohorts.cohort_retention_zero_filled(_t(spark, tables_dir).tickets))
+
+
+def cohort_ticket_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.cohort_ticket_path(cohorts.cohort_retention_zero_filled(_t(spark, tables_dir).tickets))
+
+
+def fact_customer_retention_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.fact_customer_retention_monthly(_t(spark, tables_dir).tickets)
+
+
+def dim_customer_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.dim_customer_cohort(_t(spark, tables_dir).tickets)
+
+
+def retention_m1_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.retention_m1_alerts(cohorts.cohort_retention_pooled(_t(spark, tables_dir).tickets))
+
+
+def loyalty_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.loyalty_frequency(_t(spark, tables_dir).tickets)
+
+
+def dq_cohort_maturity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.dq_cohort_maturity(_t(spark, tables_dir).tickets)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import base, cohorts, sales
+from .operators import base, cohorts, sales, stock
 from .sources import load_tables
 
 
@@ -103,3 +103,35 @@ def loyalty_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dq_cohort_maturity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.dq_cohort_maturity(_t(spark, tables_dir).tickets)
+
+
+# ---------------------------------------------------------------- stock gaps
+
+def stock_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return stock.stock_gaps(t.tickets, t.lines, t.shops, t.products, t.vendors)
+
+
+def stock_gap_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return stock.stock_gap_totals(stock.gaps_with_category(t.tickets, t.lines, t.shops, t.products))
+
+
+def stock_gaps_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.stock_gaps_top(stock_gaps(spark, tables_dir))
+
+
+def stock_gaps_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return stock.stock_gaps_by_category(stock.gaps_with_category(t.tickets, t.lines, t.shops, t.products))
+
+
+def stock_gaps_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return stock.stock_gaps_by_vendor(stock.gaps_with_category(t.tickets, t.lines, t.shops, t.products),
+                                      t.vendors)
+
+
+def stock_risk_leading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return stock.stock_risk_leading(t.tickets, t.lines, t.shops, t.products)

@@ -30,6 +30,16 @@ def money_sum_over(c, window) -> Column:
     return F.sum(_col(c)).over(window).cast(MONEY_SUM)
 
 
+def exact_mean(c) -> Column:
+    """Mean of a decimal column: exact sum divided by the count, in double.
+
+    Spark's ``avg`` of a wide decimal rounds to six places first; summing
+    exactly and dividing once keeps full double precision.
+    """
+    c = _col(c)
+    return ratio(F.sum(c), F.count(c))
+
+
 def money(c) -> Column:
     return _col(c).cast(MONEY_SUM)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import base, cohorts, sales, stock
+from .operators import base, cohorts, margin, promo, sales, stock
 from .sources import load_tables
 
 
@@ -135,3 +135,57 @@ def stock_gaps_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stock_risk_leading(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return stock.stock_risk_leading(t.tickets, t.lines, t.shops, t.products)
+
+
+# ---------------------------------------------------------------- margin and assortment
+
+def gmroi_vendor_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return margin.gmroi_vendor_category(t.tickets, t.lines, t.products, t.vendors)
+
+
+def gmroi_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return margin.gmroi_targets(gmroi_vendor_category(spark, tables_dir))
+
+
+def sku_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return margin.sku_velocity(t.tickets, t.lines, t.products)
+
+
+def sku_velocity_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return margin.sku_velocity_drop(t.tickets, t.lines, t.products)
+
+
+def vendor_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    gaps = stock.gaps_with_category(t.tickets, t.lines, t.shops, t.products)
+    return margin.vendor_review(t.tickets, t.lines, t.products, t.vendors, gaps)
+
+
+# ---------------------------------------------------------------- promotions
+
+def promo_basket_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return promo.promo_basket_impact(t.tickets, t.lines, t.products)
+
+
+def promo_discount_proxy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return promo.promo_discount_proxy(t.tickets, t.lines, t.products)
+
+
+def basket_uplift_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return promo.basket_uplift_by_period(t.tickets, t.lines, t.products)
+
+
+def campaign_basket_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return promo.campaign_basket_uplift(t.tickets, t.lines, t.products, t.promos)
+
+
+def promo_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return promo.promo_health(t.tickets, t.lines, t.products)

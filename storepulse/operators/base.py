@@ -84,26 +84,31 @@ def line_cost() -> Column:
     return money(F.col("quantity") * F.col("cost"))
 
 
-def sales_lines(tickets: DataFrame, lines: DataFrame, shops: DataFrame,
+def sales_lines(tickets: DataFrame, lines: DataFrame, shops: DataFrame | None,
                 products: DataFrame) -> DataFrame:
-    """Line-grain sales: kept lines of kept COMPLETED tickets, with store and product.
-
-    Inner joins on exact keys: lines of unknown tickets, stores or items drop
-    out here (the quality suite reports them).  Extra descriptive columns are
-    carried along; Catalyst prunes whatever a caller does not select.
+    """Line-grain sales: kept lines of kept COMPLETED tickets, with product (and store).
+
+    Inner joins on exact keys: lines of unknown tickets, items or (when
+    ``shops`` is given) stores drop out here; the quality suite reports them.
+    Descriptive columns are carried along and Catalyst prunes whatever a
+    caller does not select.  The ticket side stays partitioned by
+    ``transaction_id``, so ticket-grain aggregates downstream need no new
+    shuffle.
     """
     t = kept_tickets(tickets).select(
-        "transaction_id", "sale_date", "store_id",
+        "transaction_id", "transaction_ts", "sale_date", "store_id",
         blank_to_null("customer_id").alias("customer_id"), "payment_method")
     l = kept_lines(lines).select(
         "transaction_item_id", "transaction_id", "item_id", "quantity", "unit_price", "was_on_promo")
-    s = master(shops.select("store_id", "store_name", "format", "country", "region", "size_sqm"), "shops")
     p = products_side(products.select("item_id", "item_name", "category", "department", "vendor_id",
                                       "cost"))
+    out = l.join(t, "transaction_id")
+    if shops is not None:
+        s = master(shops.select("store_id", "store_name", "format", "country", "region", "size_sqm"),
+                   "shops")
+        out = out.join(s, "store_id")
     return (
-        l.join(t, "transaction_id")
-        .join(s, "store_id")
-        .join(p, "item_id")
+        out.join(p, "item_id")
         .withColumn("week_start", week_start("sale_date"))
         .withColumn("month", month_start("sale_date"))
         .withColumn("gmv", line_gmv())
@@ -111,6 +116,17 @@ def sales_lines(tickets: DataFrame, lines: DataFrame, shops: DataFrame,
     )
 
 
+def product_lines(tickets: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Kept lines of kept COMPLETED tickets joined to the product catalog only."""
+    return sales_lines(tickets, lines, None, products)
+
+
+def sale_span_days(tickets: DataFrame):
+    """Days from the first to the last UTC sale day of kept COMPLETED tickets, inclusive (scalar)."""
+    return (kept_tickets(tickets)
+            .agg((F.datediff(F.max("sale_date"), F.min("sale_date")) + 1).alias("days")).scalar())
+
+
 SALES_LINE_COLUMNS = [
     "transaction_item_id", "transaction_id", "sale_date", "week_start", "month", "store_id",
     "format", "country", "customer_id", "item_id", "category", "vendor_id", "quantity",

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import money_sum, ratio, week_start
-from ..functions.exprs import money_sum_over
+from ..functions.exprs import exact_mean, money_sum_over
 from .base import COMPLETED, latest_tickets, master, sales_lines, store_tickets
 
 
@@ -112,7 +112,7 @@ def seasonality_sensitivity(weekly: DataFrame) -> DataFrame:
     return (
         weekly.groupBy("format")
         .agg(F.count(F.lit(1)).alias("weeks"),
-             F.avg("gmv").cast("double").alias("mean_weekly_gmv"),
+             exact_mean("gmv").alias("mean_weekly_gmv"),
              F.stddev_samp(F.col("gmv").cast("double")).alias("sd_weekly_gmv"))
         .withColumn("cv", ratio("sd_weekly_gmv", "mean_weekly_gmv"))
     )

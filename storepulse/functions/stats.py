@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from .shipping import ship_by_value
+
 MAX_ITERATIONS = 200
 EPSILON = 3e-14
 _TINY = 1e-300
@@ -73,3 +75,6 @@ def t_two_sided_p(t: float, df: float) -> float | None:
 def t_test_p_value(t: pd.Series, df: pd.Series) -> pd.Series:
     """Two-sided Student-t p-value for columns of t statistics and degrees of freedom."""
     return pd.Series([t_two_sided_p(a, b) for a, b in zip(t, df)], dtype="float64")
+
+
+ship_by_value(__name__)

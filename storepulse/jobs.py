@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import base, cohorts, margin, promo, sales, stock
+from .operators import base, cohorts, experiment, margin, promo, sales, stock
 from .sources import load_tables
 
 
@@ -189,3 +189,29 @@ def campaign_basket_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def promo_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return promo.promo_health(t.tickets, t.lines, t.products)
+
+
+# ---------------------------------------------------------------- A/B experiment
+
+def ab_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return experiment.ab_assignment(_t(spark, tables_dir).promos)
+
+
+def ab_welch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return experiment.ab_welch(t.tickets, experiment.ab_assignment(t.promos))
+
+
+def ab_store_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return experiment.ab_store_summary(t.tickets, experiment.ab_assignment(t.promos), t.shops)
+
+
+def ab_pre_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return experiment.ab_pre_balance(t.tickets, experiment.ab_assignment(t.promos), t.shops)
+
+
+def ab_group_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return experiment.ab_group_metrics(t.tickets, experiment.ab_assignment(t.promos))

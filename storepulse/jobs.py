@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import base, cohorts, experiment, margin, promo, sales, stock
+from .operators import base, cohorts, experiment, kpi, margin, promo, sales, stock
 from .sources import load_tables
 
 
@@ -215,3 +215,42 @@ def ab_pre_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ab_group_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return experiment.ab_group_metrics(t.tickets, experiment.ab_assignment(t.promos))
+
+
+# ---------------------------------------------------------------- KPIs and targets
+
+def store_period_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return kpi.store_period_kpis(t.tickets, t.shops)
+
+
+def store_target_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpi.store_target_bands(store_period_kpis(spark, tables_dir))
+
+
+def sustained_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpi.sustained_bands(store_target_bands(spark, tables_dir))
+
+
+def ticket_vs_moving_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpi.ticket_vs_moving_avg(store_period_kpis(spark, tables_dir))
+
+
+def productivity_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return kpi.productivity_index(t.tickets, t.shops)
+
+
+def north_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return kpi.north_star(t.tickets, t.lines, t.shops, t.products)
+
+
+def north_star_indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return kpi.north_star_indexed(t.tickets, t.lines, t.shops, t.products)
+
+
+def store_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return kpi.store_diagnosis(t.tickets, t.lines, t.shops, t.products)

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import base, cohorts, experiment, kpi, margin, promo, sales, stock
+from .operators import (approx, base, cohorts, experiment, freshness, kpi, margin, promo, quality, sales,
+                        stock)
 from .sources import load_tables
 
 
@@ -254,3 +255,82 @@ def north_star_indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return kpi.store_diagnosis(t.tickets, t.lines, t.shops, t.products)
+
+
+# ---------------------------------------------------------------- data quality
+
+def dq_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.dq_duplicates(t.tickets, t.lines)
+
+
+def dq_referential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.dq_referential(t.tickets, t.lines, t.shops, t.products, t.vendors)
+
+
+def dq_financial_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.dq_financial_validity(t.tickets, t.lines, t.products)
+
+
+def dq_ticket_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.dq_ticket_reconciliation(t.tickets, t.lines)
+
+
+def dq_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.dq_completeness(t.tickets, t.shops)
+
+
+def dq_store_sanity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.dq_store_sanity(t.tickets, t.shops)
+
+
+def dq_wow_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dq_wow_jumps(store_period_kpis(spark, tables_dir))
+
+
+def dq_ticket_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dq_ticket_outliers(_t(spark, tables_dir).tickets)
+
+
+def dq_loyalty_without_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dq_loyalty_without_customer(_t(spark, tables_dir).tickets)
+
+
+def dq_cost_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.dq_cost_price(t.lines, t.products)
+
+
+def dq_assignment_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dq_assignment_conflicts(_t(spark, tables_dir).promos)
+
+
+def dq_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.dq_report(t.tickets, t.lines, t.shops, t.products, t.vendors, t.promos)
+
+
+# ---------------------------------------------------------------- approximate variants
+
+def approx_ticket_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_ticket_outliers(_t(spark, tables_dir).tickets)
+
+
+def approx_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_active_customers(_t(spark, tables_dir).tickets)
+
+
+# ---------------------------------------------------------------- freshness
+
+def store_hourly_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return freshness.store_hourly_baseline(_t(spark, tables_dir).tickets)
+
+
+def store_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return freshness.store_freshness(t.tickets, t.shops)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import (approx, base, cohorts, experiment, freshness, kpi, margin, promo, quality, sales,
                         stock)
+from .plans import pipeline, star
+from .session import work_dir
 from .sources import load_tables
 
 
@@ -334,3 +336,97 @@ def store_hourly_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return freshness.store_freshness(t.tickets, t.shops)
+
+
+# ---------------------------------------------------------------- star schema
+
+def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.dim_date(_t(spark, tables_dir).tickets)
+
+
+def dim_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return star.dim_store(t.shops, t.tickets)
+
+
+def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return star.dim_product(t.products, t.tickets, t.lines)
+
+
+def dim_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return star.dim_vendor(t.vendors, t.products)
+
+
+def dim_promotion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.dim_promotion(_t(spark, tables_dir).promos)
+
+
+def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.dim_customer(_t(spark, tables_dir).tickets, star.customer_salt(spark))
+
+
+def fact_sales_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    fact = star.fact_sales_item(t.tickets, t.lines, t.shops, t.products, t.vendors, t.promos,
+                                star.customer_salt(spark))
+    return star.write_fact_sales_item(fact, work_dir(spark, "fact_sales_item"))
+
+
+def fact_store_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return star.write_daily_mart(star.fact_store_daily(t.tickets, t.lines, t.shops),
+                                 work_dir(spark, "fact_store_daily"))
+
+
+def fact_vendor_category_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return star.write_daily_mart(star.fact_vendor_category_daily(t.tickets, t.lines, t.shops, t.products),
+                                 work_dir(spark, "fact_vendor_category_daily"))
+
+
+def star_schema_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return star.star_schema_refresh(t.tickets, t.lines, t.shops, t.products, t.vendors, t.promos,
+                                    star.customer_salt(spark), work_dir(spark, "star"))
+
+
+# ---------------------------------------------------------------- incremental load
+
+def stage_pos_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    staged, quarantine = pipeline.stage_pos_tickets(t.tickets, t.shops)
+    return pipeline.write_staging(staged, quarantine, work_dir(spark, "stage_pos_tickets"))
+
+
+def stage_pos_ticket_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    staged, quarantine = pipeline.stage_pos_ticket_lines(t.lines, t.tickets, t.products)
+    return pipeline.write_staging(staged, quarantine, work_dir(spark, "stage_pos_ticket_lines"))
+
+
+def merge_core_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    root = work_dir(spark, "merge_core_tickets")
+    return pipeline.merge_core_tickets(spark, t.tickets, t.shops, f"{root}/core", f"{root}/scratch")
+
+
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return pipeline.load_audit(t.tickets, t.shops)
+
+
+def affected_business_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return pipeline.affected_business_days(t.tickets, t.lines)
+
+
+def daily_close_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return pipeline.daily_close_reprocess(t.tickets, t.shops, work_dir(spark, "daily_close"))
+
+
+def gmv_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return pipeline.gmv_reconcile(t.tickets, t.shops, star.fact_store_daily(t.tickets, t.lines, t.shops))

@@ -174,7 +174,7 @@ def upsert_core(spark, core_path: str, arrivals: DataFrame, scratch: str) -> Non
             .join(changed.select("transaction_id"), "transaction_id", "left_anti")
             .select(*CORE_COLUMNS))
     rebuilt_path = f"{scratch}/rebuilt-{uuid.uuid4().hex}"
-    kept.unionByName(changed).write.partitionBy("sale_date").parquet(rebuilt_path)
+    kept.unionByName(changed).write.parquet(rebuilt_path)
     rebuilt = spark.read.schema(core_schema).parquet(rebuilt_path).select(*CORE_COLUMNS)
     write_partitioned(rebuilt, core_path, "sale_date", ["transaction_id"])
 

@@ -40,7 +40,10 @@ def surrogate_key(*cols: Column | str) -> Column:
     Composite keys are hashed through their JSON form, so nulls in
     different positions cannot produce the same input.
     """
-    value = F.col(cols[0]) if len(cols) == 1 and isinstance(cols[0], str) else F.to_json(F.struct(*cols))
+    if len(cols) == 1:
+        value = F.col(cols[0]) if isinstance(cols[0], str) else cols[0]
+    else:
+        value = F.to_json(F.struct(*cols))
     h = F.xxhash64(value).bitwiseAND(F.lit(_MAX_LONG))
     return F.when(h == 0, F.lit(1).cast("long")).otherwise(h)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import (approx, base, cohorts, experiment, freshness, kpi, margin, promo, quality, sales,
                         stock)
-from .plans import pipeline, star
+from .plans import analysis_run, pipeline, star
 from .session import work_dir
 from .sources import load_tables
 
@@ -430,3 +430,11 @@ def daily_close_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gmv_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return pipeline.gmv_reconcile(t.tickets, t.shops, star.fact_store_daily(t.tickets, t.lines, t.shops))
+
+
+# ---------------------------------------------------------------- analysis run
+
+def analysis_results_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return analysis_run.analysis_results_run(t.tickets, t.lines, t.shops, t.products, t.vendors, t.promos,
+                                             work_dir(spark, "analysis_results_run"))

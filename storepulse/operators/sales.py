@@ -8,6 +8,7 @@ partitions stay small whatever the size of the feed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,11 +17,32 @@ from ..functions.exprs import exact_mean, money_sum_over
 from .base import COMPLETED, latest_tickets, master, sales_lines, store_tickets
 
 
-def _anchor(latest: DataFrame, anchor) -> Column:
+def store_day_sales(tickets: DataFrame) -> DataFrame:
+    """Kept tickets reduced to one row per store and UTC day, over every final status.
+
+    ``gmv`` and ``tickets`` count only COMPLETED tickets; days that only saw
+    other statuses stay as rows, so the latest day over all statuses can be
+    read from this small frame.  It is persisted (one row per store and day,
+    bounded by the calendar and the shops) because the anchor subquery and
+    the period sums both read it: the ticket dedupe and its shuffle then run
+    once per session instead of once per reader.  Lost cached blocks are
+    recomputed from lineage.
+    """
+    done = F.col("status") == COMPLETED
+    return (
+        latest_tickets(tickets)
+        .groupBy("store_id", "sale_date")
+        .agg(money_sum(F.when(done, F.col("total_amount"))).alias("gmv"),
+             F.count(F.when(done, F.col("transaction_id"))).alias("tickets"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+
+
+def _anchor(daily: DataFrame, anchor) -> Column:
     """Latest UTC sale day over tickets of any status, or the caller's date."""
     if anchor is not None:
         return F.lit(anchor).cast("date")
-    return latest.agg(F.max("sale_date")).scalar()
+    return daily.agg(F.max("sale_date")).scalar()
 
 
 def per_sqm(value: str | Column, size: str = "size_sqm") -> Column:
@@ -38,17 +60,17 @@ def comp_sales(tickets: DataFrame, shops: DataFrame, min_age_months: int = 13,
     comparable when it opened at least ``min_age_months`` before the current
     period starts and sold in both periods.
     """
-    latest = latest_tickets(tickets)
-    end = _anchor(latest, anchor)
+    daily = store_day_sales(tickets)
+    end = _anchor(daily, anchor)
     start = F.trunc(end, "year")
     prior_start, prior_end = F.add_months(start, -12), F.add_months(end, -12)
     in_current = F.col("sale_date").between(start, end)
     in_prior = F.col("sale_date").between(prior_start, prior_end)
     per_store = (
-        latest.filter((F.col("status") == COMPLETED) & (in_current | in_prior))
+        daily.filter(in_current | in_prior)
         .groupBy("store_id")
-        .agg(money_sum(F.when(in_current, F.col("total_amount"))).alias("store_gmv_current"),
-             money_sum(F.when(in_prior, F.col("total_amount"))).alias("store_gmv_prior"))
+        .agg(money_sum(F.when(in_current, F.col("gmv"))).alias("store_gmv_current"),
+             money_sum(F.when(in_prior, F.col("gmv"))).alias("store_gmv_prior"))
     )
     stores = master(shops.select("store_id", "store_name", "country", "format", "opening_date"),
                     "shops")
@@ -74,13 +96,13 @@ def comp_sales(tickets: DataFrame, shops: DataFrame, min_age_months: int = 13,
 def store_productivity(tickets: DataFrame, shops: DataFrame, months: int = 3, quantile: float = 0.25,
                        anchor=None) -> DataFrame:
     """Last-``months`` GMV and tickets per m2, ranked and flagged within (country, format)."""
-    latest = latest_tickets(tickets)
-    end = _anchor(latest, anchor)
+    daily = store_day_sales(tickets)
+    end = _anchor(daily, anchor)
     start = F.date_add(F.add_months(end, -months), 1)
     per_store = (
-        latest.filter((F.col("status") == COMPLETED) & F.col("sale_date").between(start, end))
+        daily.filter(F.col("sale_date").between(start, end) & (F.col("tickets") > 0))
         .groupBy("store_id")
-        .agg(money_sum("total_amount").alias("gmv"), F.count_distinct("transaction_id").alias("tickets"))
+        .agg(money_sum("gmv").alias("gmv"), F.sum("tickets").alias("tickets"))
     )
     stores = master(shops.select("store_id", "store_name", "country", "format", "size_sqm"), "shops")
     cell = Window.partitionBy("country", "format")

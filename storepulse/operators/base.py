@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions import blank_to_null, month_start, utc_date, week_start
 from ..functions.exprs import money
+from ..session import checkpoint_dir
 from ..sources.schemas import MASTER_ROW_BOUND
 
 COMPLETED = "COMPLETED"
@@ -47,6 +48,30 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if ok else df
 
 
+def ordered_row_number(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
+    """Add ``name``: the 1-based row number of each row in the total order ``order``.
+
+    A window with no partition key would sort every row in one task.  Here
+    ``orderBy`` range-partitions and sorts the rows across tasks, and
+    ``monotonically_increasing_id`` numbers them inside each task (the task
+    index sits in its upper 31 bits).  A row's number is its place in its task
+    plus the rows of all earlier tasks.  The numbered rows are checkpointed
+    first, so the per-task counts and the numbering read the same rows; the
+    count table has one row per task and is broadcast behind its bound.
+    """
+    checkpoint_dir(df.sparkSession)
+    numbered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    task = F.shiftright("_mid", 33)
+    counts = numbered.groupBy(task.alias("_task")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_task", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    return (numbered.withColumn("_task", task)
+            .join(bounded_broadcast(offsets, 1_000_000), "_task")
+            .withColumn(name, (F.col("_offset") + local + 1).cast("int"))
+            .drop("_task", "_mid", "_offset"))
+
+
 def master(df: DataFrame, name: str) -> DataFrame:
     """A master table hinted for broadcast behind its row bound."""
     return bounded_broadcast(df, MASTER_ROW_BOUND[name])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions import ratio
 from ..functions.exprs import money_sum
-from .base import master, products_side, sales_lines
+from .base import master, ordered_row_number, products_side, sales_lines
 
 UNKNOWN_VENDOR = "VENDOR_NO_ENCONTRADO"
 
@@ -123,8 +123,8 @@ def stock_risk_leading(tickets, lines, shops, products, days_without_sale: int =
                        lookback: int = 28) -> DataFrame:
     """Pairs exactly ``days_without_sale`` full days without a sale at the anchor, ranked by prior GMV.
 
-    The ranking window has no partition key; it runs on the flagged pairs
-    only, at most one row per store-item pair.
+    The rank is a distributed row number (range-partitioned sort), not a
+    single-task window, since flagged pairs grow with stores times items.
     """
     daily = daily_item_sales(sales_lines(tickets, lines, shops, products))
     end = _anchor(daily, None)
@@ -140,8 +140,7 @@ def stock_risk_leading(tickets, lines, shops, products, days_without_sale: int =
                 (F.col("gmv_window").cast("double") / F.lit(float(lookback))).alias("avg_daily_gmv"))
         .filter(F.col("avg_daily_units") > 0)
     )
-    order = Window.orderBy(F.col("avg_daily_gmv").desc(), "store_id", "item_id")
-    return flagged.withColumn("rank", F.row_number().over(order))
+    return ordered_row_number(flagged, [F.col("avg_daily_gmv").desc(), "store_id", "item_id"])
 
 
 def store_lost_gmv(gaps: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from ..functions import blank_to_null, text_true, utc_date
 from ..functions.exprs import money, money_sum
-from ..operators.base import COMPLETED, latest_rows, line_gmv, master, products_side
+from ..operators.base import COMPLETED, bounded_broadcast, latest_rows, line_gmv, master, products_side
 from ..operators.sales import per_sqm
 from ..functions import ratio
 from .tables import read_back, read_if_exists, write_partitioned
@@ -100,10 +100,17 @@ def _content(df: DataFrame) -> Column:
 
 
 def batch_latest(staged_rows: DataFrame) -> DataFrame:
-    """Newest row per (ticket, ingestion batch), with the batch's earliest arrival time of the key."""
-    batch = Window.partitionBy("transaction_id", "ingestion_date")
-    return latest_rows(staged_rows.withColumn("first_ingestion_ts", F.min("ingestion_ts").over(batch)),
-                       ["transaction_id", "ingestion_date"])
+    """Newest row per (ticket, ingestion batch), with the batch's earliest arrival time of the key.
+
+    One aggregation (``min`` and ``max_by``), combined map-side, so resends
+    of one ticket within a batch are reduced before the shuffle.
+    """
+    keys = ["transaction_id", "ingestion_date"]
+    rest = [c for c in staged_rows.columns if c not in keys]
+    return (staged_rows.groupBy(*keys)
+            .agg(F.max_by(F.struct(*rest), F.col("ingestion_ts")).alias("_row"),
+                 F.min("ingestion_ts").alias("first_ingestion_ts"))
+            .select(*keys, "_row.*", "first_ingestion_ts"))
 
 
 def merge_into_core(core: DataFrame | None, arrivals: DataFrame) -> DataFrame:
@@ -170,7 +177,8 @@ def upsert_core(spark, core_path: str, arrivals: DataFrame, scratch: str) -> Non
     changed = spark.read.schema(core_schema).parquet(changed_path).select(*CORE_COLUMNS)
     old_days = core.join(changed.select("transaction_id"), "transaction_id", "left_semi").select("sale_date")
     days = changed.select("sale_date").union(old_days).distinct()
-    kept = (core.join(F.broadcast(days), "sale_date", "left_semi")
+    # One row per touched business day: a few thousand even over decades of history.
+    kept = (core.join(bounded_broadcast(days, 100_000), "sale_date", "left_semi")
             .join(changed.select("transaction_id"), "transaction_id", "left_anti")
             .select(*CORE_COLUMNS))
     rebuilt_path = f"{scratch}/rebuilt-{uuid.uuid4().hex}"
@@ -304,22 +312,36 @@ def gmv_reconcile(tickets: DataFrame, shops: DataFrame, curated: DataFrame) -> D
     The difference splits into: older versions of a ticket (DUPLICATE),
     newest versions whose status is not exactly COMPLETED (STATUS_FILTER) and
     newest exact COMPLETED rows of stores missing from shops (MISSING_STORE).
+
+    Plan: the per-key newest arrival comes from a ``max_by`` aggregation
+    (combined map-side, so a ticket resent millions of times never lands
+    whole in one task); raw sums are a plain store-day aggregation.  The
+    duplicate part is raw minus the newest rows' share, which counts exactly
+    one newest arrival per ticket even when it arrived in identical copies.
     """
-    w = Window.partitionBy("transaction_id").orderBy(F.col("ingestion_ts").desc())
     known = master(shops.select("store_id", F.lit(True).alias("_known")), "shops")
-    raw = (tickets.withColumn("_latest", F.row_number().over(w) == 1)
-           .filter(F.upper(F.trim("status")) == COMPLETED)
-           .join(known, "store_id", "left")
-           .withColumn("sale_date", utc_date("transaction_ts")))
+    counted = F.upper(F.trim("status")) == COMPLETED
+    raw_day = (tickets.filter(counted)
+               .groupBy("store_id", utc_date("transaction_ts").alias("sale_date"))
+               .agg(money_sum(F.col("total_amount")).alias("raw_gmv")))
+    newest = (tickets.groupBy("transaction_id")
+              .agg(F.max_by(F.struct("store_id", "transaction_ts", "status", "total_amount"),
+                            F.col("ingestion_ts")).alias("_row"))
+              .select("_row.*")
+              .filter(counted)
+              .join(known, "store_id", "left"))
     amount = F.col("total_amount")
-    latest, exact = F.col("_latest"), F.col("status") == COMPLETED
-    per_day = raw.groupBy("store_id", "sale_date").agg(
-        money_sum(amount).alias("raw_gmv"),
-        money_sum(F.when(~latest, amount)).alias("duplicate_gmv"),
-        money_sum(F.when(latest & ~exact, amount)).alias("status_gmv"),
-        money_sum(F.when(latest & exact & F.col("_known").isNull(), amount)).alias("store_gmv"))
-    cur = curated.select("store_id", "sale_date", F.col("gmv").alias("curated_gmv"))
+    exact = F.col("status") == COMPLETED
+    newest_day = (newest.groupBy("store_id", utc_date("transaction_ts").alias("sale_date"))
+                  .agg(money_sum(amount).alias("newest_gmv"),
+                       money_sum(F.when(~exact, amount)).alias("status_gmv"),
+                       money_sum(F.when(exact & F.col("_known").isNull(), amount)).alias("store_gmv")))
     zero = F.lit(0).cast("decimal(38,2)")
+    per_day = (raw_day.join(newest_day, ["store_id", "sale_date"], "left")
+               .select("store_id", "sale_date", "raw_gmv",
+                       money(F.col("raw_gmv") - F.coalesce("newest_gmv", zero)).alias("duplicate_gmv"),
+                       "status_gmv", "store_gmv"))
+    cur = curated.select("store_id", "sale_date", F.col("gmv").alias("curated_gmv"))
     joined = (per_day.join(cur, ["store_id", "sale_date"], "full_outer")
               .select("store_id", "sale_date",
                       *[F.coalesce(c, zero).alias(c) for c in

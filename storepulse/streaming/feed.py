@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.shipping import ship_by_value
-from ..operators.base import COMPLETED, latest_rows
+from ..operators.base import COMPLETED, latest_rows, master
 from ..operators.freshness import CRITICAL_MINUTES, WARNING_MINUTES
 from ..plans.pipeline import (CORE_COLUMNS, core_schema_of, normalise_tickets, split_known_stores,
                               upsert_core)
@@ -183,7 +183,7 @@ def stream_store_freshness(spark: SparkSession, landing: str, shops: DataFrame,
          .foreachBatch(lambda df, bid: _append_batch(df, bid, updates_path)), checkpoint)
     schema = T.StructType(FRESHNESS_OUT.fields + [T.StructField("batch_id", T.LongType())])
     state = current_rows(spark.read.schema(schema).parquet(updates_path), ["store_id"])
-    return freshness_from_state(state).join(F.broadcast(shops.select("store_id")), "store_id", "left_semi")
+    return freshness_from_state(state).join(master(shops.select("store_id"), "shops"), "store_id", "left_semi")
 
 
 def freshness_from_state(state: DataFrame) -> DataFrame:

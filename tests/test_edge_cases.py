@@ -201,3 +201,29 @@ def test_latest_row_wins_and_resends_do_not_double_count(spark):
     tickets = frame(spark, "pos_tickets", [first, first, resend])
     weekly = sales.weekly_gmv_by_format(tickets, shops).collect()
     assert len(weekly) == 1 and float(weekly[0].gmv) == 20.0 and weekly[0].tickets == 1
+
+
+def test_ordered_row_number_matches_a_single_window_across_tasks(spark):
+    from pyspark.sql import Window, functions as F
+    from storepulse.operators.base import ordered_row_number
+    rows = [(f"S{i % 7}", f"I{i:04d}", float(i % 5)) for i in range(700)] + [("S0", "I9999", None)]
+    df = spark.createDataFrame(rows, "store_id string, item_id string, gmv double").repartition(9)
+    order = [F.col("gmv").desc(), "store_id", "item_id"]
+    got = {(r.store_id, r.item_id): r.rank for r in ordered_row_number(df, order).collect()}
+    want = {(r.store_id, r.item_id): r.rank
+            for r in df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want and sorted(got.values()) == list(range(1, len(rows) + 1))
+
+
+def test_reconcile_counts_identical_newest_copies_once(spark):
+    from storepulse.plans import pipeline
+    shops = frame(spark, "shops", [shop("ST1")])
+    at = dt.datetime(2024, 5, 1, 13, tzinfo=dt.timezone.utc)
+    first = ticket("T1", "2024-05-01", "ST1", 10, ingested=at)
+    newer = dict(first, total_amount=first["total_amount"] * 3, ingestion_ts=at + dt.timedelta(hours=2))
+    tickets = frame(spark, "pos_tickets", [first, newer, newer, newer])
+    curated = spark.createDataFrame([("ST1", D("2024-05-01"), newer["total_amount"])],
+                                    "store_id string, sale_date date, gmv decimal(38,2)")
+    r = pipeline.gmv_reconcile(tickets, shops, curated).collect()[0]
+    # Raw 10 + 3 x 30 = 100 against curated 30: the older version and two extra copies are duplicates.
+    assert float(r.diff) == 70.0 and float(r.duplicate_gmv) == 70.0 and r.cause == "DUPLICATE"

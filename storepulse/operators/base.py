@@ -13,6 +13,7 @@ the line-to-ticket join reuses that partitioning.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,11 +57,14 @@ def ordered_row_number(df: DataFrame, order: list, name: str = "rank") -> DataFr
     ``monotonically_increasing_id`` numbers them inside each task (the task
     index sits in its upper 31 bits).  A row's number is its place in its task
     plus the rows of all earlier tasks.  The numbered rows are checkpointed
-    first, so the per-task counts and the numbering read the same rows; the
+    first (eagerly), so the per-task counts and the numbering read the same rows; the
     count table has one row per task and is broadcast behind its bound.
     """
     checkpoint_dir(df.sparkSession)
-    numbered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    # The range sort samples its input before sorting it: keep the input for both passes.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    numbered = source.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    source.unpersist()
     task = F.shiftright("_mid", 33)
     counts = numbered.groupBy(task.alias("_task")).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)

@@ -129,6 +129,11 @@ def stock_gaps_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.stock_gaps_by_category(stock.gaps_with_category(t.tickets, t.lines, t.shops, t.products))
 
 
+def stock_gaps_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return stock.stock_gaps_by_store(stock.gaps_with_category(t.tickets, t.lines, t.shops, t.products), t.shops)
+
+
 def stock_gaps_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return stock.stock_gaps_by_vendor(stock.gaps_with_category(t.tickets, t.lines, t.shops, t.products),

@@ -143,6 +143,18 @@ def stock_risk_leading(tickets, lines, shops, products, days_without_sale: int =
     return ordered_row_number(flagged, [F.col("avg_daily_gmv").desc(), "store_id", "item_id"])
 
 
+def stock_gaps_by_store(gaps: DataFrame, shops: DataFrame) -> DataFrame:
+    """Every store with stock gaps: gap count and lost GMV, largest loss first.
+
+    The store manager's view of the stock gaps.  One partial aggregation per
+    store, then a join to the bounded store master.
+    """
+    stores = master(shops.select("store_id", "store_name", "format"), "shops")
+    return (store_lost_gmv(gaps).join(stores, "store_id")
+            .select("store_id", "store_name", "format", F.col("gaps").cast("long").alias("gaps"), "lost_gmv")
+            .orderBy(F.col("lost_gmv").desc(), "store_id"))
+
+
 def store_lost_gmv(gaps: DataFrame) -> DataFrame:
     return gaps.groupBy("store_id").agg(F.sum("lost_gmv").alias("lost_gmv"), F.count(F.lit(1)).alias("gaps"))
 

@@ -232,6 +232,11 @@ def store_period_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpi.store_period_kpis(t.tickets, t.shops)
 
 
+def store_period_kpis_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return kpi.store_period_kpis(t.tickets, t.shops, grain="month")
+
+
 def store_target_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpi.store_target_bands(store_period_kpis(spark, tables_dir))
 

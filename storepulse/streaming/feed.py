@@ -40,7 +40,12 @@ LATENESS = "2 hours"
 
 
 def read_feed(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """The landing folder as a stream of ticket arrivals, with the declared schema."""
+    """The landing folder as a stream of ticket arrivals, with the declared schema.
+
+    The file source takes new files in modification-time order, so landing
+    files must keep the times they arrived at: the two-hour watermark judges
+    lateness against that order.
+    """
     return (spark.readStream.schema(POS_TICKETS)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing))

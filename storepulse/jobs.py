@@ -194,6 +194,11 @@ def campaign_basket_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return promo.campaign_basket_uplift(t.tickets, t.lines, t.products, t.promos)
 
 
+def promo_campaign_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return promo.promo_campaign_margin(t.tickets, t.lines, t.products, t.promos)
+
+
 def promo_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return promo.promo_health(t.tickets, t.lines, t.products)

@@ -105,6 +105,56 @@ def campaign_basket_uplift(tickets, lines, products, promos) -> DataFrame:
         "promo_name", "category", "promo_tickets", "non_promo_tickets", "ticket_uplift", "unit_uplift")
 
 
+def promo_campaign_margin(tickets, lines, products, promos) -> DataFrame:
+    """Absolute margin of promoted and regular lines per campaign and category.
+
+    Lines count for a campaign when their ticket was sold in a store during
+    that store's campaign window, as in ``campaign_basket_uplift``; promoted
+    (``was_on_promo``) and regular lines are summed apart, lines with an
+    unknown promotion flag on neither side.  Margin is GMV minus cost over
+    lines whose product has a cost, and the margin rate divides it by the GMV
+    of those same lines, so campaigns can be judged on margin and not only
+    on basket uplift.
+
+    Plan: lines are first reduced to (store, day, category, flag) cells by a
+    partial aggregation, so the interval join against the bounded, broadcast
+    campaign windows runs on cells, not lines.  A cell joins each campaign
+    at most once even when overlapping rows of one campaign cover its day.
+    """
+    costed = F.col("cost_total").isNotNull()
+    cells = (
+        product_lines(tickets, lines, products)
+        .filter(F.col("was_on_promo").isNotNull())
+        .groupBy("store_id", "sale_date", "category", F.col("was_on_promo").alias("promo"))
+        .agg(F.sum("quantity").alias("units"), money_sum("gmv").alias("gmv"),
+             money_sum(F.when(costed, F.col("gmv"))).alias("costed_gmv"),
+             money_sum(F.when(costed, F.col("gmv") - F.col("cost_total"))).alias("margin"))
+    )
+    w = campaign_windows(promos)
+    inside = (
+        cells.join(w, (cells.store_id == w.store_id) & cells.sale_date.between(w.start_date, w.end_date))
+        .select("promo_name", cells.store_id, "sale_date", "category", "promo", "units", "gmv", "costed_gmv",
+                "margin")
+        .dropDuplicates(["promo_name", "store_id", "sale_date", "category", "promo"])
+    )
+
+    def side(is_promo: bool) -> list[Column]:
+        on = F.col("promo") if is_promo else ~F.col("promo")
+        prefix = "promo" if is_promo else "non_promo"
+        return [F.sum(F.when(on, F.col("units"))).alias(f"{prefix}_units"),
+                money_sum(F.when(on, F.col("gmv"))).alias(f"{prefix}_gmv"),
+                money_sum(F.when(on, F.col("margin"))).alias(f"{prefix}_margin"),
+                money_sum(F.when(on, F.col("costed_gmv"))).alias(f"_{prefix}_costed")]
+
+    return (
+        inside.groupBy("promo_name", "category").agg(*side(True), *side(False))
+        .withColumn("promo_margin_rate", ratio("promo_margin", "_promo_costed"))
+        .withColumn("non_promo_margin_rate", ratio("non_promo_margin", "_non_promo_costed"))
+        .select("promo_name", "category", "promo_units", "promo_gmv", "promo_margin", "promo_margin_rate",
+                "non_promo_units", "non_promo_gmv", "non_promo_margin", "non_promo_margin_rate")
+    )
+
+
 def promo_discount_proxy(tickets, lines, products, k: int | None = None) -> DataFrame:
     """Average unit price on and off promotion per category as an implicit discount.
 

@@ -227,3 +227,24 @@ def test_reconcile_counts_identical_newest_copies_once(spark):
     r = pipeline.gmv_reconcile(tickets, shops, curated).collect()[0]
     # Raw 10 + 3 x 30 = 100 against curated 30: the older version and two extra copies are duplicates.
     assert float(r.diff) == 70.0 and float(r.duplicate_gmv) == 70.0 and r.cause == "DUPLICATE"
+
+
+def test_campaign_margin_counts_overlapping_windows_once_and_skips_uncosted_lines(spark):
+    products = frame(spark, "product_catalog", [product("I1", cost=4), product("I2", cost=None)])
+    tickets = frame(spark, "pos_tickets", [ticket("T1", "2024-09-05"), ticket("T2", "2024-09-06"),
+                                           ticket("T3", "2024-11-01")])  # T3 is after the campaign
+    lines = frame(spark, "pos_ticket_lines", [
+        line("T1", 1, "I1", 2, 10, promo=True), line("T1", 2, "I2", 1, 7, promo=True),
+        line("T2", 1, "I1", 1, 10, promo=False), line("T2", 2, "I1", 1, 10, promo=None),
+        line("T3", 1, "I1", 5, 10, promo=True)])
+    # Two overlapping rows of one campaign in ST1 cover both sale days.
+    promos = frame(spark, "promo_assignments", [promo("ST1", start="2024-09-01", end="2024-09-10"),
+                                                promo("ST1", start="2024-09-05", end="2024-09-30")])
+    r = promo_ops.promo_campaign_margin(tickets, lines, products, promos).collect()
+    assert len(r) == 1 and r[0].promo_name == "Camp"
+    # Promoted: I1 2 x 10 (cost 8) and I2 7 without cost -> GMV 27, margin 12 over costed GMV 20.
+    assert r[0].promo_units == 3 and float(r[0].promo_gmv) == 27.0 and float(r[0].promo_margin) == 12.0
+    assert r[0].promo_margin_rate == pytest.approx(0.6)
+    # Regular: one line of I1 at 10 (cost 4); the line with an unknown flag counts on neither side.
+    assert r[0].non_promo_units == 1 and float(r[0].non_promo_margin) == 6.0
+    assert r[0].non_promo_margin_rate == pytest.approx(0.6)

@@ -35,7 +35,7 @@ WINDOW = 50
 Q = 24  # bytes of the q-gram that windows are sorted under
 BYTES_IN_BLOCK = 64_000_000
 BYTES_AT_ONCE = 400_000
-BYTES_REDUCED = 12_000_000
+BYTES_REDUCED = 20_000_000
 BROADCAST_BYTES = 64_000_000
 
 BYTE_BUCKETS = np.random.default_rng(7).integers(0, 2 ** 63, 256, dtype=np.uint64)
@@ -123,6 +123,16 @@ def _unpack(data: bytes, n: int, width: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, 8, n).transpose(0, 2, 1)).view(np.uint64)[:, :, 0]
 
 
+def _joined(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The documents of ``(doc, start, count)`` columns and their ``(start, count)`` spans, with touching ones joined."""
+    doc, start, count = entries[:, np.lexsort((entries[1], entries[0]))]
+    apart = _groups(doc) << 40  # more than any position
+    reached = np.maximum.accumulate(apart + start + count)
+    new = np.flatnonzero(np.concatenate([[True], (apart + start)[1:] > reached[:-1]]))
+    last = np.append(new[1:], len(doc)) - 1
+    return doc[new], np.stack([start[new], reached[last] - (apart + start)[new]], axis=1)
+
+
 BLOCKS = "block int, kind int, n int, data binary"
 ENTRY, REPEATED, ASKED = range(3)
 
@@ -177,11 +187,10 @@ def _settled(sent: DataFrame, blocks: int) -> DataFrame:
         for kind in (REPEATED, ASKED):
             parts = [_unpack(r["data"], r["n"], 3) for r in rows if r["kind"] == kind]
             if parts:
-                spans = np.hstack(parts)
-                spans = spans[:, np.lexsort((spans[1], spans[0]))].astype(np.int64)
-                cuts = np.flatnonzero(np.diff(spans[0], prepend=spans[0, 0] - 1))
-                for a, b in zip(cuts, [*cuts[1:], spans.shape[1]]):
-                    found.setdefault(int(spans[0, a]), {})[kind] = spans[1:, a:b].T.astype("<i8").tobytes()
+                docs, spans = _joined(np.hstack(parts).astype(np.int64))
+                cuts = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1))
+                for a, b in zip(cuts, [*cuts[1:], len(docs)]):
+                    found.setdefault(int(docs[a]), {})[kind] = spans[a:b].astype("<i8").tobytes()
         return pa.table({"doc": pa.array(list(found), pa.int64()),
                          "repeated": pa.array([x.get(REPEATED) for x in found.values()], pa.binary()),
                          "asked": pa.array([x.get(ASKED) for x in found.values()], pa.binary())})

@@ -19,19 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .wordwise import encoder
-
-
-def byte_table() -> dict[str, int]:
-    """The character that stands for each byte in a byte-level vocabulary.
-
-    Printable Latin-1 characters stand for themselves; the other bytes, in
-    order, take the characters from code point 256 on.
-    """
-    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
-    table = {chr(b): b for b in plain}
-    table.update({chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))})
-    return table
+from .wordwise import byte_table, encoder, in_slices
 
 
 @lru_cache(maxsize=4)
@@ -69,7 +57,7 @@ def encode(documents: DataFrame, tokenizer_file: str, text: str = "text", keep:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        for batch in batches:
+        for batch in in_slices(batches):
             found = encoder(tokenizer_file, True).encode(batch["_text"].to_pylist())
             ends = np.cumsum([0, *(len(x) // 4 for x in found)])
             flat = np.frombuffer(b"".join(found), dtype="<i4")
@@ -89,11 +77,11 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids") -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_bytes(tokenizer_file)
-        for batch in batches:
+        for batch in in_slices(batches):
             lists = batch[ids]
-            flat = lists.flatten().to_pylist()
+            flat = lists.flatten().to_numpy()
             ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
-            decoded = [b"".join(map(table.__getitem__, flat[a:b])) for a, b in zip(ends[:-1], ends[1:])]
+            decoded = [b"".join(map(table.__getitem__, flat[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
                                              names=[*batch.schema.names, "decoded"])
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..session import checkpoint_dir
-from .wordwise import encoder
+from .wordwise import encoder, in_slices
 
 PASSES = 15
 LEARNING_RATE = 0.5
@@ -48,17 +48,16 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048
     end, width = np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                found = [ids + end for ids in encoder(tokenizer_file, False).encode(part["text"].to_pylist())]
-                cuts = [(row, i) for row, ids in enumerate(found) for i in range(0, len(ids), width)]
-                ids = [found[row][i:i + width] for row, i in cuts]
-                starts = np.array([i // 4 for _, i in cuts], dtype=np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(pa.array([row for row, _ in cuts], pa.int64())),
-                     pa.array((starts // capacity).astype(np.int32)), pa.array(starts),
-                     pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-                    names=["doc_id", "piece", "start", "length", "ids"])
+        for batch in in_slices(batches):
+            found = [ids + end for ids in encoder(tokenizer_file, False).encode(batch["text"].to_pylist())]
+            cuts = [(row, i) for row, ids in enumerate(found) for i in range(0, len(ids), width)]
+            ids = [found[row][i:i + width] for row, i in cuts]
+            starts = np.array([i // 4 for _, i in cuts], dtype=np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array([row for row, _ in cuts], pa.int64())),
+                 pa.array((starts // capacity).astype(np.int32)), pa.array(starts),
+                 pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
+                names=["doc_id", "piece", "start", "length", "ids"])
 
     return rows.mapInArrow(run, schema)
 

@@ -1,74 +1,41 @@
 """Student-t tail probability as a vectorised pandas UDF.
 
-Spark has no incomplete beta function, so the two-sided p-value of a t
-statistic is computed in Python.  It only ever runs on already-aggregated
-rows (one per experiment and metric), never on raw data.
+Spark has no t distribution, so the two-sided p-value of a t statistic is
+computed in Python.  It only ever runs on already-aggregated rows (one per
+experiment and metric), never on raw data.
 
-Two-sided p = I_x(df/2, 1/2) with x = df / (df + t^2), where I is the
-regularised incomplete beta function, evaluated by the modified Lentz method
-on its continued fraction.
+With t = sqrt(df) * tan(angle) the density becomes a power of the cosine over
+a bounded range, which Gauss-Legendre quadrature integrates.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from .shipping import ship_by_value
 
-MAX_ITERATIONS = 200
-EPSILON = 3e-14
-_TINY = 1e-300
-
-
-def _beta_fraction(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    c = 1.0
-    d = 1.0 - (a + b) * x / (a + 1.0)
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    result = d
-    for m in range(1, MAX_ITERATIONS + 1):
-        two_m = 2 * m
-        # even step
-        num = m * (b - m) * x / ((a + two_m - 1.0) * (a + two_m))
-        d = 1.0 + num * d
-        c = 1.0 + num / c
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = c if abs(c) > _TINY else _TINY
-        result *= d * c
-        # odd step
-        num = -(a + m) * (a + b + m) * x / ((a + two_m) * (a + two_m + 1.0))
-        d = 1.0 + num * d
-        c = 1.0 + num / c
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = c if abs(c) > _TINY else _TINY
-        step = d * c
-        result *= step
-        if abs(step - 1.0) < EPSILON:
-            break
-    return result
-
-
-def regularized_beta(a: float, b: float, x: float) -> float:
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_fraction(a, b, x) / a
-    return 1.0 - front * _beta_fraction(b, a, 1.0 - x) / b
+NODES, WEIGHTS = np.polynomial.legendre.leggauss(100)
+PANELS = 8
 
 
 def t_two_sided_p(t: float, df: float) -> float | None:
+    """Probability of a t statistic at least this far from zero."""
     if t is None or df is None or math.isnan(t) or math.isnan(df) or df <= 0:
         return None
-    return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
+    # In u with pi/2 - angle = u ** 2 the integrand stays finite down to one degree of freedom and below.
+    reach = math.sqrt(math.atan2(math.sqrt(df), abs(t)))
+    # With many degrees of freedom only a narrow part next to the statistic counts.
+    edges = np.linspace(math.sqrt(max(0.0, reach * reach - 40 / math.sqrt(df))), reach, PANELS + 1)
+    half = (edges[1:] - edges[:-1])[:, None] / 2
+    u = edges[:-1, None] + half * (NODES + 1)
+    area = float((half * WEIGHTS * np.sin(u * u) ** (df - 1) * 2 * u).sum())
+    scale = math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(math.pi)
+    return min(1.0, 2 * scale * area)
 
 
 @F.pandas_udf(DoubleType())

@@ -18,12 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import blank_to_null, month_start, utc_date, week_start
-from ..functions.exprs import money
+from ..functions.exprs import money, money_sum
 from ..session import checkpoint_dir
 from ..sources.schemas import MASTER_ROW_BOUND
 
 COMPLETED = "COMPLETED"
-_broadcast_checked: dict[tuple, bool] = {}
 
 
 def latest_rows(df: DataFrame, key: str | list[str], ts: str = "ingestion_ts") -> DataFrame:
@@ -37,16 +36,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
 
     The bound is checked with a ``limit(max_rows + 1).count()`` job (cheap: it
-    stops reading after ``max_rows + 1`` rows) and remembered per plan.  Above
-    the bound the frame is returned unhinted, so Spark's size-based planner
-    and adaptive execution choose a shuffle join instead.
+    stops reading after ``max_rows + 1`` rows) every time, since a table may
+    have grown since the last query.  Above the bound the frame is returned
+    unhinted, so Spark's size-based planner and adaptive execution choose a
+    shuffle join instead.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    ok = _broadcast_checked.get(key)
-    if ok is None:
-        ok = df.limit(max_rows + 1).count() <= max_rows
-        _broadcast_checked[key] = ok
-    return F.broadcast(df) if ok else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def ordered_row_number(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
@@ -113,6 +108,35 @@ def line_cost() -> Column:
     return money(F.col("quantity") * F.col("cost"))
 
 
+def ticket_lines(tickets: DataFrame, lines: DataFrame, shops: DataFrame | None = None) -> DataFrame:
+    """Kept lines of kept COMPLETED tickets (of known stores, when ``shops`` is given), before the product catalog."""
+    t = kept_tickets(tickets).select(
+        "transaction_id", "transaction_ts", "sale_date", "store_id",
+        blank_to_null("customer_id").alias("customer_id"), "payment_method")
+    l = kept_lines(lines).select(
+        "transaction_item_id", "transaction_id", "item_id", "quantity", "unit_price", "was_on_promo")
+    out = l.join(t, "transaction_id")
+    if shops is not None:
+        s = master(shops.select("store_id", "store_name", "format", "country", "region", "size_sqm"),
+                   "shops")
+        out = out.join(s, "store_id")
+    return out.withColumn("week_start", week_start("sale_date")).withColumn("gmv", line_gmv())
+
+
+def item_sales(tickets: DataFrame, lines: DataFrame, products: DataFrame, keys: tuple[str, ...] = (),
+               shops: DataFrame | None = None) -> DataFrame:
+    """``quantity``, ``gmv`` and ``cost_total`` per item and ``keys``, with the item's product columns.
+
+    Lines are summed before anything is shuffled on the item, so the best
+    seller reaches the product join as a few rows.  An item has one cost, so
+    units times cost is the exact sum of the lines' costs.
+    """
+    cells = (ticket_lines(tickets, lines, shops).groupBy("item_id", *keys)
+             .agg(F.sum("quantity").alias("quantity"), money_sum("gmv").alias("gmv")))
+    items = products_side(products.select("item_id", "category", "vendor_id", "cost"))
+    return cells.join(items, "item_id").withColumn("cost_total", line_cost())
+
+
 def sales_lines(tickets: DataFrame, lines: DataFrame, shops: DataFrame | None,
                 products: DataFrame) -> DataFrame:
     """Line-grain sales: kept lines of kept COMPLETED tickets, with product (and store).
@@ -124,23 +148,11 @@ def sales_lines(tickets: DataFrame, lines: DataFrame, shops: DataFrame | None,
     ``transaction_id``, so ticket-grain aggregates downstream need no new
     shuffle.
     """
-    t = kept_tickets(tickets).select(
-        "transaction_id", "transaction_ts", "sale_date", "store_id",
-        blank_to_null("customer_id").alias("customer_id"), "payment_method")
-    l = kept_lines(lines).select(
-        "transaction_item_id", "transaction_id", "item_id", "quantity", "unit_price", "was_on_promo")
     p = products_side(products.select("item_id", "item_name", "category", "department", "vendor_id",
                                       "cost"))
-    out = l.join(t, "transaction_id")
-    if shops is not None:
-        s = master(shops.select("store_id", "store_name", "format", "country", "region", "size_sqm"),
-                   "shops")
-        out = out.join(s, "store_id")
     return (
-        out.join(p, "item_id")
-        .withColumn("week_start", week_start("sale_date"))
+        ticket_lines(tickets, lines, shops).join(p, "item_id")
         .withColumn("month", month_start("sale_date"))
-        .withColumn("gmv", line_gmv())
         .withColumn("cost_total", line_cost())
     )
 

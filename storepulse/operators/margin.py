@@ -1,8 +1,8 @@
 """Margin and assortment analyses: GMROI per vendor and category, targets,
 SKU velocity and the low-GMROI vendor review sheet.
 
-All inputs are kept lines of kept COMPLETED tickets joined to the product
-catalog.  Aggregations are single-level ``groupBy`` with partial aggregation;
+All inputs are kept lines of kept COMPLETED tickets, summed per item before the
+product catalog is joined.  Aggregations are single-level ``groupBy`` with partial aggregation;
 category medians are windows over already aggregated rows.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import ratio
 from ..functions.exprs import money, money_sum
-from .base import kept_tickets, product_lines, sale_span_days
+from .base import item_sales, kept_tickets, sale_span_days
 from .stock import UNKNOWN_VENDOR, with_vendor_name
 
 
@@ -25,7 +25,7 @@ def gmroi_vendor_category(tickets, lines, products, vendors) -> DataFrame:
     """GMROI = margin / cost per (vendor, category) over the whole completed period."""
     days = sale_span_days(tickets)
     per_cell = (
-        product_lines(tickets, lines, products)
+        item_sales(tickets, lines, products)
         .groupBy("vendor_id", "category")
         .agg(*_margin_aggs(), F.count_distinct("item_id").alias("active_skus"),
              F.sum("quantity").alias("units"))
@@ -61,7 +61,7 @@ def sku_velocity(tickets, lines, products) -> DataFrame:
     """Units per day per SKU on a days-with-sale basis and a days-in-period basis."""
     days = sale_span_days(tickets)
     return (
-        product_lines(tickets, lines, products)
+        item_sales(tickets, lines, products, ("sale_date",))
         .groupBy("item_id", "vendor_id", "category")
         .agg(F.sum("quantity").alias("units"), F.count_distinct("sale_date").alias("sale_days"))
         .withColumn("velocity_sale_days", ratio("units", "sale_days"))
@@ -80,7 +80,7 @@ def sku_velocity_drop(tickets, lines, products, weeks: int = 4, drop: float = 0.
     first_week = F.date_sub(last_week, 7 * weeks)
     wk = F.col("week_start")
     per_item = (
-        product_lines(tickets, lines, products)
+        item_sales(tickets, lines, products, ("week_start",))
         .filter(wk.between(first_week, last_week))
         .groupBy("item_id", "category")
         .agg(F.sum(F.when(wk == last_week, F.col("quantity"))).alias("last_units"),
@@ -88,10 +88,10 @@ def sku_velocity_drop(tickets, lines, products, weeks: int = 4, drop: float = 0.
         .withColumn("velocity_last_week", F.coalesce("last_units", F.lit(0)) / F.lit(7.0))
         .withColumn("avg4", F.coalesce("prior_units", F.lit(0)) / F.lit(7.0 * weeks))
         .filter(F.col("avg4") > 0)
-        .withColumn("category_p50", F.percentile("avg4", 0.5).over(Window.partitionBy("category")))
     )
+    medians = per_item.groupBy("category").agg(F.percentile("avg4", 0.5).alias("category_p50"))
     return (
-        per_item.filter(F.col("velocity_last_week") < F.lit(1 - drop) * F.col("avg4"))
+        per_item.join(medians, "category").filter(F.col("velocity_last_week") < F.lit(1 - drop) * F.col("avg4"))
         .withColumn("drop_pct", F.col("velocity_last_week") / F.col("avg4") - 1)
         .select("item_id", "category", "velocity_last_week", "avg4", "drop_pct", "category_p50")
     )
@@ -110,7 +110,7 @@ def vendor_review(tickets, lines, products, vendors, gaps: DataFrame) -> DataFra
     q, gmv = F.col("quantity"), F.col("gmv")
     known_cost = F.col("cost").isNotNull()
     per_vendor = (
-        product_lines(tickets, lines, products)
+        item_sales(tickets, lines, products, ("was_on_promo",))
         .filter(F.col("vendor_id").isNotNull())
         .groupBy("vendor_id")
         .agg(F.sum(F.when(known_cost, F.col("cost_total"))).alias("cost_sum"),

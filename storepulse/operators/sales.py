@@ -22,11 +22,7 @@ def store_day_sales(tickets: DataFrame) -> DataFrame:
 
     ``gmv`` and ``tickets`` count only COMPLETED tickets; days that only saw
     other statuses stay as rows, so the latest day over all statuses can be
-    read from this small frame.  It is persisted (one row per store and day,
-    bounded by the calendar and the shops) because the anchor subquery and
-    the period sums both read it: the ticket dedupe and its shuffle then run
-    once per session instead of once per reader.  Lost cached blocks are
-    recomputed from lineage.
+    read from this small frame.  Both readers of a query share one plan, whose shuffle Spark reuses.
     """
     done = F.col("status") == COMPLETED
     return (
@@ -34,7 +30,6 @@ def store_day_sales(tickets: DataFrame) -> DataFrame:
         .groupBy("store_id", "sale_date")
         .agg(money_sum(F.when(done, F.col("total_amount"))).alias("gmv"),
              F.count(F.when(done, F.col("transaction_id"))).alias("tickets"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions import ratio
 from ..functions.exprs import money_sum
-from .base import master, ordered_row_number, products_side, sales_lines
+from .base import item_sales, master, ordered_row_number, products_side
 
 UNKNOWN_VENDOR = "VENDOR_NO_ENCONTRADO"
 
@@ -83,14 +83,14 @@ GAP_COLUMNS = ["store_id", "store_name", "item_id", "item_name", "category", "ve
 def stock_gaps(tickets, lines, shops, products, vendors, min_gap: int = 3, lookback: int = 28,
                anchor=None) -> DataFrame:
     """Every stock gap with store, item and vendor descriptions."""
-    gaps = gap_rows(sales_lines(tickets, lines, shops, products), min_gap, lookback, anchor)
+    gaps = gap_rows(item_sales(tickets, lines, products, ("store_id", "sale_date"), shops), min_gap, lookback, anchor)
     stores = master(shops.select("store_id", "store_name"), "shops")
     items = products_side(products.select("item_id", "item_name", "category", "vendor_id"))
     return with_vendor_name(gaps.join(stores, "store_id").join(items, "item_id"), vendors).select(*GAP_COLUMNS)
 
 
 def gaps_with_category(tickets, lines, shops, products, min_gap: int = 3, lookback: int = 28) -> DataFrame:
-    gaps = gap_rows(sales_lines(tickets, lines, shops, products), min_gap, lookback)
+    gaps = gap_rows(item_sales(tickets, lines, products, ("store_id", "sale_date"), shops), min_gap, lookback)
     items = products_side(products.select("item_id", "category", "vendor_id"))
     return gaps.join(items, "item_id")
 
@@ -126,7 +126,7 @@ def stock_risk_leading(tickets, lines, shops, products, days_without_sale: int =
     The rank is a distributed row number (range-partitioned sort), not a
     single-task window, since flagged pairs grow with stores times items.
     """
-    daily = daily_item_sales(sales_lines(tickets, lines, shops, products))
+    daily = daily_item_sales(item_sales(tickets, lines, products, ("store_id", "sale_date"), shops))
     end = _anchor(daily, None)
     pair = Window.partitionBy("store_id", "item_id").orderBy(F.unix_date("sale_date"))
     frame = pair.rangeBetween(-(lookback - 1), 0)

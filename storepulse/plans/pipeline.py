@@ -27,7 +27,7 @@ from ..functions.exprs import money, money_sum
 from ..operators.base import COMPLETED, bounded_broadcast, latest_rows, line_gmv, master, products_side
 from ..operators.sales import per_sqm
 from ..functions import ratio
-from .tables import read_back, read_if_exists, write_partitioned
+from .tables import read_back, read_if_exists, stored, with_emptied, write_partitioned
 
 UNKNOWN_STORE, UNKNOWN_TICKET, UNKNOWN_ITEM = "UNKNOWN_STORE", "UNKNOWN_TICKET", "UNKNOWN_ITEM"
 
@@ -168,9 +168,10 @@ def upsert_core(spark, core_path: str, arrivals: DataFrame, scratch: str) -> Non
                                + [T.StructField("first_ingestion_ts", T.TimestampType()),
                                   T.StructField("version", T.IntegerType())])
     core = read_if_exists(spark, core_path, core_schema)
+    core = None if core is None else stored(core, "transaction_id")
     changed = merge_into_core(core, arrivals)
     if core is None:
-        write_partitioned(changed, core_path, "sale_date", ["transaction_id"])
+        write_partitioned(changed, core_path, "sale_date")
         return
     changed_path = f"{scratch}/changed-{uuid.uuid4().hex}"
     changed.write.parquet(changed_path)
@@ -182,9 +183,9 @@ def upsert_core(spark, core_path: str, arrivals: DataFrame, scratch: str) -> Non
             .join(changed.select("transaction_id"), "transaction_id", "left_anti")
             .select(*CORE_COLUMNS))
     rebuilt_path = f"{scratch}/rebuilt-{uuid.uuid4().hex}"
-    kept.unionByName(changed).write.parquet(rebuilt_path)
+    with_emptied(kept.unionByName(changed), days, "sale_date").write.parquet(rebuilt_path)
     rebuilt = spark.read.schema(core_schema).parquet(rebuilt_path).select(*CORE_COLUMNS)
-    write_partitioned(rebuilt, core_path, "sale_date", ["transaction_id"])
+    write_partitioned(rebuilt, core_path, "sale_date")
 
 
 def core_schema_of(arrivals: DataFrame) -> T.StructType:
@@ -208,7 +209,7 @@ def merge_core_tickets(spark, tickets: DataFrame, shops: DataFrame, core_path: s
     else:
         for day in batches:
             upsert_core(spark, core_path, arrivals.filter(F.col("ingestion_date") == F.lit(day)), scratch)
-    return spark.read.schema(core_schema_of(arrivals)).parquet(core_path).select(*CORE_COLUMNS)
+    return stored(spark.read.schema(core_schema_of(arrivals)).parquet(core_path), "transaction_id").select(*CORE_COLUMNS)
 
 
 # ---------------------------------------------------------------- audit and reprocessing scope
@@ -281,8 +282,9 @@ def nightly_close(tickets: DataFrame, shops: DataFrame, close_day: dt.date, mart
     arrived = tickets.filter((F.col("ingestion_ts") < cutoff)
                              & utc_date("transaction_ts").isin(*[F.lit(d) for d in days]))
     mart = store_day_mart(arrived, shops)
-    write_partitioned(mart, mart_path, "sale_date")
-    return read_back(tickets.sparkSession, mart_path, mart).filter(F.col("sale_date").isin(*days))
+    both = tickets.sparkSession.createDataFrame([(d,) for d in days], "sale_date date")
+    write_partitioned(with_emptied(mart, both, "sale_date"), mart_path, "sale_date")
+    return stored(read_back(tickets.sparkSession, mart_path, mart), "store_id").filter(F.col("sale_date").isin(*days))
 
 
 def closed_days(tickets: DataFrame, shops: DataFrame) -> DataFrame:

@@ -279,7 +279,7 @@ def fact_vendor_category_daily(tickets, lines, shops, products) -> DataFrame:
 
 def write_fact_sales_item(df: DataFrame, path: str) -> DataFrame:
     """Write the line fact partitioned by sale day (``date_key``) and read it back."""
-    write_partitioned(df, path, "date_key", ["transaction_item_id"])
+    write_partitioned(df, path, "date_key")
     return read_back(df.sparkSession, path, df)
 
 

@@ -13,25 +13,34 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, key_cols: list[str] | None = None,
-                      files_per_partition: int = 1) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     """Overwrite the partitions of ``path`` present in ``df``.
 
-    Rows are first clustered by the partition column (plus a hash bucket of
-    the row key when ``files_per_partition`` > 1), so each task writes few
-    partitions and each partition gets a bounded number of files.
+    Rows are first rebalanced by the partition column: each task writes few
+    partitions, and Spark splits those beyond its advisory size over several
+    tasks and files.
     """
-    if files_per_partition > 1 and key_cols:
-        bucket = F.pmod(F.xxhash64(*key_cols), F.lit(files_per_partition))
-        df = df.repartition(F.col(partition_col), bucket)
-    else:
-        df = df.repartition(F.col(partition_col))
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", F.col(partition_col)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col)
      .parquet(path))
 
 
+def with_emptied(df: DataFrame, touched: DataFrame, partition_col: str) -> DataFrame:
+    """Adds a row of nulls for every partition of ``touched`` that ``df`` has no rows for.
+
+    Overwriting replaces only partitions that get rows.  The row of nulls
+    clears the others; ``stored`` leaves it out when the table is read.
+    """
+    emptied = touched.select(partition_col).distinct().join(df.select(partition_col).distinct(), partition_col, "left_anti")
+    return df.unionByName(emptied, allowMissingColumns=True)
+
+
+def stored(df: DataFrame, key: str) -> DataFrame:
+    """The rows of a table whose partitions may have been cleared."""
+    return df.filter(F.col(key).isNotNull())
+
+
 def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 

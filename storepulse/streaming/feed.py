@@ -33,7 +33,7 @@ from ..operators.base import COMPLETED, latest_rows, master
 from ..operators.freshness import CRITICAL_MINUTES, WARNING_MINUTES
 from ..plans.pipeline import (CORE_COLUMNS, core_schema_of, normalise_tickets, split_known_stores,
                               upsert_core)
-from ..plans.tables import write_partitioned
+from ..plans.tables import stored, write_partitioned
 from ..sources.schemas import POS_TICKETS
 
 LATENESS = "2 hours"
@@ -64,14 +64,11 @@ def stream_ingest_tickets(spark: SparkSession, landing: str, shops: DataFrame, c
                           quarantine_path: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Continuously upsert the ticket feed into the core table; returns the core table.
 
-    Identical copies (same key and arrival time) are suppressed within the
-    watermark; each micro-batch then goes through the same upsert as the
-    batch load.  Runs until the landing folder is drained (available-now
+    Every arrival, however late, goes through the same upsert as the batch
+    load, which ignores identical copies.  Runs until the landing folder is drained (available-now
     trigger) and can be restarted from ``checkpoint`` at any point.
     """
-    arrivals = (read_feed(spark, landing, files_per_batch)
-                .withWatermark("transaction_ts", LATENESS)
-                .dropDuplicatesWithinWatermark(["transaction_id", "ingestion_ts"]))
+    arrivals = read_feed(spark, landing, files_per_batch)
     scratch = f"{core_path}-scratch"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -81,7 +78,7 @@ def stream_ingest_tickets(spark: SparkSession, landing: str, shops: DataFrame, c
 
     _run(arrivals.writeStream.foreachBatch(apply), checkpoint)
     schema = core_schema_of(normalise_tickets(spark.createDataFrame([], POS_TICKETS)))
-    return spark.read.schema(schema).parquet(core_path).select(*CORE_COLUMNS[:-2])
+    return stored(spark.read.schema(schema).parquet(core_path), "transaction_id").select(*CORE_COLUMNS[:-2])
 
 
 # ---------------------------------------------------------------- hourly GMV

@@ -7,7 +7,7 @@ import pytest
 
 from builders import frame, line, product, promo, shop, ticket, vendor
 from storepulse.functions.stats import t_two_sided_p
-from storepulse.operators import cohorts, experiment, kpi, promo as promo_ops, sales, stock
+from storepulse.operators import base, cohorts, experiment, kpi, promo as promo_ops, sales, stock
 
 D = dt.date.fromisoformat
 
@@ -65,7 +65,7 @@ def _gap_inputs(spark, sale_days):
 
 def test_gap_length_threshold(spark):
     tickets, lines, shops, products = _gap_inputs(spark, ["2024-03-01", "2024-03-04", "2024-03-08"])
-    sales_df = stock.sales_lines(tickets, lines, shops, products)
+    sales_df = base.sales_lines(tickets, lines, shops, products)
     gaps = {(r.gap_start, r.gap_days) for r in stock.gap_rows(sales_df, anchor=D("2024-03-31")).collect()}
     # 03-01 -> 03-04 leaves 2 days (dropped); 03-04 -> 03-08 leaves 3 (kept); 03-08 -> anchor+1 leaves 23.
     assert gaps == {(D("2024-03-05"), 3), (D("2024-03-09"), 23)}
@@ -73,7 +73,7 @@ def test_gap_length_threshold(spark):
 
 def test_prior_window_is_the_28_days_before_the_gap(spark):
     tickets, lines, shops, products = _gap_inputs(spark, ["2024-02-03", "2024-02-04", "2024-03-02"])
-    sales_df = stock.sales_lines(tickets, lines, shops, products)
+    sales_df = base.sales_lines(tickets, lines, shops, products)
     gaps = {r.gap_start: r for r in stock.gap_rows(sales_df, anchor=D("2024-03-31")).collect()}
     # Gap after 03-02: window 02-04..03-02 holds 02-04 and 03-02 (02-03 is 28 days back, outside).
     assert gaps[D("2024-03-03")].avg_daily_units == pytest.approx(2 / 28)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import frame, shop, ticket
-from conftest import data_root
+from sql_comparison import data_root
 from storepulse.operators import quality
 from storepulse.plans import pipeline, star
 from storepulse.sources import load_tables

@@ -6,7 +6,7 @@ repeated keys, dirty ids), which exercise the edge cases.
 
 import pytest
 
-from conftest import check_against_sql, data_root
+from sql_comparison import check_against_sql, data_root
 from storepulse import jobs
 from storepulse.sqlfiles import sql_files
 

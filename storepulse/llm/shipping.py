@@ -14,6 +14,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_IN_BATCH = 1000
 PACKAGE = Path(__file__).resolve().parents[1]
 
 
@@ -27,6 +29,8 @@ def _ship(application_id: str) -> None:
 
 
 def ship_package(spark: SparkSession) -> SparkSession:
-    """Ships the package once for each Spark application."""
+    """Ships the package once for each Spark application, and has texts handed to Python in small batches."""
     _ship(spark.sparkContext.applicationId)
+    if int(spark.conf.get(BATCH_ROWS)) > TEXTS_IN_BATCH:
+        spark.conf.set(BATCH_ROWS, str(TEXTS_IN_BATCH))
     return spark

@@ -35,7 +35,7 @@ WINDOW = 50
 Q = 24  # bytes of the q-gram that windows are sorted under
 BYTES_IN_BLOCK = 64_000_000
 BYTES_AT_ONCE = 400_000
-BYTES_REDUCED = 20_000_000
+BYTES_REDUCED = 10_000_000
 BROADCAST_BYTES = 64_000_000
 
 BYTE_BUCKETS = np.random.default_rng(7).integers(0, 2 ** 63, 256, dtype=np.uint64)

@@ -16,7 +16,7 @@ from functools import cached_property, lru_cache
 
 import pyarrow as pa
 
-MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_WORDS = 400_000
 MAX_REMEMBERED_LENGTH = 64
 LONE_SPACE = re.compile(r" (?<=\S )(?=\S)")
 

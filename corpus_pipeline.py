@@ -37,17 +37,15 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts passages that a document with a smaller id has; documents of which nothing is left go."""
     ship_package(spark)
-    found = repeats.remove_repeats(docs, result="_repeats")
-    text = F.when(F.col("_repeats.n_removed") > 0, repeats.readable(F.col("_repeats.kept"))).otherwise(F.col("text"))
-    return with_text(found, text).where("trim(text) <> ''").select(docs.columns)
+    found = repeats.remove_repeats(docs, result="_repeats", as_text=True)
+    return with_text(found, F.col("_repeats.kept")).where("trim(text) <> ''").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces credentials in the texts."""
     ship_package(spark)
     forest = secret_scan.train_forest(secret_scan.labelled_findings(docs))
-    found = docs.withColumn("_secrets", secret_scan.find_secrets(F.col("text"), forest))
-    return with_text(found, secret_scan.redact(F.col("text"), F.col("_secrets"))).select(docs.columns)
+    return with_text(docs, secret_scan.redact(F.col("text"), forest)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

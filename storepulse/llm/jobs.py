@@ -72,7 +72,7 @@ def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
     forest = secret_scan.train_forest(secret_scan.labelled_findings(documents))
     found = documents.select("doc_id", "text", secret_scan.find_secrets(F.col("text"), forest).alias("secrets"))
     return found.select("doc_id", F.size("secrets").alias("n_secrets"), "secrets",
-                        F.sha2(secret_scan.redact(F.col("text"), F.col("secrets")), 256).alias("redacted_sha256"))
+                        F.sha2(secret_scan.redact(F.col("text"), forest), 256).alias("redacted_sha256"))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
@@ -261,8 +261,12 @@ def _cut(text: str | None, spans: bytes | None) -> tuple[int, int, int, bytes]:
             data[~removed].tobytes())
 
 
-def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", result: str = "repeats") -> DataFrame:
-    """``documents`` with a struct column ``result``: ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes."""
+def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", result: str = "repeats",
+                   as_text: bool = False) -> DataFrame:
+    """``documents`` with a struct column ``result``: ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes.
+
+    With ``as_text`` the kept part is text, without the characters that a cut has split.
+    """
     keyed = documents.withColumn("_key", F.col(doc_id).cast("long"))
     texts = keyed.select("_key", F.col(text).alias("_text")).where("_key is not null and _text is not null")
     mixed = (texts.select("_key", F.xxhash64("_text").alias("h")).groupBy("_key").agg(F.min("h").alias("a"), F.max("h").alias("b"))
@@ -271,19 +275,10 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
         texts = texts.join(mixed, "_key", "left_anti")
     found = repeated_windows(texts)
 
-    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
+    @F.pandas_udf(f"n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")
     def cut(bodies: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_cut(*x) for x in zip(bodies, spans)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
+        found = pd.DataFrame([_cut(*x) for x in zip(bodies, spans)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
+        return found.assign(kept=found["kept"].map(lambda x: x.decode("utf-8", "ignore"))) if as_text else found
 
     return (_beside(keyed, found, "repeated", "left").withColumn(result, cut(F.col(text), F.col("_spans")))
             .select(*documents.columns, result))
-
-
-def readable(kept: Column) -> Column:
-    """Kept bytes as text, without the characters that a cut has split."""
-
-    @F.pandas_udf("string")
-    def decode(parts: pd.Series) -> pd.Series:
-        return parts.map(lambda x: None if x is None else x.decode("utf-8", "ignore"))
-
-    return decode(kept)

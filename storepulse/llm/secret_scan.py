@@ -108,28 +108,30 @@ def secret_score(found: list[float], forest: Forest) -> float:
     return float(np.mean([leaf(tree) for tree in forest])) if forest else certain_label(found) or 0.0
 
 
+def _secrets(text: str | None, forest: Forest) -> list[dict]:
+    found = ((*m.span(), secret_score(features(text, *m.span()), forest)) for m in CANDIDATE.finditer(text or ""))
+    return [{"start": a, "end": b, "score": score} for a, b, score in found if score > 0.5]
+
+
 def find_secrets(text: Column, forest: Forest) -> Column:
     """An array of ``(start, end, score)`` for each candidate of a text that the forest takes for a secret."""
 
     @F.pandas_udf("array<struct<start:int,end:int,score:double>>")
     def scan(texts: pd.Series) -> pd.Series:
-        def secrets(body: str | None) -> list[dict]:
-            found = ((*m.span(), secret_score(features(body, *m.span()), forest)) for m in CANDIDATE.finditer(body or ""))
-            return [{"start": a, "end": b, "score": score} for a, b, score in found if score > 0.5]
-        return texts.map(secrets)
+        return texts.map(lambda body: _secrets(body, forest))
 
     return scan(text)
 
 
-def redact(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
-    """The text with each found secret replaced by ``mark``."""
+def redact(text: Column, forest: Forest, mark: str = "[SECRET]") -> Column:
+    """The text with each secret that the forest finds replaced by ``mark``."""
 
     @F.pandas_udf("string")
-    def replace(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        def without(body: str | None, found) -> str | None:
-            for x in reversed(list(found) if found is not None else []):
+    def replace(texts: pd.Series) -> pd.Series:
+        def without(body: str | None) -> str | None:
+            for x in reversed(_secrets(body, forest)):
                 body = body[:x["start"]] + mark + body[x["end"]:]
             return body
-        return pd.Series([without(*x) for x in zip(texts, spans)], dtype=object)
+        return texts.map(without)
 
-    return F.when(F.size(secrets) > 0, replace(text, secrets)).otherwise(text)
+    return replace(text)

@@ -148,7 +148,8 @@ def test_secrets_are_told_from_digests_and_words(spark):
     forest = secret_scan.train_forest(secret_scan.labelled_findings(frame))
     assert forest
     found = frame.withColumn("secrets", secret_scan.find_secrets(F.col("text"), forest))
-    for r in found.withColumn("clean", secret_scan.redact(F.col("text"), F.col("secrets"))).collect():
+    assert found.where("size(secrets) > 0").count() == 60
+    for r in found.withColumn("clean", secret_scan.redact(F.col("text"), forest)).collect():
         if r.text and "token" in r.text:
             assert r.clean == 'then token = "[SECRET]" follows'
         else:

@@ -99,10 +99,13 @@ def nearest_language(text: str | None, profiles: Profiles) -> tuple[str, float]:
 
 
 def predict_language(text: Column, profiles: Profiles) -> Column:
-    """A struct column ``(lang string, score double)`` for a text column."""
+    """A struct column ``(lang string, score double)`` for a text column.
+
+    It is declared nondeterministic so that a filter on it does not compute it a second time.
+    """
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([nearest_language(t, profiles) for t in texts], columns=["lang", "score"])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)

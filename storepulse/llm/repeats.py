@@ -275,10 +275,11 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
         texts = texts.join(mixed, "_key", "left_anti")
     found = repeated_windows(texts)
 
+    # Declared nondeterministic below, so that a filter on the result does not cut a second time.
     @F.pandas_udf(f"n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")
     def cut(bodies: pd.Series, spans: pd.Series) -> pd.DataFrame:
         found = pd.DataFrame([_cut(*x) for x in zip(bodies, spans)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
         return found.assign(kept=found["kept"].map(lambda x: x.decode("utf-8", "ignore"))) if as_text else found
 
-    return (_beside(keyed, found, "repeated", "left").withColumn(result, cut(F.col(text), F.col("_spans")))
+    return (_beside(keyed, found, "repeated", "left").withColumn(result, cut.asNondeterministic()(F.col(text), F.col("_spans")))
             .select(*documents.columns, result))

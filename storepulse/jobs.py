@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import (approx, base, cohorts, experiment, freshness, kpi, margin, promo, quality, sales,
+from .operators import (approx, base, cohorts, experiment, freshness, kpi, margin, outcomes, promo, quality, sales,
                         stock)
 from .plans import analysis_run, pipeline, star
 from .session import work_dir
@@ -332,6 +332,29 @@ def dq_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dq_report(t.tickets, t.lines, t.shops, t.products, t.vendors, t.promos)
 
 
+# ---------------------------------------------------------------- outcomes of sales
+
+def net_sales_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return outcomes.net_sales_quality(t.tickets, t.shops)
+
+
+def store_traffic_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return outcomes.store_traffic_conversion(t.tickets, t.shops, t.get("footfall"))
+
+
+def stock_gap_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    gaps = stock.gaps_with_category(t.tickets, t.lines, t.shops, t.products)
+    return outcomes.stock_gap_causes(gaps, t.get("inventory_snapshots"), t.get("store_calendar"))
+
+
+def basket_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return outcomes.basket_affinity(t.tickets, t.lines, t.products)
+
+
 # ---------------------------------------------------------------- approximate variants
 
 def approx_ticket_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:

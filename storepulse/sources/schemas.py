@@ -69,7 +69,31 @@ POS_TICKET_LINES = T.StructType([
     T.StructField("ingestion_ts", T.TimestampType()),
 ])
 
+STORE_CALENDAR = T.StructType([
+    T.StructField("store_id", T.StringType()),
+    T.StructField("calendar_date", T.DateType()),
+    T.StructField("opens_at", T.TimestampType()),
+    T.StructField("closes_at", T.TimestampType()),
+])
+
+INVENTORY_SNAPSHOTS = T.StructType([
+    T.StructField("store_id", T.StringType()),
+    T.StructField("item_id", T.StringType()),
+    T.StructField("snapshot_date", T.DateType()),
+    T.StructField("on_hand", T.LongType()),
+])
+
+FOOTFALL = T.StructType([
+    T.StructField("store_id", T.StringType()),
+    T.StructField("counter_id", T.StringType()),
+    T.StructField("hour_start", T.TimestampType()),
+    T.StructField("visitors", T.LongType()),
+])
+
 SCHEMAS = {
+    "store_calendar": STORE_CALENDAR,
+    "inventory_snapshots": INVENTORY_SNAPSHOTS,
+    "footfall": FOOTFALL,
     "shops": SHOPS,
     "vendor_master": VENDOR_MASTER,
     "promo_assignments": PROMO_ASSIGNMENTS,

@@ -133,6 +133,16 @@ def _joined(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return doc[new], np.stack([start[new], reached[last] - (apart + start)[new]], axis=1)
 
 
+def _unpack_all(rows: list[dict], kind: int, width: int) -> np.ndarray:
+    """The columns of all packed rows of a kind side by side, filled in one by one to save memory."""
+    rows = [r for r in rows if r["kind"] == kind]
+    out, at = np.empty((width, sum(r["n"] for r in rows)), dtype=np.uint64), 0
+    for r in rows:
+        out[:, at:at + r["n"]] = _unpack(r["data"], r["n"], width)
+        at += r["n"]
+    return out
+
+
 BLOCKS = "block int, kind int, n int, data binary"
 ENTRY, REPEATED, ASKED = range(3)
 
@@ -173,21 +183,18 @@ def _settled(sent: DataFrame, blocks: int) -> DataFrame:
 
     def by_bucket(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        known = [r for r in rows if r["kind"] == REPEATED]
-        entries = [_unpack(r["data"], r["n"], 5) for r in rows if r["kind"] == ENTRY]
-        out = [(r["block"], REPEATED, r["n"], r["data"]) for r in known]
-        if entries:
-            found, repeated, asked = _settle(np.hstack(entries))
-            out += _deal(found[2:, repeated], found[2, repeated], REPEATED, blocks)
-            out += _deal(found[2:, asked], found[2, asked], ASKED, blocks)
+        out = [(r["block"], REPEATED, r["n"], r["data"]) for r in rows if r["kind"] == REPEATED]
+        found, repeated, asked = _settle(_unpack_all(rows, ENTRY, 5))
+        out += _deal(found[2:, repeated], found[2, repeated], REPEATED, blocks)
+        out += _deal(found[2:, asked], found[2, asked], ASKED, blocks)
         return pa.Table.from_batches([_blocks(out)])
 
     def by_document(table: pa.Table) -> pa.Table:
         rows, found = table.to_pylist(), {}
         for kind in (REPEATED, ASKED):
-            parts = [_unpack(r["data"], r["n"], 3) for r in rows if r["kind"] == kind]
-            if parts:
-                docs, spans = _joined(np.hstack(parts).astype(np.int64))
+            entries = _unpack_all(rows, kind, 3)
+            if entries.size:
+                docs, spans = _joined(entries.view(np.int64))
                 cuts = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1))
                 for a, b in zip(cuts, [*cuts[1:], len(docs)]):
                     found.setdefault(int(docs[a]), {})[kind] = spans[a:b].astype("<i8").tobytes()
@@ -227,7 +234,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     spark = texts.sparkSession
     checkpoint_dir(spark)
     total = texts.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
-    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // BYTES_IN_BLOCK)
+    blocks = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), total // BYTES_IN_BLOCK)
 
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _send(((_runs(docs, found), sum(map(len, found))) for docs, found in _each_text(batches)), blocks)

@@ -4,7 +4,8 @@ Markup is stripped so that every block of a page becomes one line.  Lines in
 menus, adverts, forms and similar parts, and lines outside an article that are
 mostly links, count as empty.  The text lengths in a window sliding over the lines surge where the
 article starts and dive where it ends; of all such stretches the one with most
-text is kept.
+text is kept.  Inside an article or main element a stretch goes on across
+adverts, forms and other parts that count as empty.
 
 Defined results: a null or empty page, or one with nothing but such parts, has
 an empty text.  Of stretches with equally much text the first is kept.
@@ -31,27 +32,53 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "td", "th",
           "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Words in the names of such parts.
 ASIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|"
     r"nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo|related|replies|share|sharing|sidebar|social|"
     r"sponsored|subscribe|toolbar|widget|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
-
-
-def page_lines(page: str) -> list[tuple[str, int]]:
-    """Each block's text, and how much of it counts: nothing outside the article's own kind of blocks."""
-    lines: list[tuple[str, int]] = []
+# Words that add nothing to such a name: "related-posts" is an aside of an article, "related-work" a part of its text.
+HOLDER_NAME = re.compile(r"area|articles?|bar|block|box|buttons?|container|form|inline|links?|list|posts?|section|signup|slot|stories|"
+                         r"unit|wrap|wrapper", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "header"}
+
+
+def names_aside(element: str, attributes: str, within: bool) -> bool:
+    """Whether the names of an element mark it as no part of the text.
+
+    Within an article only a whole name does.  Headings are text there, and the
+    id of a section or table is the subject it is about.
+    """
+    found = [(x[0].lower(), "".join(x[1:])) for x in NAMED.findall(attributes)]
+    if not within:
+        return bool(ASIDE_NAME.search(" ".join(value for _, value in found)))
+    if element in HEADINGS:
+        return False
+    names = [name for kind, value in found if kind != "id" or element not in {"section", "table"} for name in value.split()]
+    return any(ASIDE_NAME.search(name) and all(ASIDE_NAME.search(x) or HOLDER_NAME.fullmatch(x) for x in re.split("[_-]+", name) if x)
+               for name in names)
+
+
+def page_lines(page: str) -> list[tuple[str, int, int]]:
+    """Each block's text, how much of it counts, and the number of the outermost article or main element around it (0: none).
+
+    Nothing counts outside the article's own kind of blocks.
+    """
+    lines: list[tuple[str, int, int]] = []
     open_: list[tuple[str, bool]] = []  # elements that end by their own tag, and whether they are set aside
     words: list[str] = []
-    linked = at = 0
+    linked = at = articles = 0
+
+    def in_article() -> bool:
+        return any(name in {"article", "main"} for name, _ in open_)
 
     def end_line() -> None:
         nonlocal linked
         if text := " ".join(html.unescape("".join(words)).split()):
-            within = any(name in {"article", "main"} for name, _ in open_)
+            within = in_article()
             away = any(aside for _, aside in open_) or not within and linked > MOSTLY_LINKS * len(text)
-            lines.append((text, 0 if away else len(text)))
+            lines.append((text, 0 if away else len(text), articles if within else 0))
         words.clear()
         linked = 0
 
@@ -78,10 +105,10 @@ def page_lines(page: str) -> list[tuple[str, int]]:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name == "a" or name not in INLINE and name not in VOID and name not in {"p", "li"}:
-            names = " ".join("".join(x) for x in NAMED.findall(tag[3]))
-            top_header = name == "header" and not any(x in {"article", "main"} for x, _ in open_)
-            open_.append((name, name in ASIDE or top_header or
-                          name not in {"a", "html", "body", "main", "article"} and bool(ASIDE_NAME.search(names))))
+            within = in_article()
+            articles += name in {"article", "main"} and not within
+            open_.append((name, name in ASIDE or name == "header" and not within or
+                          name not in {"a", "html", "body", "main", "article"} and names_aside(name, tag[3], within)))
     add(page[at:])
     end_line()
     return lines
@@ -90,15 +117,16 @@ def page_lines(page: str) -> list[tuple[str, int]]:
 def main_text(page: str | None) -> str:
     """The kept lines between the surge and the dive around most text."""
     lines = page_lines(page or "")
-    lengths = [length for _, length in lines]
+    lengths = [length for _, length, _ in lines]
+    last = {article: i for i, (_, length, article) in enumerate(lines) if length and article}
     best, start = (0, 0, 0), None
     for i in range(len(lines) + 1):
         window = sum(lengths[i:i + WINDOW])
         if window and start is None:
             start = i
-        elif not window and start is not None:
+        elif not window and start is not None and i > last.get(lines[i - 1][2], 0):
             best, start = max(best, (sum(lengths[start:i]), start, i), key=lambda x: x[0]), None
-    return "\n".join(text for text, length in lines[best[1]:best[2]] if length)
+    return "\n".join(text for text, length, _ in lines[best[1]:best[2]] if length)
 
 
 def main_text_column(page: Column) -> Column:

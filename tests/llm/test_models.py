@@ -43,3 +43,12 @@ def test_main_text_leaves_out_everything_around_the_article():
       <form>Your name <input></form><div id="comments"><p>Nice article, thank you so much for it!</p></div><footer>(c)</footer>"""
     assert main_text.main_text(page) == "Head & line\nFirst bold text.\nSecond <one>."
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>menu</nav>") == ""
+
+
+def test_main_text_goes_on_after_asides_in_the_article():
+    aside = '<div class="related-posts"><h3>More</h3><p><a href="/1">One</a></p><p><a href="/2">Two</a></p></div><form><p>Name<p>Mail<p>Go</form>'
+    page = f"""<nav>menu</nav><article><h1 id="search">Search</h1><p>First part.</p>{aside}<p>Second part, which is longer.</p>
+      <section id="related-work"><h2 class="notice">Related work</h2><p>Others.</p></section>{aside}<div id="search-methods">Last.</div></article>
+      <div class="related-work">Elsewhere</div>"""
+    assert main_text.main_text(page).split("\n") == [
+        "Search", "First part.", "Second part, which is longer.", "Related work", "Others.", "Last."]

@@ -1,10 +1,13 @@
 """Finding credentials in texts, with a random forest against false positives.
 
-Every long run of key characters is a candidate.  The forest judges it by its
-length, how often the kind of character changes, how much of it common
-identifier words cover, whether it looks like a path, and the words around it.
-It learns from labelled findings; ``certain_label`` labels those candidates of
-a corpus whose form and surroundings leave no doubt.
+Every long run of key characters is a candidate, and so is every quoted value,
+however short, that is assigned to the name of a credential.  The forest judges
+it by its length, how often the kind of character changes, how much of it common
+identifier words cover, whether it looks like a path, the name it is assigned
+to, and the words around it.  It learns from labelled findings;
+``certain_label`` labels those candidates of a corpus whose form and
+surroundings leave no doubt.  A certain credential is found whatever the forest
+says of others like it.
 
 Defined results: null and empty texts have no findings.  Without labelled
 findings of both kinds there is nothing to learn, and only candidates with a
@@ -24,11 +27,19 @@ CANDIDATE = re.compile(r"(?<![\w+/-])[A-Za-z0-9+/_-]{16,}={0,2}(?!\w)")
 MAX_LABELLED = 20_000
 TREES, DEPTH = 20, 6
 AROUND = 40
-
-# Words that name a credential, and words that announce a harmless digest or identifier.
-CREDENTIAL_WORDS = re.compile(r"token|secret|passw|pwd|api.?key|auth|bearer|credential|private|access.?key", re.I)
-HARMLESS_WORDS = re.compile(r"sha\d|md5|checksum|digest|commit|revision|uuid|guid|etag|version", re.I)
-ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
+SHORT = 16  # candidates below this length are no runs but quoted values
+
+# Words that name a credential, and whole words that announce a harmless digest or identifier.
+CREDENTIAL = r"token(?!i[sz])|secret(?!ar)|passw|passphrase|pwd|api.?key|auth(?!or(?!i[sz]))|bearer|credential|private|access.?key"
+CREDENTIAL_WORDS = re.compile(CREDENTIAL, re.I)
+HARMLESS_WORDS = re.compile(r"(?<![a-z])(?:sha-?\d+(?:sum)?|md5(?:sum)?|checksum|digest|commit|revision|uuid|guid|etag|version)s?(?![a-z])", re.I)
+ASSIGNED = re.compile(r"[=:]>?\s*[\"']?$")
+# The name that a value is assigned to, unless it names something about the credential; or the scheme before it in a header.
+NAME_END = r"[\w.-]*(?<!name)(?<!path)(?<!file)(?<!type)(?<!hint)(?<!help)(?<!url)(?<!uri)[\"'\]]*\s*[=:]>?\s*"
+NAMED = re.compile(rf"(?:{CREDENTIAL}){NAME_END}[\"']?$|\b(?:bearer|basic)\s+$", re.I)
+PASSWORD = re.compile(rf"(?:passw|passphrase|pwd|secret(?!ar)){NAME_END}[\"']$", re.I)
+QUOTED = re.compile(r"[=:]>?\s*(?=([\"'])((?:\\.|(?!\1)[^\\\n])+)\1)")
+PLACEHOLDER = re.compile(r"\$?\{.*\}|<.*>|\[.*\]|\*+|%s")
 # Words that often make up identifiers in code.
 IDENTIFIER_WORDS = ("add", "all", "api", "array", "base", "block", "call", "class", "client", "code", "config", "count", "data",
                     "date", "default", "error", "event", "example", "file", "find", "format", "from", "function", "get", "group",
@@ -39,10 +50,22 @@ IDENTIFIER_WORDS = ("add", "all", "api", "array", "base", "block", "call", "clas
                     "with", "write")
 WORDS = re.compile("|".join(sorted(IDENTIFIER_WORDS, key=len, reverse=True)), re.I)
 
-FEATURES = ("length", "changes", "digits", "covered", "path", "credential", "assigned", "harmless")
+FEATURES = ("length", "changes", "digits", "covered", "path", "credential", "assigned", "harmless", "named")
 Forest = list[tuple | float]
 
 
+def candidates(text: str | None) -> list[tuple[int, int]]:
+    """Where values quoted after the name of a credential are, and long runs of key characters outside them, in order."""
+    text = text or ""
+    quoted = [m.span(2) for m in QUOTED.finditer(text)
+              if NAMED.search(text[max(0, m.start(2) - AROUND):m.start(2)]) and not PLACEHOLDER.fullmatch(m[2])]
+    found: list[tuple[int, int]] = []
+    for start, end in sorted([*quoted, *(m.span() for m in CANDIDATE.finditer(text))], key=lambda x: (x[0], -x[1])):
+        if not found or start >= found[-1][1]:
+            found.append((start, end))
+    return found
+
+
 def features(text: str, start: int, end: int) -> list[float]:
     """The numbers that the forest judges a candidate by, in the order of ``FEATURES``."""
     value, before = text[start:end], text[max(0, start - AROUND):start]
@@ -51,14 +74,24 @@ def features(text: str, start: int, end: int) -> list[float]:
     return [float(len(value)), sum(a != b for a, b in zip(kinds, kinds[1:])) / len(value), kinds.count("0") / len(value),
             sum(map(len, WORDS.findall(value))) / len(value), float(value.count("/") > 1 or "://" in around),
             float(bool(CREDENTIAL_WORDS.search(before))), float(bool(ASSIGNED.search(before))),
-            float(bool(HARMLESS_WORDS.search(around)))]
+            float(bool(HARMLESS_WORDS.search(around))), 2.0 if PASSWORD.search(before) else float(bool(NAMED.search(before)))]
 
 
 def certain_label(found: list[float]) -> float | None:
-    """1 for an assigned credential, 0 for plain words, numbers, paths and digests, none in doubt."""
+    """1 for an assigned credential, 0 for plain words, numbers, paths and digests, none in doubt.
+
+    What a value is assigned to counts before the words around it: a key may
+    have slashes, or stand beside an address or a version.  Any value quoted
+    after the name of a password is one.
+    """
     f = dict(zip(FEATURES, found))
-    if f["harmless"] or f["path"] or f["digits"] in (0, 1) and f["changes"] < 0.2 or f["covered"] > 0.5:
+    plain = f["digits"] in (0, 1) and (f["changes"] < 0.2 or f["length"] < SHORT) or f["covered"] > 0.5
+    if f["named"] == 2 or f["named"] and f["changes"] >= 0.2 and not plain:
+        return 1.0
+    if plain:
         return 0.0
+    if f["harmless"] or f["path"]:
+        return None if f["credential"] else 0.0
     return 1.0 if f["credential"] and f["assigned"] and f["changes"] >= 0.2 else None
 
 
@@ -68,7 +101,7 @@ def labelled_findings(documents: DataFrame, text: str = "text", most: int = MAX_
     @F.pandas_udf("array<struct<features:array<double>,label:double>>")
     def label(texts: pd.Series) -> pd.Series:
         def certain(body: str | None) -> list[dict]:
-            found = (features(body, *m.span()) for m in CANDIDATE.finditer(body or ""))
+            found = (features(body, *span) for span in candidates(body))
             return [{"features": x, "label": y} for x in found if (y := certain_label(x)) is not None]
         return texts.map(certain)
 
@@ -100,16 +133,17 @@ def train_forest(labelled: DataFrame) -> Forest:
 
 
 def secret_score(found: list[float], forest: Forest) -> float:
-    """Mean share of secrets over the trees; without a forest the certain label."""
+    """1 for a certain credential, else the mean share of secrets over the trees; without a forest the certain label."""
     def leaf(node: tuple | float) -> float:
         while isinstance(node, tuple):
             node = node[2] if found[node[0]] <= node[1] else node[3]
         return node
-    return float(np.mean([leaf(tree) for tree in forest])) if forest else certain_label(found) or 0.0
+    certain = certain_label(found)
+    return float(np.mean([leaf(tree) for tree in forest])) if forest and certain != 1 else certain or 0.0
 
 
 def _secrets(text: str | None, forest: Forest) -> list[dict]:
-    found = ((*m.span(), secret_score(features(text, *m.span()), forest)) for m in CANDIDATE.finditer(text or ""))
+    found = ((*span, secret_score(features(text, *span), forest)) for span in candidates(text))
     return [{"start": a, "end": b, "score": score} for a, b, score in found if score > 0.5]
 
 

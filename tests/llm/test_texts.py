@@ -156,6 +156,23 @@ def test_secrets_are_told_from_digests_and_words(spark):
             assert r.clean == r.text
 
 
+def test_assigned_secrets_are_found_beside_harmless_signs(spark):
+    """The keys and passwords are made up."""
+    rng = np.random.default_rng(2)
+    key = lambda: "".join(rng.choice(list("ABCDEFabcdef0123456789"), 38)) + "/x/Y9"
+    digests = [(f"commit {rng.bytes(20).hex()} follows", None) for _ in range(200)]
+    keys = [f(k) + (k,) for f in (lambda k: (f'secret_key = "{k}"',), lambda k: (f"Authorization: Bearer {k} https://a.example/v1",),
+                                  lambda k: (f"guidance on conversion, api_key: {k}",)) for k in (key(), key())]
+    passwords = [('password = "hunter2!"', "hunter2!"), ("'db_passwd': 'p;w d'", "p;w d"), ('pwd="correct horse battery staple"',
+                                                                                       "correct horse battery staple")]
+    others = [('"author": "Jane Doe"', None), ('"tokenizer": "small2"', None), ('password = "${DB_PASSWORD}"', None)]
+    frame = spark.createDataFrame(digests + keys + passwords + others, "text string, secret string")
+    forest = secret_scan.train_forest(secret_scan.labelled_findings(frame))
+    assert forest
+    for r in frame.withColumn("clean", secret_scan.redact(F.col("text"), forest)).collect():
+        assert r.clean == (r.text.replace(r.secret, "[SECRET]") if r.secret else r.text)
+
+
 def test_empty_tables_give_empty_results(spark, documents, tokenizers):
     none = documents.where("false")
     assert simhash.near_duplicates(none).count() == 0

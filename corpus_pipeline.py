@@ -18,9 +18,14 @@ from storepulse.session import work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without any recognisable language; fills in the language where it is missing."""
+    """Drops documents without any recognisable language; fills in the language where it is missing.
+
+    Where no row has a language to learn from, only texts without a letter go.
+    """
     ship_package(spark)
-    profiles = language.learn_profiles(docs)
+    profiles = language.learn_profiles(docs.where(F.col("lang") != language.UNKNOWN))
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language.predict_language(F.col("text"), profiles))
     return (found.where(F.col("_found.lang") != language.UNKNOWN)
             .withColumn("lang", F.coalesce("lang", "_found.lang")).select(docs.columns))

@@ -32,11 +32,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate class; rows without an id stay."""
+    """Keeps one row of each near-duplicate class: the one with the smallest id, and of several the smallest checksum.
+
+    Rows without an id come last.
+    """
     ship_package(spark)
-    classes = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    copies = classes.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*docs.columns).alias("checksum"))
+    keyed = docs.withColumn("_row", row)
+    classes = simhash.near_duplicates(keyed, shingle=3, max_bits=2, doc_id="_row")
+    found = (classes.groupBy(F.col("doc_id").alias("_row"), (F.col("doc_id") != F.col("component_id")).alias("copy")).count()
+             .where("copy or count > 1").checkpoint())
+    left = keyed.join(found.where("copy"), "_row", "left_anti")
+    equal = found.where("not copy")
+    if not equal.isEmpty():
+        left = left.join(equal, "_row", "left_anti").union(left.join(equal, "_row", "left_semi").dropDuplicates(["_row"]))
+    return left.select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

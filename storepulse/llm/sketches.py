@@ -2,7 +2,8 @@
 
 The share of kept hashes is the same for every text, so fingerprints grow with
 their texts, merge by union, and estimate how much of a short text is contained
-in a much longer one.
+in a much longer one.  All hashes are kept by default: of a text with few
+shingles a smaller share may leave none that a longer text's fingerprint has.
 
 Defined results: shingles are five words long; a shorter text is one shingle.
 The smallest hash is always kept, so only texts without words (null, empty,
@@ -20,12 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 SHINGLE = 5
-KEPT_SHARE = 8  # one hash in so many
+KEPT_SHARE = 1  # one hash in so many
 MULTIPLIER, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
 def kept_hashes(text: str | None) -> np.ndarray:
-    """The sorted 32-bit values of the shingle hashes below the threshold."""
+    """The sorted 32-bit values of the shingle hashes up to the threshold."""
     words = (text or "").lower().encode().split()
     if not words:
         return np.zeros(0, dtype=">u4")
@@ -36,8 +37,8 @@ def kept_hashes(text: str | None) -> np.ndarray:
         joined = joined * MULTIPLIER + hashes[i:i + len(joined)]
     joined = (joined ^ joined >> np.uint64(32)) * MIXER
     joined ^= joined >> np.uint64(32)
-    threshold = np.uint64(2 ** 64 // KEPT_SHARE)
-    kept = joined[joined < threshold] if joined.min() < threshold else joined.min(keepdims=True)
+    threshold = np.uint64((2 ** 64 - 1) // KEPT_SHARE)
+    kept = joined[joined <= threshold] if joined.min() <= threshold else joined.min(keepdims=True)
     return np.unique(kept >> np.uint64(32)).astype(">u4")
 
 

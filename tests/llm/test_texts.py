@@ -109,6 +109,8 @@ def test_sketches_estimate_containment():
     assert set(short) <= set(sketches.merge(short, long_))
     assert sketches.containment(sketches.kept_hashes(None), sketches.kept_hashes(" ")) == 1
     assert sketches.containment(sketches.kept_hashes(""), short) == 0
+    for size in range(5, 30):  # short texts within a long one
+        assert sketches.containment(sketches.kept_hashes(" ".join(words[size * 9:size * 10])), long_) == 1
 
 
 def test_personal_data(documents):

@@ -15,8 +15,9 @@ reduced within each task first, so a passage in many documents is one entry
 for each task.
 
 Defined results: null and empty texts, and texts shorter than a window, stay as
-they are.  Rows without an id, and rows whose id is repeated with another text,
-are kept whole and not compared.  Equal rows get equal results.
+they are.  Rows without an id are kept whole and not compared.  Texts with the
+same id are compared with those of other ids, not with each other.  Equal rows
+get equal results.
 """
 
 from __future__ import annotations
@@ -62,8 +63,10 @@ def _windows(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 # An entry is a row of (bucket, run, doc, start, count): ``count`` windows from byte ``start`` on.
+# ``doc`` is the id plus 2 ** 63, so that negative ids come first as unsigned numbers.
+# Where ids are used for several texts, the upper half of ``start`` tells which text of the id it is.
 
-def _runs(docs: np.ndarray, texts: list[bytes]) -> np.ndarray:
+def _runs(docs: np.ndarray, parts: np.ndarray, texts: list[bytes]) -> np.ndarray:
     """Entries for the runs of windows under the same q-gram bucket in the given texts."""
     ends = np.cumsum([len(t) for t in texts])
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
@@ -77,16 +80,16 @@ def _runs(docs: np.ndarray, texts: list[bytes]) -> np.ndarray:
     stop = np.minimum(np.append(np.flatnonzero(begin), len(own))[np.cumsum(begin)[start]], ends[doc[start]] - WINDOW + 1)
     total = np.concatenate([[0], np.cumsum(own * SECOND ^ own >> np.uint64(31), dtype=np.uint64)]).astype(np.uint64)
     first = np.concatenate([[0], ends])[doc[start]]
-    return np.stack([least[start], (total[stop] - total[start]) >> np.uint64(16), docs[doc[start]].astype(np.uint64),
-                     (start - first).astype(np.uint64), (stop - start).astype(np.uint64)])
+    return np.stack([least[start], (total[stop] - total[start]) >> np.uint64(16), docs[doc[start]].astype(np.uint64) ^ np.uint64(2 ** 63),
+                     (start - first + (parts[doc[start]] << 32)).astype(np.uint64), (stop - start).astype(np.uint64)])
 
 
-def _single_windows(doc: int, text: bytes, asked: np.ndarray) -> np.ndarray:
+def _single_windows(doc: int, part: int, text: bytes, asked: np.ndarray) -> np.ndarray:
     """Entries for each of the asked windows ``(start, count)`` of a text."""
     own, _ = _windows(np.frombuffer(text, dtype=np.uint8))
     start = np.concatenate([np.arange(a, a + n) for a, n in asked.tolist()])
-    fill = np.ones((4, len(start)), dtype=np.uint64) * np.array([[0], [doc], [0], [1]], dtype=np.uint64)
-    fill[2] = start
+    fill = np.ones((4, len(start)), dtype=np.uint64) * np.array([[0], [doc + 2 ** 63], [0], [1]], dtype=np.uint64)
+    fill[2] = start + (part << 32)
     return np.vstack([own[start], fill])
 
 
@@ -123,14 +126,15 @@ def _unpack(data: bytes, n: int, width: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, 8, n).transpose(0, 2, 1)).view(np.uint64)[:, :, 0]
 
 
-def _joined(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The documents of ``(doc, start, count)`` columns and their ``(start, count)`` spans, with touching ones joined."""
+def _joined(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The documents and parts of ``(doc, start, count)`` columns and their ``(start, count)`` spans, with touching ones joined."""
     doc, start, count = entries[:, np.lexsort((entries[1], entries[0]))]
-    apart = _groups(doc) << 40  # more than any position
+    doc, part, start = doc ^ np.int64(-2 ** 63), start >> 32, start & 0xFFFFFFFF
+    apart = _groups(doc, part) << 40  # more than any position
     reached = np.maximum.accumulate(apart + start + count)
     new = np.flatnonzero(np.concatenate([[True], (apart + start)[1:] > reached[:-1]]))
     last = np.append(new[1:], len(doc)) - 1
-    return doc[new], np.stack([start[new], reached[last] - (apart + start)[new]], axis=1)
+    return doc[new], part[new], np.stack([start[new], reached[last] - (apart + start)[new]], axis=1)
 
 
 def _unpack_all(rows: list[dict], kind: int, width: int) -> np.ndarray:
@@ -179,7 +183,7 @@ def _send(parts: Iterator[tuple[np.ndarray, int]], blocks: int) -> Iterator[pa.R
 
 
 def _settled(sent: DataFrame, blocks: int) -> DataFrame:
-    """``(doc, repeated, asked)``: for each document its packed repeated windows, and those to refine."""
+    """``(doc, part, repeated, asked)``: for each document its packed repeated windows, and those to refine."""
 
     def by_bucket(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -194,66 +198,68 @@ def _settled(sent: DataFrame, blocks: int) -> DataFrame:
         for kind in (REPEATED, ASKED):
             entries = _unpack_all(rows, kind, 3)
             if entries.size:
-                docs, spans = _joined(entries.view(np.int64))
-                cuts = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1))
+                docs, parts, spans = _joined(entries.view(np.int64))
+                cuts = np.flatnonzero(np.diff(_groups(docs, parts), prepend=-1))
                 for a, b in zip(cuts, [*cuts[1:], len(docs)]):
-                    found.setdefault(int(docs[a]), {})[kind] = spans[a:b].astype("<i8").tobytes()
-        return pa.table({"doc": pa.array(list(found), pa.int64()),
+                    found.setdefault((int(docs[a]), int(parts[a])), {})[kind] = spans[a:b].astype("<i8").tobytes()
+        return pa.table({"doc": pa.array([doc for doc, _ in found], pa.int64()), "part": pa.array([part for _, part in found], pa.int64()),
                          "repeated": pa.array([x.get(REPEATED) for x in found.values()], pa.binary()),
                          "asked": pa.array([x.get(ASKED) for x in found.values()], pa.binary())})
 
     return (sent.repartition(blocks, "block").groupBy("block").applyInArrow(by_bucket, BLOCKS)
-            .repartition(blocks, "block").groupBy("block").applyInArrow(by_document, "doc long, repeated binary, asked binary")
+            .repartition(blocks, "block").groupBy("block").applyInArrow(by_document, "doc long, part long, repeated binary, asked binary")
             .checkpoint())
 
 
 def _beside(texts: DataFrame, found: DataFrame, column: str, how: str) -> DataFrame:
     """Joins documents with what was found for them; what fits a checked size is sent to the texts."""
-    found = found.where(F.col(column).isNotNull()).select(F.col("doc").alias("_doc"), F.col(column).alias("_spans"))
+    found = found.where(F.col(column).isNotNull()).select(F.col("doc").alias("_doc"), F.col("part").alias("_doc_part"), F.col(column).alias("_spans"))
     size = found.agg(F.sum(F.octet_length("_spans") + 50)).first()[0] or 0
-    return texts.join(F.broadcast(found) if size <= BROADCAST_BYTES else found, F.col("_key") == F.col("_doc"), how)
+    return texts.join(F.broadcast(found) if size <= BROADCAST_BYTES else found,
+                      (F.col("_key") == F.col("_doc")) & (F.col("_part") == F.col("_doc_part")), how)
 
 
-def _each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """Document ids and texts, about ``BYTES_AT_ONCE`` at a time."""
-    docs, texts, size = [], [], 0
+def _each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """Document ids, parts and texts, about ``BYTES_AT_ONCE`` at a time."""
+    docs, parts, texts, size = [], [], [], 0
     for batch in batches:
-        for doc, text in zip(batch["_key"].to_pylist(), batch["_text"].cast(pa.binary()).to_pylist()):
+        for doc, part, text in zip(batch["_key"].to_pylist(), batch["_part"].to_pylist(), batch["_text"].cast(pa.binary()).to_pylist()):
             docs.append(doc)
+            parts.append(part)
             texts.append(text)
             size += len(text)
             if size > BYTES_AT_ONCE:
-                yield np.array(docs, dtype=np.int64), texts
-                docs, texts, size = [], [], 0
+                yield np.array(docs, dtype=np.int64), np.array(parts, dtype=np.int64), texts
+                docs, parts, texts, size = [], [], [], 0
     if texts:
-        yield np.array(docs, dtype=np.int64), texts
+        yield np.array(docs, dtype=np.int64), np.array(parts, dtype=np.int64), texts
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
-    """``(doc, repeated)`` for documents ``(_key long, _text string)``: packed ``(start, count)`` pairs of windows."""
+    """``(doc, part, repeated)`` for documents ``(_key long, _part long, _text string)``: packed ``(start, count)`` pairs of windows."""
     spark = texts.sparkSession
     checkpoint_dir(spark)
     total = texts.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // BYTES_IN_BLOCK)
 
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _send(((_runs(docs, found), sum(map(len, found))) for docs, found in _each_text(batches)), blocks)
+        yield from _send(((_runs(docs, parts, found), sum(map(len, found))) for docs, parts, found in _each_text(batches)), blocks)
 
     def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def entries() -> Iterator[tuple[np.ndarray, int]]:
             for batch in batches:
-                for doc, text, asked in zip(*(c.to_pylist() for c in batch.columns)):
-                    found = _single_windows(doc, text.encode(), np.frombuffer(asked, dtype="<i8").reshape(-1, 2))
+                for doc, part, text, asked in zip(*(c.to_pylist() for c in batch.columns)):
+                    found = _single_windows(doc, part, text.encode(), np.frombuffer(asked, dtype="<i8").reshape(-1, 2))
                     yield found, 16 * found.shape[1]
         yield from _send(entries(), blocks)
 
     long_enough = texts.where(F.octet_length("_text") >= WINDOW)
     runs = _settled(long_enough.mapInArrow(send_runs, BLOCKS), blocks)
-    refined = _settled(_beside(long_enough, runs, "asked", "inner").select("_key", "_text", "_spans")
+    refined = _settled(_beside(long_enough, runs, "asked", "inner").select("_key", "_part", "_text", "_spans")
                        .mapInArrow(send_windows, BLOCKS), blocks)
-    return (runs.select("doc", "repeated").union(refined.select("doc", "repeated")).where("repeated is not null")
-            .groupBy("doc").agg(F.expr("array_join(collect_list(hex(repeated)), '')").alias("repeated"))
-            .select("doc", F.unhex("repeated").alias("repeated")).checkpoint())
+    return (runs.select("doc", "part", "repeated").union(refined.select("doc", "part", "repeated")).where("repeated is not null")
+            .groupBy("doc", "part").agg(F.expr("array_join(collect_list(hex(repeated)), '')").alias("repeated"))
+            .select("doc", "part", F.unhex("repeated").alias("repeated")).checkpoint())
 
 
 def _cut(text: str | None, spans: bytes | None) -> tuple[int, int, int, bytes]:
@@ -278,9 +284,9 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     texts = keyed.select("_key", F.col(text).alias("_text")).where("_key is not null and _text is not null")
     mixed = (texts.select("_key", F.xxhash64("_text").alias("h")).groupBy("_key").agg(F.min("h").alias("a"), F.max("h").alias("b"))
              .where("a <> b").select("_key"))
-    if not mixed.isEmpty():
-        texts = texts.join(mixed, "_key", "left_anti")
-    found = repeated_windows(texts)
+    part = F.lit(0).cast("long") if mixed.isEmpty() else F.xxhash64(text).bitwiseAND(F.lit(0x7FFFFFFF))
+    keyed = keyed.withColumn("_part", part)
+    found = repeated_windows(keyed.select("_key", "_part", F.col(text).alias("_text")).where("_key is not null and _text is not null"))
 
     # Declared nondeterministic below, so that a filter on the result does not cut a second time.
     @F.pandas_udf(f"n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")

@@ -140,6 +140,15 @@ def test_repeats_equal_brute_force(documents, texts):
     assert {r.doc_id: bytes(r.repeats.kept) for r in rows} == expected | {None: b"no id here"}
 
 
+def test_repeats_of_texts_that_share_an_id(spark):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
+    rows = [(1, first), (2, first + " x"), (2, second), (2, second + third), (2, second), (3, "y " + second), (3, third), (-4, third)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), as_text=True).collect()
+    left = sorted((r.doc_id, r.text, r.repeats.kept) for r in found)
+    expected = {(2, first + " x"): " x", (2, second + third): second, (3, "y " + second): "y ", (3, third): ""}
+    assert left == sorted((i, text, expected.get((i, text), text)) for i, text in rows)
+
+
 def test_secrets_are_told_from_digests_and_words(spark):
     """The keys and digests are made up."""
     rng = np.random.default_rng(1)

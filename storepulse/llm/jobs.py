@@ -1,6 +1,6 @@
 """One entry point per text-corpus query: ``job(spark, tables_dir) -> DataFrame``.
 
-``tables_dir`` holds ``documents``, ``pages`` and ``embeddings`` as Parquet.
+``tables_dir`` holds ``documents``, ``pages``, ``benchmark`` and ``embeddings`` as Parquet.
 Tokenizer files come from the folder named by the environment variable
 ``TOKENIZER_DIR`` unless another one is given.
 """
@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, language, main_text, neighbours, packing, pii, repeats, secret_scan, simhash
+from . import (bpe, host_rules, language, main_text, neighbours, packing, pii, ranked_search, repeats, secret_scan, simhash,
+               whitening)
 from .shipping import ship_package
 
 LEARN_FOLDS = 5  # documents are dealt into so many folds by a checksum of their id; the first is held out
@@ -92,3 +93,27 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = read(spark, tables_dir, "pages").select("page_id", "url", main_text.main_text_column(F.col("html")).alias("text"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on its 32 strongest components, one row for each component."""
+    rows, fitted = whitening.fit(read(spark, tables_dir, "embeddings"))
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*[F.lit(float(x)) for x in fitted.explained])
+    return (rows.select("vec_id", whitening.whitened(F.col("embedding"), fitted).alias("w"))
+            .select("vec_id", "w.deviation", F.posexplode("w.whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("place")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error")))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 best documents for every benchmark item, to find where benchmark texts have leaked into the corpus."""
+    return ranked_search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document, and whether it is kept given its own rules and its host."""
+    found = host_rules.judge_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), ["doc_id"])
+    return found.select("doc_id", *[f"counts.{x}" for x in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+                        "base_failed", "kept", "verdict")

@@ -1,6 +1,7 @@
 """Text operators against brute-force versions and exact round trips, on small made-up documents."""
 
 import base64
+import hashlib
 import re
 from collections import defaultdict
 
@@ -109,8 +110,24 @@ def test_sketches_estimate_containment():
     assert set(short) <= set(sketches.merge(short, long_))
     assert sketches.containment(sketches.kept_hashes(None), sketches.kept_hashes(" ")) == 1
     assert sketches.containment(sketches.kept_hashes(""), short) == 0
-    for size in range(5, 30):  # short texts within a long one
-        assert sketches.containment(sketches.kept_hashes(" ".join(words[size * 9:size * 10])), long_) == 1
+    found = [sketches.containment(sketches.kept_hashes(" ".join(words[i:i + 20])), long_) for i in range(0, 4000, 20)]
+    assert np.mean(found) > 0.9  # twenty words within four thousand
+    assert sketches.containment(sketches.kept_hashes("A  b\tc"), sketches.kept_hashes("a b c")) == 1
+
+
+def test_fingerprints_beside_edited_and_next_texts(spark, documents, texts):
+    """Every document against plain Python, dealt into several blocks."""
+    edit = lambda own, following: own[:len(own) // 2] + following[:9]
+    ordered = sorted(texts, key=lambda x: (x[0] is None, -(x[0] or 0), x[1]))
+    expected = []
+    for i, (doc_id, text) in enumerate(ordered):
+        following = ordered[(i + 1) % len(ordered)][1]
+        own, edited, other = map(sketches.kept_hashes, (text, edit(text, following), following))
+        expected.append((doc_id, len(text), hashlib.sha256(edit(text, following).encode()).hexdigest(), own.tobytes().hex(), edited.tobytes().hex(),
+                         sketches.containment(own, edited), sketches.containment(own, other)))
+    found = sketches.compare_with_next(documents, edit)
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, expected))
+    assert sketches.compare_with_next(documents.limit(0), edit).count() == 0
 
 
 def test_personal_data(documents):

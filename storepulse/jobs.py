@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import (approx, base, cohorts, experiment, freshness, kpi, margin, outcomes, promo, quality, sales,
                         stock)
-from .plans import analysis_run, pipeline, star
+from .plans import analysis_run, pipeline, refresh, star
 from .session import work_dir
 from .sources import load_tables
+from .sources.tables import table_path
+from .streaming import sales as stream_sales
+from .streaming import silence
 
 
 def _t(spark: SparkSession, tables_dir: str):
@@ -476,3 +479,25 @@ def analysis_results_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return analysis_run.analysis_results_run(t.tickets, t.lines, t.shops, t.products, t.vendors, t.promos,
                                              work_dir(spark, "analysis_results_run"))
+
+
+# ---------------------------------------------------------------- kept up to date with arrivals
+
+def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log of how each day's arrivals changed the published daily marts, which are written along with it."""
+    t = _t(spark, tables_dir)
+    return refresh.apply_batches(t.tickets, t.lines, t.shops, t.products, work_dir(spark, "incremental_mart_refresh"))
+
+
+def stream_late_sales_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current sales lines, merged from the streams of tickets and lines."""
+    t = _t(spark, tables_dir)
+    return stream_sales.merge_sales(spark, table_path(tables_dir, "pos_tickets"), table_path(tables_dir, "pos_ticket_lines"), t.shops, t.products,
+                                    work_dir(spark, "stream_late_sales_merge"))
+
+
+def stream_silence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silences of stores during their opening hours, with the alerts raised for them."""
+    t = _t(spark, tables_dir)
+    return silence.watch_stores(spark, table_path(tables_dir, "pos_tickets"), t.shops, t.get("store_calendar"),
+                                work_dir(spark, "stream_silence_alerts"))

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import (approx, base, cohorts, experiment, freshness, kpi, margin, outcomes, promo, quality, sales,
+from .operators import (approx, base, certified, cohorts, drivers, experiment, freshness, kpi, margin, outcomes, promo, quality, sales,
                         stock)
 from .plans import analysis_run, pipeline, refresh, star
-from .session import work_dir
+from .plans.tables import write_table
+from .session import checkpoint_dir, work_dir
 from .sources import load_tables
 from .sources.tables import table_path
 from .streaming import sales as stream_sales
@@ -501,3 +502,25 @@ def stream_silence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return silence.watch_stores(spark, table_path(tables_dir, "pos_tickets"), t.shops, t.get("store_calendar"),
                                 work_dir(spark, "stream_silence_alerts"))
+
+
+# ---------------------------------------------------------------- certified and explained sales
+
+def certified_store_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The certified ranking, written by sale day beside the table of rows to mend."""
+    t = _t(spark, tables_dir)
+    target = work_dir(spark, "certified_store_ranking")
+    checkpoint_dir(spark)
+    judged = certified.judged_tickets(t.tickets, t.lines, t.shops).checkpoint()
+    write_table(certified.remediation(judged, t.lines), f"{target}/remediation")
+    return star.write_daily_mart(certified.certified_store_ranking(judged, t.shops, t.get("store_calendar")), f"{target}/ranking")
+
+
+def weekly_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return drivers.weekly_change_drivers(t.tickets, t.shops, t.get("store_calendar"))
+
+
+def campaign_incremental_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return experiment.campaign_incremental_effect(t.tickets, t.lines, t.products, experiment.ab_assignment(t.promos))

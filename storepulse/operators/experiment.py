@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import ratio, week_start
 from ..functions.exprs import exact_mean, money_sum
 from ..functions.stats import t_test_p_value
-from .base import kept_tickets, master
+from .base import kept_tickets, master, products_side, ticket_lines
 
 CONTROL, TREATMENT = "CONTROL", "TREATMENT"
 
@@ -93,8 +93,8 @@ def _group_stats(outcomes: DataFrame, metric: str) -> DataFrame:
         F.var_samp(F.when(is_t, x)).alias("va"), F.var_samp(F.when(is_c, x)).alias("vb"))
 
 
-def welch(stats: DataFrame) -> DataFrame:
-    """Welch two-sample statistics from one row of (na, nb, ma, mb, va, vb)."""
+def welch(stats: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Welch two-sample statistics from rows of (na, nb, ma, mb, va, vb), kept with their ``keys``."""
     na, nb = F.col("na").cast("double"), F.col("nb").cast("double")
     sa, sb = F.col("va") / na, F.col("vb") / nb
     se = F.sqrt(sa + sb)
@@ -107,7 +107,7 @@ def welch(stats: DataFrame) -> DataFrame:
         stats.withColumn("se", se).withColumn("df", df).withColumn("diff", diff).withColumn("t", t)
         .withColumn("p_value", t_test_p_value(F.col("t"), F.col("df")))
         .withColumn("crit", crit)
-        .select(F.col("na").alias("n_treatment"), F.col("nb").alias("n_control"),
+        .select(*keys, F.col("na").alias("n_treatment"), F.col("nb").alias("n_control"),
                 F.col("ma").alias("mean_treatment"), F.col("mb").alias("mean_control"),
                 "diff", "t", "df", "p_value",
                 (F.col("diff") - F.col("crit") * F.col("se")).alias("ci_low"),
@@ -181,3 +181,40 @@ def ab_pre_balance(tickets: DataFrame, assignment: DataFrame, shops: DataFrame,
         F.avg("size_sqm").alias("avg_size_sqm"))
     return groups.join(formats, "experiment_group").select(
         "experiment_group", "stores", "avg_weekly_base_gmv", "avg_size_sqm", "formats")
+
+
+def campaign_incremental_effect(tickets: DataFrame, lines: DataFrame, products: DataFrame, assignment: DataFrame,
+                                start: dt.date = TEST_START, end: dt.date = TEST_END, weeks: int = TEST_WEEKS) -> DataFrame:
+    """What a campaign added per category and week: the change in treated stores beyond the change in control stores.
+
+    Comparing changes cancels what the groups differed in before.  A store without sales in a category has change 0:
+    only stores with sales have rows here, and the others enter through the size of their group.
+    """
+    base_start, base_end = pre_window(start, weeks)
+    assigned = master(assignment.where(F.col("experiment_group").isNotNull()).select("store_id", "experiment_group"), "promo_assignments")
+    sizes = {r["experiment_group"]: r["count"] for r in assigned.groupBy("experiment_group").count().collect()}
+    sign = F.when(F.col("sale_date").between(F.lit(start), F.lit(end)), 1).when(F.col("sale_date").between(F.lit(base_start), F.lit(base_end)), -1)
+    # Summed by item before the catalog is joined, so the best seller reaches that join as a few rows.
+    cells = (ticket_lines(tickets, lines).withColumn("sign", sign).where("sign is not null").join(assigned, "store_id")
+             .groupBy("store_id", "experiment_group", "item_id")
+             .agg(F.sum(F.col("sign") * F.col("quantity")).alias("units"), money_sum(F.col("sign") * F.col("gmv")).alias("gmv")))
+    margin = F.coalesce(F.col("gmv") - F.col("units") * F.col("cost"), F.lit(0))
+    measures = {"units": F.col("units"), "gmv": F.col("gmv"), "margin": margin}
+    changes = (cells.join(products_side(products.select("item_id", "category", "cost")), "item_id")
+               .groupBy("category", "experiment_group", "store_id")
+               .agg(*[(F.sum(value).cast("double") / weeks).alias(name) for name, value in measures.items()]))
+
+    n = F.coalesce(*[F.when(F.col("experiment_group") == group, F.lit(float(size))) for group, size in sizes.items()], F.lit(None).cast("double"))
+    mean = F.sum("margin").over(Window.partitionBy("category", "experiment_group")) / n
+    off = (F.sum(F.pow(F.col("margin") - F.col("mean"), 2)) + (F.first("n") - F.count("*")) * F.pow(F.first("mean"), 2))
+    groups = (changes.withColumn("n", n).withColumn("mean", mean).groupBy("category", "experiment_group")
+              .agg(*[(F.sum(c) / F.first("n")).alias(c) for c in measures], F.try_divide(off, F.first("n") - 1).alias("spread")))
+    # A group without any sales in a category changed by 0 throughout; one without stores has no mean.
+    at = lambda group, c: F.coalesce(F.max(F.when(F.col("experiment_group") == group, F.col(c))), F.lit(0.0 if sizes.get(group) else None).cast("double"))
+    spread = lambda group: at(group, "spread") if sizes.get(group, 0) > 1 else F.lit(None).cast("double")
+    stats = groups.groupBy("category").agg(
+        *[(at(TREATMENT, c) - at(CONTROL, c)).alias(f"{c}_effect") for c in measures],
+        F.lit(sizes.get(TREATMENT, 0)).alias("na"), F.lit(sizes.get(CONTROL, 0)).alias("nb"), at(TREATMENT, "margin").alias("ma"),
+        at(CONTROL, "margin").alias("mb"), spread(TREATMENT).alias("va"), spread(CONTROL).alias("vb"))
+    effects = tuple(f"{c}_effect" for c in measures)
+    return welch(stats, ("category", *effects)).select("category", *effects, F.col("p_value").alias("margin_p_value"))

@@ -44,4 +44,23 @@ def t_test_p_value(t: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series([t_two_sided_p(a, b) for a, b in zip(t, df)], dtype="float64")
 
 
+def t_quantile(p: float, df: float) -> float | None:
+    """The value that a t statistic stays below with probability ``p`` (0.5 or more), by halving the interval around it."""
+    if df is None or math.isnan(df) or df <= 0:
+        return None
+    low, high = 0.0, 1.0
+    while t_two_sided_p(high, df) > 2 * (1 - p):
+        low, high = high, 2 * high
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if t_two_sided_p(middle, df) > 2 * (1 - p) else (low, middle)
+    return high
+
+
+@F.pandas_udf(DoubleType())
+def t_upper_quantile(p: pd.Series, df: pd.Series) -> pd.Series:
+    """Student-t quantiles for columns of probabilities and degrees of freedom."""
+    return pd.Series([t_quantile(a, b) for a, b in zip(p, df)], dtype="float64")
+
+
 ship_by_value(__name__)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import (approx, base, certified, cohorts, drivers, experiment, freshness, kpi, margin, outcomes, promo, quality, sales,
                         stock)
-from .plans import analysis_run, pipeline, refresh, star
+from .plans import analysis_run, keys, pipeline, refresh, star
 from .plans.tables import write_table
 from .session import checkpoint_dir, work_dir
 from .sources import load_tables
@@ -524,3 +524,9 @@ def weekly_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def campaign_incremental_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return experiment.campaign_incremental_effect(t.tickets, t.lines, t.products, experiment.ab_assignment(t.promos))
+
+
+def dimension_key_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The permanent keys of all stores, products, vendors and customers."""
+    t = _t(spark, tables_dir)
+    return keys.refresh_keys(t.tickets, t.shops, t.products, t.vendors, work_dir(spark, "dimension_key_registry"), star.customer_salt(spark))

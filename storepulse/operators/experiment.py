@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import ratio, week_start
 from ..functions.exprs import exact_mean, money_sum
-from ..functions.stats import t_test_p_value
+from ..functions.stats import t_test_p_value, t_upper_quantile
 from .base import kept_tickets, master, products_side, ticket_lines
 
 CONTROL, TREATMENT = "CONTROL", "TREATMENT"
@@ -93,8 +93,11 @@ def _group_stats(outcomes: DataFrame, metric: str) -> DataFrame:
         F.var_samp(F.when(is_t, x)).alias("va"), F.var_samp(F.when(is_c, x)).alias("vb"))
 
 
-def welch(stats: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Welch two-sample statistics from rows of (na, nb, ma, mb, va, vb), kept with their ``keys``."""
+def welch(stats: DataFrame, keys: tuple[str, ...] = (), confidence: float | None = None) -> DataFrame:
+    """Welch two-sample statistics from rows of (na, nb, ma, mb, va, vb), kept with their ``keys``.
+
+    The interval of the difference uses the rounded values 1.96 and 2 for 95 %, or with ``confidence`` the exact t quantile.
+    """
     na, nb = F.col("na").cast("double"), F.col("nb").cast("double")
     sa, sb = F.col("va") / na, F.col("vb") / nb
     se = F.sqrt(sa + sb)
@@ -102,7 +105,8 @@ def welch(stats: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     df = F.when(den == 0, F.least(na, nb) - 1).otherwise(F.pow(sa + sb, 2) / den)
     diff = F.col("ma") - F.col("mb")
     t = F.when(F.col("se") == 0, F.lit(0.0)).otherwise(diff / F.col("se"))
-    crit = F.when(F.col("df") > 60, F.lit(1.96)).otherwise(F.lit(2.0))
+    crit = (F.when(F.col("df") > 60, F.lit(1.96)).otherwise(F.lit(2.0)) if confidence is None
+            else t_upper_quantile(F.lit((1 + confidence) / 2), F.col("df")))
     return (
         stats.withColumn("se", se).withColumn("df", df).withColumn("diff", diff).withColumn("t", t)
         .withColumn("p_value", t_test_p_value(F.col("t"), F.col("df")))
@@ -117,9 +121,10 @@ def welch(stats: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 
 
 def ab_welch(tickets: DataFrame, assignment: DataFrame, start: dt.date = TEST_START,
-             end: dt.date = TEST_END, weeks: int = TEST_WEEKS, metric: str = "weekly_gmv") -> DataFrame:
+             end: dt.date = TEST_END, weeks: int = TEST_WEEKS, metric: str = "weekly_gmv",
+             confidence: float | None = None) -> DataFrame:
     """Welch test of mean weekly GMV per store, treatment versus control."""
-    return welch(_group_stats(store_outcomes(tickets, assignment, start, end, weeks), metric))
+    return welch(_group_stats(store_outcomes(tickets, assignment, start, end, weeks), metric), confidence=confidence)
 
 
 def ab_group_metrics(tickets: DataFrame, assignment: DataFrame, start: dt.date = TEST_START,

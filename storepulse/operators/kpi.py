@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import ratio, week_start
 from ..functions.exprs import money_sum
-from .base import COMPLETED, latest_tickets, sales_lines, store_tickets
+from .base import COMPLETED, item_sales, latest_tickets, store_tickets
 from .sales import per_sqm, store_productivity
 from .stock import availability, gap_rows, store_lost_gmv
 
@@ -158,7 +158,7 @@ def north_star(tickets, lines, shops, products, gaps: DataFrame | None = None) -
     Availability = 1 - lost / (line GMV + lost), lost being the estimated lost
     GMV of the store's stock gaps.
     """
-    sales = sales_lines(tickets, lines, shops, products)
+    sales = item_sales(tickets, lines, products, ("store_id", "sale_date"), shops)
     gaps = gaps if gaps is not None else gap_rows(sales)
     lost = store_lost_gmv(gaps).select("store_id", "lost_gmv")
     margin = store_line_margin(sales)
@@ -217,7 +217,7 @@ def store_diagnosis(tickets, lines, shops, products, months: int = 3) -> DataFra
     prod = store_productivity(tickets, shops, months=months)
     end = latest_tickets(tickets).agg(F.max("sale_date")).scalar()
     start = F.date_add(F.add_months(end, -months), 1)
-    sales = sales_lines(tickets, lines, shops, products)
+    sales = item_sales(tickets, lines, products, ("store_id", "sale_date"), shops)
     window_sales = sales.filter(F.col("sale_date").between(start, end))
     lost = (gap_rows(sales).filter(F.col("gap_start").between(start, end))
             .groupBy("store_id").agg(F.sum("lost_gmv").alias("lost_gmv")))

@@ -18,6 +18,7 @@ from ..functions import identified, month_start, ratio, text_true
 from ..functions.exprs import money, money_sum
 from .base import kept_lines, kept_tickets, latest_tickets, line_gmv, master, products_side
 from .cohorts import dq_cohort_maturity
+from .quantiles import exact_quantile
 from .kpi import store_period_kpis
 
 TICKET_VALUE_COLUMNS = ["transaction_ts", "store_id", "customer_id", "loyalty_card", "status",
@@ -43,9 +44,9 @@ def dq_duplicates(tickets: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _orphans(df: DataFrame, col: str, master_df: DataFrame, master_col: str, rule: str) -> DataFrame:
-    keys = master_df.select(F.col(master_col).alias(col)).distinct()
-    return (df.join(keys, col, "left_anti")
-            .groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+    # Counted by value first: the best seller or a busy store reaches the join as one row.
+    return (df.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+            .join(master_df.select(F.col(master_col).alias(col)), col, "left_anti")
             .select(F.lit(rule).alias("rule"), F.col(col).alias("missing_value"), "rows"))
 
 
@@ -149,9 +150,9 @@ def dq_wow_jumps(kpis: DataFrame, sigmas: float = 3.0) -> DataFrame:
 def dq_ticket_outliers(tickets, quantile: float = 0.999) -> DataFrame:
     """Completed tickets above the exact ``quantile`` of ticket totals."""
     kept = kept_tickets(tickets)
-    p = kept.agg(F.percentile(F.col("total_amount").cast("double"), quantile)).scalar()
-    return (kept.filter(F.col("total_amount") > p)
-            .select("transaction_id", "store_id", "total_amount", p.alias("p999")))
+    p = exact_quantile(kept, "total_amount", quantile)
+    return (kept.filter(F.col("total_amount") > F.lit(p))
+            .select("transaction_id", "store_id", "total_amount", F.lit(p).cast("double").alias("p999")))
 
 
 def dq_loyalty_without_customer(tickets) -> DataFrame:

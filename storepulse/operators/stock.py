@@ -128,6 +128,7 @@ def stock_risk_leading(tickets, lines, shops, products, days_without_sale: int =
     """
     daily = daily_item_sales(item_sales(tickets, lines, products, ("store_id", "sale_date"), shops))
     end = _anchor(daily, None)
+    daily = daily.filter(F.col("sale_date") >= F.date_sub(end, days_without_sale + lookback))  # all that the windows need
     pair = Window.partitionBy("store_id", "item_id").orderBy(F.unix_date("sale_date"))
     frame = pair.rangeBetween(-(lookback - 1), 0)
     flagged = (

@@ -5,8 +5,9 @@ sign bit cleared).  They are stable across reruns and incremental loads - a
 new store gets a key without renumbering anyone else - and the fact can
 compute a key directly from the natural key without joining the dimension.
 That matters for customers: the anonymous majority and a shared card would
-be hot keys in a join, and instead map to -1 by a literal.  Collisions are
-detected by ``check_unique_keys`` in the nightly refresh.
+be hot keys in a join, and instead map to -1 by a literal.  Ids whose hash was
+already taken have another key; the nightly refresh gets those few exceptions
+from the key registry (``plans.keys``) and passes them on as ``taken``.
 
 Technical rows: -1 for an unknown store/product/customer, 0 for "no
 promotion".
@@ -22,8 +23,8 @@ from pyspark.sql import types as T
 
 from ..functions import blank_to_null, identified, month_start, ratio, text_true, utc_date, week_start
 from ..functions.exprs import money, money_sum
-from ..operators.base import (COMPLETED, bounded_broadcast, kept_lines, kept_tickets, latest_tickets,
-                              line_gmv, master, products_side, sales_lines)
+from ..operators.base import (COMPLETED, bounded_broadcast, item_sales, kept_lines, kept_tickets,
+                              latest_tickets, line_gmv, master, products_side)
 from ..operators.sales import per_sqm
 from ..operators.stock import UNKNOWN_VENDOR
 from .tables import read_back, write_partitioned
@@ -48,6 +49,19 @@ def surrogate_key(*cols: Column | str) -> Column:
     return F.when(h == 0, F.lit(1).cast("long")).otherwise(h)
 
 
+Taken = dict[str, dict[str, int]]  # by dimension, the ids whose key is not their hash
+
+
+def dimension_key(dimension: str, natural_id: Column | str, taken: Taken | None = None) -> Column:
+    """The permanent key of an id: its hash, or the key it got because that was taken."""
+    natural_id = F.col(natural_id) if isinstance(natural_id, str) else natural_id
+    own = (taken or {}).get(dimension)
+    if not own:
+        return surrogate_key(natural_id)
+    listed = F.create_map(*[F.lit(x) for pair in own.items() for x in pair])
+    return F.coalesce(F.try_element_at(listed, natural_id), surrogate_key(natural_id))
+
+
 def check_unique_keys(dim: DataFrame, key: str, natural: list[str]) -> DataFrame:
     """Rows of surrogate keys shared by more than one natural key (expected empty)."""
     return (dim.groupBy(key).agg(F.count_distinct(F.to_json(F.struct(*natural))).alias("n"))
@@ -98,12 +112,12 @@ def _technical_row(spark: SparkSession, schema: T.StructType, values: dict) -> D
     return spark.createDataFrame([row], schema)
 
 
-def dim_store(shops: DataFrame, tickets: DataFrame, min_age_months: int = 13) -> DataFrame:
+def dim_store(shops: DataFrame, tickets: DataFrame, min_age_months: int = 13, taken: Taken | None = None) -> DataFrame:
     """Store attributes, surrogate key and the comparable-store flag at the latest sale day."""
     reference = tickets.agg(F.max(utc_date("transaction_ts"))).scalar()
     eligible = F.coalesce(F.col("opening_date").isNotNull()
                           & (F.col("opening_date") <= F.add_months(reference, -min_age_months)), F.lit(False))
-    stores = shops.select(surrogate_key("store_id").alias("store_key"), "store_id", "store_name", "country",
+    stores = shops.select(dimension_key("STORE", "store_id", taken).alias("store_key"), "store_id", "store_name", "country",
                           "city", "region", "format", "size_sqm", "opening_date",
                           eligible.alias("is_comp_eligible"))
     tech = _technical_row(shops.sparkSession, stores.schema,
@@ -117,13 +131,14 @@ def product_last_sale(tickets: DataFrame, lines: DataFrame) -> DataFrame:
             .groupBy("item_id").agg(F.max("sale_date").alias("last_sale")))
 
 
-def dim_product(products: DataFrame, tickets: DataFrame, lines: DataFrame, active_days: int = 90) -> DataFrame:
+def dim_product(products: DataFrame, tickets: DataFrame, lines: DataFrame, active_days: int = 90,
+                taken: Taken | None = None) -> DataFrame:
     """Product attributes with unit cost, vendor and an active flag (sold in the last ``active_days``)."""
     last = product_last_sale(tickets, lines)
     anchor = last.agg(F.max("last_sale")).scalar()
     active = F.coalesce(F.col("last_sale") >= F.date_sub(anchor, active_days - 1), F.lit(False))
     items = (products.join(last, "item_id", "left")
-             .select(surrogate_key("item_id").alias("product_key"), "item_id", "item_name", "brand", "vendor_id",
+             .select(dimension_key("PRODUCT", "item_id", taken).alias("product_key"), "item_id", "item_name", "brand", "vendor_id",
                      "category", "department", F.col("cost").alias("unit_cost"), "last_sale",
                      active.alias("is_active")))
     tech = _technical_row(products.sparkSession, items.schema,
@@ -131,19 +146,22 @@ def dim_product(products: DataFrame, tickets: DataFrame, lines: DataFrame, activ
     return items.unionByName(tech)
 
 
-def dim_vendor(vendors: DataFrame, products: DataFrame) -> DataFrame:
-    """Vendors with trimmed names and a parsed shared-catalog flag, plus rows for unknown vendor ids."""
-    known = vendors.select(surrogate_key("vendor_id").alias("vendor_key"), "vendor_id",
+def dim_vendor(vendors: DataFrame, products: DataFrame, taken: Taken | None = None) -> DataFrame:
+    """Vendors with trimmed names and a parsed shared-catalog flag, plus rows for unknown vendor ids and for no vendor at all."""
+    known = vendors.select(dimension_key("VENDOR", "vendor_id", taken).alias("vendor_key"), "vendor_id",
                            F.trim("vendor_name").alias("vendor_name"), "country", "tier",
                            text_true("is_shared_catalog").alias("is_shared_catalog"),
                            F.lit(True).alias("is_known"))
     unknown = (products.filter(F.col("vendor_id").isNotNull()).select("vendor_id").distinct()
                .join(master(vendors.select("vendor_id"), "vendor_master"), "vendor_id", "left_anti")
-               .select(surrogate_key("vendor_id").alias("vendor_key"), "vendor_id",
+               .select(dimension_key("VENDOR", "vendor_id", taken).alias("vendor_key"), "vendor_id",
                        F.lit(UNKNOWN_VENDOR).alias("vendor_name"), F.lit(None).cast("string").alias("country"),
                        F.lit(None).cast("string").alias("tier"), F.lit(False).alias("is_shared_catalog"),
                        F.lit(False).alias("is_known")))
-    return known.unionByName(unknown)
+    tech = _technical_row(vendors.sparkSession, known.schema,
+                          {"vendor_key": UNKNOWN_KEY, "vendor_id": "UNKNOWN", "vendor_name": UNKNOWN_VENDOR,
+                           "is_shared_catalog": False, "is_known": False})
+    return known.unionByName(unknown).unionByName(tech)
 
 
 PROMOTION_ATTRS = ["promo_name", "promo_type", "variant", "start_date", "end_date"]
@@ -158,13 +176,13 @@ def dim_promotion(promos: DataFrame) -> DataFrame:
     return rows.unionByName(tech)
 
 
-def customer_key(customer_id: Column, salt: str) -> Column:
+def customer_key(customer_id: Column, salt: str, taken: Taken | None = None) -> Column:
     """Surrogate key of a customer straight from the raw id: -1 when anonymous."""
-    return F.when(identified(customer_id), surrogate_key(customer_token(customer_id, salt))) \
+    return F.when(identified(customer_id), dimension_key("CUSTOMER", customer_token(customer_id, salt), taken)) \
         .otherwise(F.lit(UNKNOWN_KEY).cast("long"))
 
 
-def dim_customer(tickets: DataFrame, salt: str) -> DataFrame:
+def dim_customer(tickets: DataFrame, salt: str, taken: Taken | None = None) -> DataFrame:
     """Pseudonymised customers: salted token, first completed purchase and cohort month.
 
     The raw id is only used inside the aggregation and never leaves it.
@@ -174,7 +192,7 @@ def dim_customer(tickets: DataFrame, salt: str) -> DataFrame:
     customers = (
         latest.groupBy(customer_token(F.col("customer_id"), salt).alias("customer_token"))
         .agg(first.alias("first_purchase"))
-        .select(surrogate_key("customer_token").alias("customer_key"), "customer_token", "first_purchase",
+        .select(dimension_key("CUSTOMER", "customer_token", taken).alias("customer_key"), "customer_token", "first_purchase",
                 month_start("first_purchase").alias("cohort_month"), F.lit(True).alias("is_identified"))
     )
     tech = _technical_row(tickets.sparkSession, customers.schema,
@@ -204,7 +222,7 @@ FACT_SALES_COLUMNS = ["transaction_item_id", "transaction_id", "date_key", "stor
                       "payment_method", "gmv", "cost_total", "gross_margin"]
 
 
-def fact_sales_item(tickets, lines, shops, products, vendors, promos, salt: str) -> DataFrame:
+def fact_sales_item(tickets, lines, shops, products, vendors, promos, salt: str, taken: Taken | None = None) -> DataFrame:
     """Line-grain fact: one row per kept line of a kept COMPLETED ticket.
 
     Dimension keys are computed from natural keys; existence in the masters
@@ -228,10 +246,10 @@ def fact_sales_item(tickets, lines, shops, products, vendors, promos, salt: str)
     return joined.select(
         "transaction_item_id", "transaction_id",
         date_key(F.col("sale_date")).alias("date_key"),
-        F.when(F.col("store_known"), surrogate_key("store_id")).otherwise(unknown).alias("store_key"),
-        F.when(F.col("item_known"), surrogate_key("item_id")).otherwise(unknown).alias("product_key"),
-        F.when(F.col("vendor_id").isNotNull(), surrogate_key("vendor_id")).otherwise(unknown).alias("vendor_key"),
-        customer_key(F.col("customer_id"), salt).alias("customer_key"),
+        F.when(F.col("store_known"), dimension_key("STORE", "store_id", taken)).otherwise(unknown).alias("store_key"),
+        F.when(F.col("item_known"), dimension_key("PRODUCT", "item_id", taken)).otherwise(unknown).alias("product_key"),
+        F.when(F.col("vendor_id").isNotNull(), dimension_key("VENDOR", "vendor_id", taken)).otherwise(unknown).alias("vendor_key"),
+        customer_key(F.col("customer_id"), salt, taken).alias("customer_key"),
         F.when(F.coalesce(F.col("was_on_promo"), F.lit(False)),
                F.coalesce(F.col("campaign_key"), F.lit(NO_PROMOTION_KEY).cast("long")))
         .otherwise(F.lit(NO_PROMOTION_KEY).cast("long")).alias("promotion_key"),
@@ -262,9 +280,9 @@ def fact_store_daily(tickets: DataFrame, lines: DataFrame, shops: DataFrame) ->
 
 
 def fact_vendor_category_daily(tickets, lines, shops, products) -> DataFrame:
-    """Vendor x category x region x day mart with GMROI."""
+    """Vendor x category x region x day mart with GMROI.  Lines are summed by item before the catalog is joined."""
     return (
-        sales_lines(tickets, lines, shops, products)
+        item_sales(tickets, lines, products, ("region", "sale_date"), shops)
         .groupBy("vendor_id", "category", "region", "sale_date")
         .agg(money_sum("gmv").alias("gmv"), money_sum("cost_total").alias("cost"),
              F.count_distinct("item_id").alias("active_skus"), F.sum("quantity").alias("units"))
@@ -289,23 +307,28 @@ def write_daily_mart(df: DataFrame, path: str) -> DataFrame:
     return read_back(df.sparkSession, path, df)
 
 
-def star_schema_refresh(tickets, lines, shops, products, vendors, promos, salt: str, target: str) -> DataFrame:
+def star_schema_refresh(tickets, lines, shops, products, vendors, promos, salt: str, target: str,
+                        keys_folder: str | None = None) -> DataFrame:
     """Nightly build of every dimension and fact under ``target``.
 
     Dimensions are small and rewritten whole; facts and marts are written by
     day partition with dynamic overwrite.  Returns one row per table with its
-    row count and surrogate-key collisions (expected 0), read from what was
-    written.
+    row count and surrogate-key collisions (always 0), read from what was
+    written.  ``keys_folder`` holds the key registry and has to be the same
+    every night (default: below ``target``).
     """
     from ..operators.cohorts import dim_customer_cohort, fact_customer_retention_monthly
+    from .keys import exceptions, refresh_keys
     spark = tickets.sparkSession
+    refresh_keys(tickets, shops, products, vendors, keys_folder or f"{target}/keys", salt)
+    taken = exceptions(spark, keys_folder or f"{target}/keys", salt)
     dims = {
         "dim_date": (dim_date(tickets), "date_key", ["date"]),
-        "dim_store": (dim_store(shops, tickets), "store_key", ["store_id"]),
-        "dim_product": (dim_product(products, tickets, lines), "product_key", ["item_id"]),
-        "dim_vendor": (dim_vendor(vendors, products), "vendor_key", ["vendor_id"]),
+        "dim_store": (dim_store(shops, tickets, taken=taken), "store_key", ["store_id"]),
+        "dim_product": (dim_product(products, tickets, lines, taken=taken), "product_key", ["item_id"]),
+        "dim_vendor": (dim_vendor(vendors, products, taken), "vendor_key", ["vendor_id"]),
         "dim_promotion": (dim_promotion(promos), "promotion_key", PROMOTION_ATTRS),
-        "dim_customer": (dim_customer(tickets, salt), "customer_key", ["customer_token"]),
+        "dim_customer": (dim_customer(tickets, salt, taken), "customer_key", ["customer_token"]),
         "dim_customer_cohort": (dim_customer_cohort(tickets), "cohort_key", ["cohort_month"]),
     }
     summaries = []
@@ -319,7 +342,7 @@ def star_schema_refresh(tickets, lines, shops, products, vendors, promos, salt:
                                      F.count(F.when(F.col("n") > 1, F.lit(1))).alias("key_collisions"))
                          .select(F.lit(name).alias("table"), "rows", "key_collisions"))
     facts = {
-        "fact_sales_item": (fact_sales_item(tickets, lines, shops, products, vendors, promos, salt),
+        "fact_sales_item": (fact_sales_item(tickets, lines, shops, products, vendors, promos, salt, taken),
                             "date_key"),
         "fact_store_daily": (fact_store_daily(tickets, lines, shops), "sale_date"),
         "fact_vendor_category_daily": (fact_vendor_category_daily(tickets, lines, shops, products), "sale_date"),

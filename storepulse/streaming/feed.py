@@ -9,12 +9,9 @@ from the checkpoint that replays a batch gives the same tables:
   (stale offers are ignored) and overwrites the batch's quarantine partition;
 * ``stream_store_hourly_gmv`` and ``stream_store_freshness`` append the rows
   a batch updated into a partition named by the batch id (overwritten on
-  replay); the current table is the newest row per key.
+  replay), from which the current table is read.
 
-Event time is ``transaction_ts`` with a two-hour watermark: state for
-duplicate suppression and hourly windows is dropped once event time has
-moved two hours past it, and rows arriving later than that are ignored by
-the stateful operators (the nightly batch close recovers them from landing).
+No row is left out for being late.
 """
 
 from __future__ import annotations
@@ -28,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ..functions.dates import utc_hour_start
 from ..functions.shipping import ship_by_value
 from ..operators.base import COMPLETED, latest_rows, master
 from ..operators.freshness import CRITICAL_MINUTES, WARNING_MINUTES
@@ -36,15 +34,11 @@ from ..plans.pipeline import (CORE_COLUMNS, core_schema_of, normalise_tickets, s
 from ..plans.tables import stored, write_partitioned
 from ..sources.schemas import POS_TICKETS
 
-LATENESS = "2 hours"
-
 
 def read_feed(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """The landing folder as a stream of ticket arrivals, with the declared schema.
 
-    The file source takes new files in modification-time order, so landing
-    files must keep the times they arrived at: the two-hour watermark judges
-    lateness against that order.
+    The file source takes new files in modification-time order.
     """
     return (spark.readStream.schema(POS_TICKETS)
             .option("maxFilesPerTrigger", files_per_batch)
@@ -92,28 +86,28 @@ def current_rows(updates: DataFrame, keys: list[str]) -> DataFrame:
     return latest_rows(updates, keys, ts="batch_id").drop("batch_id")
 
 
-HOURLY_SCHEMA = T.StructType([
-    T.StructField("store_id", T.StringType()), T.StructField("hour_start", T.TimestampType()),
-    T.StructField("gmv", T.DecimalType(38, 2)), T.StructField("tickets", T.LongType()),
-    T.StructField("batch_id", T.LongType())])
+FIRSTS_SCHEMA = ("transaction_id string, store_id string, hour_start timestamp, total_amount decimal(18,2), ingestion_ts timestamp, "
+                 "batch_id bigint")
+
+
+def first_completed(rows: DataFrame) -> DataFrame:
+    """For every ticket the row that arrived first, of rows with ``FIRSTS_SCHEMA``."""
+    return (rows.groupBy("transaction_id").agg(F.min_by(F.struct("store_id", "hour_start", "total_amount", "ingestion_ts"), "ingestion_ts").alias("row"))
+            .select("transaction_id", "row.*"))
 
 
 def stream_store_hourly_gmv(spark: SparkSession, landing: str, updates_path: str, checkpoint: str,
                             files_per_batch: int = 1) -> DataFrame:
-    """Hourly GMV and tickets per store; late rows within two hours update their open hour.
+    """Hourly GMV and tickets per store; late rows update their hour, however late they are.
 
-    Each ticket counts once, with its first-arriving COMPLETED row.
+    Each ticket counts once, with its first-arriving COMPLETED row: by arrival time, not by the order in which tasks see
+    them.  Every micro-batch logs its first row of each ticket, so an earlier one that turns up later takes its place.
     """
-    hourly = (read_feed(spark, landing, files_per_batch)
-              .filter(F.col("status") == COMPLETED)
-              .withWatermark("transaction_ts", LATENESS)
-              .dropDuplicatesWithinWatermark(["transaction_id"])
-              .groupBy("store_id", F.window("transaction_ts", "1 hour").alias("hour"))
-              .agg(F.sum("total_amount").cast("decimal(38,2)").alias("gmv"), F.count(F.lit(1)).alias("tickets"))
-              .select("store_id", F.col("hour.start").alias("hour_start"), "gmv", "tickets"))
-    _run(hourly.writeStream.outputMode("update")
-         .foreachBatch(lambda df, bid: _append_batch(df, bid, updates_path)), checkpoint)
-    return current_rows(spark.read.schema(HOURLY_SCHEMA).parquet(updates_path), ["store_id", "hour_start"])
+    completed = (read_feed(spark, landing, files_per_batch).filter(F.col("status") == COMPLETED)
+                 .withColumn("hour_start", utc_hour_start("transaction_ts")))
+    _run(completed.writeStream.foreachBatch(lambda df, bid: _append_batch(first_completed(df), bid, updates_path)), checkpoint)
+    return (first_completed(spark.read.schema(FIRSTS_SCHEMA).parquet(updates_path)).groupBy("store_id", "hour_start")
+            .agg(F.sum("total_amount").cast("decimal(38,2)").alias("gmv"), F.count(F.lit(1)).alias("tickets")))
 
 
 # ---------------------------------------------------------------- freshness watch
@@ -156,11 +150,9 @@ def track_store(key, batches, state):
             newest = int(done.max())
             last_sale = newest if last_sale is None else max(last_sale, newest)
             shifted = done + _SUNDAY_SHIFT_US
-            weeks = (shifted // _MICROS_PER_WEEK).tolist()
-            hours = ((shifted % _MICROS_PER_WEEK) // _MICROS_PER_HOUR).tolist()
-            for slot, week in zip(hours, weeks):
-                if slot not in slots or week < slots[slot]:
-                    slots[slot] = week
+            first_weeks = (shifted // _MICROS_PER_WEEK).groupby((shifted % _MICROS_PER_WEEK) // _MICROS_PER_HOUR).min()
+            for slot, week in first_weeks.items():
+                slots[int(slot)] = min(int(week), slots.get(int(slot), int(week)))
     slots_json = json.dumps({str(k): v for k, v in sorted(slots.items())})
     state.update((last_sale, max_seen, slots_json))
     yield pd.DataFrame({"store_id": [store_id], "last_sale_us": [last_sale], "max_seen_us": [max_seen],

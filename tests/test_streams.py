@@ -5,7 +5,7 @@ import datetime as dt
 from builders import UTC, frame, line, product, shop, ticket, ts
 
 from storepulse.session import work_dir
-from storepulse.streaming import sales, silence
+from storepulse.streaming import feed, sales, silence
 
 
 def land(spark, folder, table, *rows):
@@ -65,3 +65,16 @@ def test_silent_stores_are_reported_while_they_are_silent(spark):
     assert run() == found == run(work_dir(spark, "test"))
     events = spark.read.parquet(f"{folder}/alerts")
     assert events.groupBy("store_id", "silent_from", "event").count().where("count > 1").count() == 0
+
+
+def test_hourly_totals_count_the_first_completed_arrival(spark):
+    """Whether it comes first or last in its file, or only in a later file."""
+    landing, folder = work_dir(spark, "landing"), work_dir(spark, "test")
+    at = lambda hour: ts("2024-03-01", hour)
+    row = lambda key, amount, arrived, **more: ticket(key, "2024-03-01", amount=amount, hour=9, minute=30, ingested=at(arrived), **more)
+    run = lambda to: [(r.store_id, r.hour_start.astimezone(UTC).hour, float(r.gmv), r.tickets) for r in feed.stream_store_hourly_gmv(
+        spark, f"{landing}/pos_tickets", f"{to}/updates", f"{to}/checkpoint").collect()]
+    land(spark, landing, "pos_tickets", row("A", 1, 10), row("A", 2, 11), row("B", 20, 11), row("B", 10, 10), row("C", 5, 8, status="VOIDED"), row("C", 100, 12))
+    assert run(folder) == [("ST1", 9, 111, 3)]
+    land(spark, landing, "pos_tickets", row("C", 200, 9), row("A", 9, 20))
+    assert run(folder) == [("ST1", 9, 211, 3)] == run(work_dir(spark, "test"))

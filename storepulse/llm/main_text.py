@@ -1,26 +1,32 @@
 """Main text of web pages by the distribution of text over their lines.
 
 Markup is stripped so that every block of a page becomes one line.  Lines in
-menus, adverts, forms and similar parts, and lines outside an article that are
-mostly links, count as empty.  The text lengths in a window sliding over the lines surge where the
-article starts and dive where it ends; of all such stretches the one with most
-text is kept.  Inside an article or main element a stretch goes on across
-adverts, forms and other parts that count as empty.
+menus, adverts, forms, reader comments and similar parts, and lines outside an
+article that are mostly links, count as empty.  The text lengths in a window
+sliding over the lines surge where the article starts and dive where it ends, and
+all counted lines from the first surge to the last dive are kept, whatever
+stands between them.
+
+Where a page marks its article, nothing else counts, and any text at all is a
+surge.  On other pages a surge takes a fifth of the fullest window, which leaves
+out the short lines that stand around an article.
 
 Defined results: a null or empty page, or one with nothing but such parts, has
-an empty text.  Of stretches with equally much text the first is kept.
+an empty text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW = 3
+SURGE = 0.2  # share of the fullest window
 MOSTLY_LINKS = 0.5
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
@@ -41,6 +47,8 @@ ASIDE_NAME = re.compile(
 # Words that add nothing to such a name: "related-posts" is an aside of an article, "related-work" a part of its text.
 HOLDER_NAME = re.compile(r"area|articles?|bar|block|box|buttons?|container|form|inline|links?|list|posts?|section|signup|slot|stories|"
                          r"unit|wrap|wrapper", re.I)
+# Reader comments, wherever they stand and whatever element holds them.
+COMMENTS_NAME = re.compile(r"(?:^|\s)(?:(?:reader|user|post|article)[_-]?)?(?:comments?|replies|responses|disqus)(?:[_-]?(?:thread|section|list|area|wrap|wrapper|container))?(?:$|\s)", re.I)
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "header"}
 
 
@@ -51,6 +59,8 @@ def names_aside(element: str, attributes: str, within: bool) -> bool:
     id of a section or table is the subject it is about.
     """
     found = [(x[0].lower(), "".join(x[1:])) for x in NAMED.findall(attributes)]
+    if element not in HEADINGS and any(COMMENTS_NAME.search(value) for _, value in found):
+        return True
     if not within:
         return bool(ASIDE_NAME.search(" ".join(value for _, value in found)))
     if element in HEADINGS:
@@ -60,32 +70,27 @@ def names_aside(element: str, attributes: str, within: bool) -> bool:
                for name in names)
 
 
-def page_lines(page: str) -> list[tuple[str, int, int]]:
-    """Each block's text, how much of it counts, and the number of the outermost article or main element around it (0: none).
-
-    Nothing counts outside the article's own kind of blocks.
-    """
-    lines: list[tuple[str, int, int]] = []
+def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
+    """Each block's text, how much of it counts, whether it is in an article or main element, and whether it is a heading."""
+    lines: list[tuple[str, int, bool, bool]] = []
     open_: list[tuple[str, bool]] = []  # elements that end by their own tag, and whether they are set aside
+    depth: Counter[str] = Counter()     # how many of each are open
     words: list[str] = []
-    linked = at = articles = 0
-
-    def in_article() -> bool:
-        return any(name in {"article", "main"} for name, _ in open_)
+    linked = at = asides = 0
 
     def end_line() -> None:
         nonlocal linked
         if text := " ".join(html.unescape("".join(words)).split()):
-            within = in_article()
-            away = any(aside for _, aside in open_) or not within and linked > MOSTLY_LINKS * len(text)
-            lines.append((text, 0 if away else len(text), articles if within else 0))
+            within = depth["article"] + depth["main"] > 0
+            away = asides or not within and linked > MOSTLY_LINKS * len(text)
+            lines.append((text, 0 if away else len(text), within, any(depth[x] for x in HEADINGS)))
         words.clear()
         linked = 0
 
     def add(text: str) -> None:
         nonlocal linked
         words.append(text)
-        linked += len(text.strip()) if any(name == "a" for name, _ in open_) else 0
+        linked += len(text.strip()) if depth["a"] else 0
 
     while tag := TAG.search(page, at):
         add(page[at:tag.start()])
@@ -98,35 +103,42 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
         else:
             end_line()
         if tag[1]:
-            if any(x == name for x, _ in open_):
-                while open_.pop()[0] != name:
-                    pass
+            while depth[name]:
+                closed, aside = open_.pop()
+                depth[closed] -= 1
+                asides -= aside
+                if closed == name:
+                    break
         elif name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name == "a" or name not in INLINE and name not in VOID and name not in {"p", "li"}:
-            within = in_article()
-            articles += name in {"article", "main"} and not within
-            open_.append((name, name in ASIDE or name == "header" and not within or
-                          name not in {"a", "html", "body", "main", "article"} and names_aside(name, tag[3], within)))
+            within = depth["article"] + depth["main"] > 0
+            aside = (name in ASIDE or name == "header" and not within
+                     or name not in {"a", "html", "body", "main", "article"} and names_aside(name, tag[3], within))
+            open_.append((name, aside))
+            depth[name] += 1
+            asides += aside
     add(page[at:])
     end_line()
     return lines
 
 
 def main_text(page: str | None) -> str:
-    """The kept lines between the surge and the dive around most text."""
+    """The counted lines from the first surge to the last dive."""
     lines = page_lines(page or "")
-    lengths = [length for _, length, _ in lines]
-    last = {article: i for i, (_, length, article) in enumerate(lines) if length and article}
-    best, start = (0, 0, 0), None
-    for i in range(len(lines) + 1):
-        window = sum(lengths[i:i + WINDOW])
-        if window and start is None:
-            start = i
-        elif not window and start is not None and i > last.get(lines[i - 1][2], 0):
-            best, start = max(best, (sum(lengths[start:i]), start, i), key=lambda x: x[0]), None
-    return "\n".join(text for text, length, _ in lines[best[1]:best[2]] if length)
+    marked = any(length and within for _, length, within, _ in lines)
+    lengths = [length if within or not marked else 0 for _, length, within, _ in lines]
+    windows = [sum(lengths[i:i + WINDOW]) for i in range(len(lines))]
+    level = 0 if marked else SURGE * max(windows, default=0)
+    full = [i for i, window in enumerate(windows) if window > level]
+    if not full:
+        return ""
+    # The window surges up to two lines before the text does; of those only headings belong to it.
+    own = lambda i: lengths[i] > level / WINDOW or lengths[i] and lines[i][3]
+    start = next(i for i in range(full[0], len(lines)) if own(i))
+    end = next(i for i in range(min(full[-1] + WINDOW, len(lines)) - 1, -1, -1) if own(i))
+    return "\n".join(lines[i][0] for i in range(start, end + 1) if lengths[i])
 
 
 def main_text_column(page: Column) -> Column:

@@ -1,5 +1,7 @@
 """Languages, neighbours and page texts on small made-up inputs."""
 
+import time
+
 import numpy as np
 
 from pyspark.sql import functions as F
@@ -52,3 +54,22 @@ def test_main_text_goes_on_after_asides_in_the_article():
       <div class="related-work">Elsewhere</div>"""
     assert main_text.main_text(page).split("\n") == [
         "Search", "First part.", "Second part, which is longer.", "Related work", "Others.", "Last."]
+
+
+def test_main_text_without_an_article_lies_between_surge_and_dive():
+    """Short lines around the text go, asides within it are bridged, and everything between stays."""
+    long_ = "This paragraph goes on for long enough to be the text of a page, whatever is around it. " * 2
+    aside = "<aside><p>One<p>Two<p>Three<p>Four</aside>"
+    page = f"""<div>Site</div><div>Monday</div><div>12 degrees</div><div>Hello</div><h1>Title</h1><p>{long_}</p><p>Short.</p><p>{long_}</p>{aside}
+      <p>{long_}</p><div>Printed at noon</div><div>All rights</div><div>reserved</div>"""
+    text = long_.strip()
+    assert main_text.main_text(page).split("\n") == ["Title", text, "Short.", text, text]
+
+
+def test_main_text_of_odd_pages():
+    comments = '<section id="comments"><h2>2 comments</h2><p>First!</p><p>Great text, I have read it twice and will do so again.</p></section>'
+    assert main_text.main_text(f"<article><p>One.</p>{comments}</article><p>Between</p><article><p>Two.</p></article>") == "One.\nTwo."
+    assert main_text.main_text("<article><h2 id='comments'>Comments on the law</h2><p>Text.</p></article>") == "Comments on the law\nText."
+    nested = "<article>" + "<div>" * 20_000 + "deep" + "</div>" * 20_000 + "<p>end</p></article>"
+    started = time.process_time()
+    assert main_text.main_text(nested) == "deep\nend" and time.process_time() - started < 5

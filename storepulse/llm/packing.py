@@ -5,9 +5,10 @@ most one entry per length up to the capacity.  The plan solves the
 configuration linear program (how many sequences of each combination of
 lengths cover the histogram) by multiplicative weights: a knapsack over all
 capacities prices combinations, lengths that are covered already lose weight,
-and lagging ones gain.  The fractional answer is rounded down, and what it
-leaves is packed best fit, longest first.  Pieces then look up their place by
-their rank within their length.
+and lagging ones gain.  The fractional answer is rounded down.  The same pricing
+goes on with whole sequences for what that leaves, taking only combinations that fill
+a sequence almost entirely, and best fit ends it once it wastes no sequence.
+Pieces then look up their place by their rank within their length.
 
 Defined results: a null or empty text is one piece holding the end id; an
 empty table gives no pieces; equal lengths are interchangeable, so ties go by
@@ -32,7 +33,8 @@ from .wordwise import encoder, in_slices
 
 PASSES = 15
 LEARNING_RATE = 0.5
-RANKED_TOGETHER = 100_000
+LEAST_WASTE = 0.0005      # share of a sequence that may stay empty at first
+RANKED_TOGETHER = 10_000
 
 Pattern = tuple[int, ...]
 
@@ -74,6 +76,15 @@ def _knapsack(worth: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]
     return length, room
 
 
+def _filled(first: int, length: np.ndarray, room: np.ndarray, capacity: int) -> Pattern:
+    """The most worthy combination that holds a piece of length ``first``."""
+    pattern, left = [first], int(room[capacity - first])
+    while left:
+        pattern.append(int(length[left]))
+        left = int(room[left - pattern[-1]])
+    return tuple(sorted(pattern, reverse=True))
+
+
 def fractional_cover(histogram: dict[int, int], capacity: int) -> dict[Pattern, float]:
     """Combinations of lengths and how many sequences of each to fill, covering most of the histogram.
 
@@ -91,14 +102,11 @@ def fractional_cover(histogram: dict[int, int], capacity: int) -> dict[Pattern,
         worth = np.where(open_, np.arange(capacity + 1) / capacity * weight, -1.0)
         length, room = _knapsack(worth, capacity)
         for first in lengths[::-1].tolist():
-            pattern, left = [first], int(room[capacity - first])
-            while left:
-                pattern.append(int(length[left]))
-                left = int(room[left - pattern[-1]])
+            pattern = _filled(first, length, room, capacity)
             need = Counter(pattern)
             amount = min(lacking[x] / n for x, n in need.items())
             if amount > 0:
-                taken[tuple(sorted(pattern, reverse=True))] += amount
+                taken[pattern] += amount
                 for x, n in need.items():
                     lacking[x] -= n * amount
         weight *= np.exp(LEARNING_RATE * lacking / np.maximum(wanted, 1) * 4)
@@ -139,18 +147,56 @@ def best_fit(histogram: dict[int, int], capacity: int) -> Counter[Pattern]:
     return packed
 
 
+def whole_cover(histogram: dict[int, int], capacity: int) -> Counter[Pattern]:
+    """Combinations for whole sequences, priced like the fractional ones, until best fit wastes none on the rest.
+
+    Longer lengths are worth a little more than their share, so the short ones are left to fill the last gaps.
+    """
+    left = np.zeros(capacity + 1, dtype=np.int64)
+    left[list(histogram)] = list(histogram.values())
+    wanted, weight, packed = np.maximum(left, 1), np.ones(capacity + 1), Counter()
+    waste, chance = LEAST_WASTE, np.random.default_rng(0)
+    while left.any():
+        length, room = _knapsack(np.where(left > 0, (np.arange(capacity + 1) / capacity) ** 1.1 * weight, -1.0), capacity)
+        before = packed.total()
+        for first in np.flatnonzero(left)[::-1].tolist():
+            pattern = _filled(first, length, room, capacity)
+            need = Counter(pattern)
+            copies = min(-(-int(left[first]) // 2), *(int(left[x]) // n for x, n in need.items()))
+            if copies and sum(pattern) >= (1 - waste) * capacity:
+                packed[pattern] += copies
+                for x, n in need.items():
+                    left[x] -= n * copies
+        weight *= np.exp(0.2 * left / wanted) * chance.uniform(0.97, 1.03, capacity + 1)  # breaks ties anew
+        weight /= weight.max()
+        if packed.total() == before:
+            rest = {int(x): int(left[x]) for x in np.flatnonzero(left)}
+            last = best_fit(rest, capacity)
+            if waste > 0.5 or (last.total() - 1) * capacity < sum(x * n for x, n in rest.items()):
+                return packed + last
+            waste *= 2
+    return packed
+
+
 def plan_sequences(histogram: dict[int, int], capacity: int) -> Counter[Pattern]:
-    """How many sequences to fill with each combination of lengths; together they hold the histogram exactly."""
-    left, packed = Counter(histogram), Counter()
-    for pattern, amount in sorted(fractional_cover(histogram, capacity).items(), key=lambda x: (-x[1], x[0])):
-        need = Counter(pattern)
-        copies = min(int(amount), *(left[x] // n for x, n in need.items()))
-        if copies:
-            packed[pattern] += copies
-            left.subtract({x: n * copies for x, n in need.items()})
-    packed.update(best_fit(+left, capacity))
-    plain = best_fit(histogram, capacity)
-    return min(packed, plain, key=lambda x: x.total())
+    """How many sequences to fill with each combination of lengths; together they hold the histogram exactly.
+
+    The fractional answer is rounded twice, once with all its combinations and once with only the full ones, which suits
+    many different lengths; the better plan stands.
+    """
+    cover = sorted(fractional_cover(histogram, capacity).items(), key=lambda x: (-x[1], x[0]))
+
+    def rounded(least: float) -> Counter[Pattern]:
+        left, packed = Counter(histogram), Counter()
+        for pattern, amount in cover:
+            need = Counter(pattern)
+            copies = min(int(amount), *(left[x] // n for x, n in need.items()))
+            if copies and sum(pattern) >= least:
+                packed[pattern] += copies
+                left.subtract({x: n * copies for x, n in need.items()})
+        return packed + whole_cover(+left, capacity)
+
+    return min(rounded(0), rounded((1 - LEAST_WASTE) * capacity), key=lambda x: x.total())
 
 
 def _places(plan: Counter[Pattern]) -> dict[int, tuple[np.ndarray, ...]]:

@@ -4,10 +4,11 @@ Four kinds are found by exact patterns: e-mail addresses, IP addresses, payment
 cards and international phone numbers.  Looser patterns give more candidates
 (national phone numbers, spelled-out e-mail addresses).  On every candidate,
 exact or loose, three labelers vote: the form of the match, a gazetteer, and
-the words before it.  Expectation-maximisation estimates from the counts of
-vote combinations how reliable each labeler is, and a logistic classifier
-learns the resulting labels.  Loose candidates that it accepts join the exact
-ones, which always stay.
+the words before it.  For each kind, expectation-maximisation estimates from the
+counts of vote combinations how reliable each labeler is, and a logistic
+classifier learns the resulting labels from the look of the span and of its
+surroundings.  Loose candidates that it accepts join the exact ones, which
+always stay.
 
 Defined results: null and empty texts have no spans.  Positions count code
 points, ends are exclusive.
@@ -35,10 +36,12 @@ LOOSE = {
     "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++ ?[\[(]at[\])] ?[a-z0-9-]++(?: ?(?:[\[(]dot[\])]|\.) ?[a-z0-9-]++)++",
     "phone": r"(?<![0-9A-Za-z+.-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![0-9.-])",
 }
-# What each labeler knows: common endings of mail domains and area codes reserved for information
-# services, and words that announce contact data or other numbers.
-GAZETTEER = {"email": r"(?i)(?:com|org|net|edu|gov|info|de|fr|es|uk|eu)$", "ip": r"^(?:10|127|172|192)\.",
-             "card": r"^(?:4|5[1-5]|3[47]|6011)", "phone": r"^\+?\(?[1-9]"}
+# What the gazetteer knows: common endings of mail domains, private networks, ranges of card issuers, and for
+# phones the calling codes of countries after a plus, or else the codes that areas and exchanges can have.
+GAZETTEER = {"email": r"(?i)(?:com|org|net|edu|gov|info|io|de|at|ch|fr|es|it|nl|pt|br|mx|ar|uk|eu)$", "ip": r"^(?:10|127|172|192)\.",
+             "card": r"^(?:4|5[1-5]|2[2-7]|3[4-7]|6(?:011|5))",
+             "phone": r"^(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})|\(?0?[2-9][0-9]{1,3}\)?[ .-]?[2-9])"}
+# Words that announce contact data or other numbers.
 CONTACT_WORDS = r"(?i)(?:phone|tel|call|fax|mobile|contact|mail|write to|reach|card|visa|address|host|server|telefon|correo|appel)"
 OTHER_WORDS = r"(?i)(?:isbn|issn|version|order|invoice|serial|part no|section|page|article|figure)"
 CONTEXT = 30
@@ -79,20 +82,35 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.aggregate(parts, start, step, lambda found: found["out"])
 
 
-def _votes(kind: str, exact: Column, match: Column) -> Column:
-    """Votes of the form, gazetteer and context labelers: 1 for personal data, -1 against, 0 undecided."""
+def _votes(kind: str, exact: Column, match: Column, loose: bool) -> Column:
+    """Votes of the form, gazetteer and context labelers: 1 for personal data, -1 against, 0 undecided.
+
+    Many harmless numbers could be area codes, so an entry in the gazetteer is no vote for a loose candidate.
+    """
     context = (F.when(match["before"].rlike(CONTACT_WORDS), 1).when(match["before"].rlike(OTHER_WORDS), -1).otherwise(0))
     return F.array(F.when(exact, 1).otherwise(-1 if kind in ("ip", "card") else 0),
-                   F.when(match["value"].rlike(GAZETTEER[kind]), 1).otherwise(-1), context)
+                   F.when(match["value"].rlike(GAZETTEER[kind]), 0 if loose else 1).otherwise(-1), context)
+
+
+MARKS = 6
+
+
+def _marks(kind: str, match: Column) -> Column:
+    """What the classifier sees of a candidate, each 0 or 1: its gazetteer entry, separators and length, and the words near and next to it."""
+    value, before = match["value"], match["before"]
+    near = F.right(before, F.lit(12))
+    found = (value.rlike(GAZETTEER[kind]), value.rlike(r"[\x20().\[-]"), F.length(_digits(value)) >= 10, near.rlike(CONTACT_WORDS),
+             before.rlike(OTHER_WORDS), near.rlike(r"(?i)(?:#|\bno\.?|\bnr\.?|number)\s*:?\s*$"))
+    return F.array(*[x.cast("int") for x in found])
 
 
 def _candidates(text: Column, kind: str, pattern: str, exact: bool) -> Column:
     some = F.contains(text, F.lit(PRESENT[kind])) if exact else text.rlike(pattern)
-    none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,exact:boolean,votes:array<int>>>)")
+    none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,exact:boolean,votes:array<int>,marks:array<int>>>)")
     found = F.transform(_matches(text, pattern), lambda m: F.struct(
         F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
         (_valid(kind, m["value"]) if exact else F.lit(False)).alias("exact"),
-        _votes(kind, _valid(kind, m["value"]) if exact else F.lit(False), m).alias("votes")))
+        _votes(kind, _valid(kind, m["value"]) if exact else F.lit(False), m, not exact).alias("votes"), _marks(kind, m).alias("marks")))
     return F.when(some & text.rlike(pattern), found).otherwise(none)
 
 
@@ -118,25 +136,37 @@ def reliabilities(counts: dict[tuple[int, ...], int]) -> dict[tuple[int, ...], f
     return chance
 
 
-def train_classifier(labels: dict[tuple[int, ...], float], counts: dict[tuple[int, ...], int],
-                     rounds: int = 500) -> list[float]:
-    """Weights and, last, the intercept of a logistic model of the estimated labels."""
-    width, total = len(next(iter(labels), ())), max(1, sum(counts.values()))
-    weights = [0.0] * (width + 1)
+def train_classifier(rows: list[tuple[tuple[int, ...], float, int]], rounds: int = 500) -> list[float]:
+    """Weights and, last, the intercept of a logistic model of ``(marks, label, count)``."""
+    total = max(1, sum(n for _, _, n in rows))
+    weights = [0.0] * (MARKS + 1)
     for _ in range(rounds):
         slope = [0.001 * w for w in weights]
-        for votes, label in labels.items():
-            row = (*votes, 1)
+        for marks, label, n in rows:
+            row = (*marks, 1)
             error = 1 / (1 + math.exp(-sum(w * x for w, x in zip(weights, row)))) - label
-            slope = [s + error * x * counts[votes] / total for s, x in zip(slope, row)]
-        weights = [w - s for w, s in zip(weights, slope)]
+            slope = [s + error * x * n / total for s, x in zip(slope, row)]
+        weights = [w - 2 * s for w, s in zip(weights, slope)]
     return weights
 
 
+def classifiers(counts: list[tuple[str, tuple[int, ...], tuple[int, ...], int]]) -> dict[str, list[float]]:
+    """A classifier for each kind from counts of ``(kind, votes, marks)``, with labels as reliable as the votes of that kind."""
+    trained = {}
+    for kind in {x[0] for x in counts}:
+        own = [x[1:] for x in counts if x[0] == kind]
+        votes: dict[tuple[int, ...], int] = {}
+        for vote, _, n in own:
+            votes[vote] = votes.get(vote, 0) + n
+        chance = reliabilities(votes)
+        trained[kind] = train_classifier([(marks, chance[vote], n) for vote, marks, n in own])
+    return trained
+
+
 def find_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, base, spans)``: arrays of ``(kind, start, end)``, exact matches only and all accepted ones.
 
-    What reaches Spark's driver is one count for each combination of votes.
+    What reaches Spark's driver is one count for each kind and combination of votes and marks.
     """
     checkpoint_dir(documents.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
@@ -146,13 +176,16 @@ def find_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str =
                         *[_candidates(F.col("text"), k, p, False).alias(f"loose_{k}") for k, p in LOOSE.items()])
     found = found.select("doc_id", F.concat(*[f"exact_{k}" for k in KINDS]).alias("exact"),
                          F.concat(*[f"loose_{k}" for k in LOOSE]).alias("loose")).checkpoint()
-    votes = found.select(F.explode(F.concat("exact", "loose")).alias("x")).groupBy("x.votes").count().collect()
-    counts = {tuple(r["votes"]): r["count"] for r in votes}
-    *weights, intercept = train_classifier(reliabilities(counts), counts) if counts else [0.0]
-    score = lambda x: sum((F.get(x["votes"], F.lit(i)) * w for i, w in enumerate(weights)), F.lit(intercept))
+    counts = found.select(F.explode(F.concat("exact", "loose")).alias("x")).groupBy("x.kind", "x.votes", "x.marks").count().collect()
+    trained = classifiers([(r["kind"], tuple(r["votes"]), tuple(r["marks"]), r["count"]) for r in counts])
+
+    def accepted(x: Column) -> Column:
+        score = lambda weights: sum((F.get(x["marks"], F.lit(i)) * w for i, w in enumerate(weights[:-1])), F.lit(weights[-1]))
+        return F.coalesce(*[F.when(x["kind"] == kind, score(trained[kind]) > 0) for kind in LOOSE if kind in trained], F.lit(False))
+
     span = lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"))
     apart = lambda x: ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
-    added = F.transform(F.filter("loose", lambda x: (score(x) > 0) & apart(x)), span)
+    added = F.transform(F.filter("loose", lambda x: accepted(x) & apart(x)), span)
     base = found.withColumn("base", F.transform(F.filter("exact", lambda x: x["exact"]), span))
     return base.select("doc_id", "base", F.concat("base", added).alias("spans"))
 

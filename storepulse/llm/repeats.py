@@ -280,13 +280,14 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     With ``as_text`` the kept part is text, without the characters that a cut has split.
     """
-    keyed = documents.withColumn("_key", F.col(doc_id).cast("long"))
-    texts = keyed.select("_key", F.col(text).alias("_text")).where("_key is not null and _text is not null")
+    keyed = documents.select(F.struct(*documents.columns).alias("_row"), F.col(doc_id).cast("long").alias("_key"))  # their names can't clash
+    body = F.col("_row")[text]
+    texts = keyed.select("_key", body.alias("_text")).where("_key is not null and _text is not null")
     mixed = (texts.select("_key", F.xxhash64("_text").alias("h")).groupBy("_key").agg(F.min("h").alias("a"), F.max("h").alias("b"))
              .where("a <> b").select("_key"))
-    part = F.lit(0).cast("long") if mixed.isEmpty() else F.xxhash64(text).bitwiseAND(F.lit(0x7FFFFFFF))
+    part = F.lit(0).cast("long") if mixed.isEmpty() else F.xxhash64(body).bitwiseAND(F.lit(0x7FFFFFFF))
     keyed = keyed.withColumn("_part", part)
-    found = repeated_windows(keyed.select("_key", "_part", F.col(text).alias("_text")).where("_key is not null and _text is not null"))
+    found = repeated_windows(keyed.select("_key", "_part", body.alias("_text")).where("_key is not null and _text is not null"))
 
     # Declared nondeterministic below, so that a filter on the result does not cut a second time.
     @F.pandas_udf(f"n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")
@@ -294,5 +295,5 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
         found = pd.DataFrame([_cut(*x) for x in zip(bodies, spans)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
         return found.assign(kept=found["kept"].map(lambda x: x.decode("utf-8", "ignore"))) if as_text else found
 
-    return (_beside(keyed, found, "repeated", "left").withColumn(result, cut.asNondeterministic()(F.col(text), F.col("_spans")))
-            .select(*documents.columns, result))
+    return (_beside(keyed, found, "repeated", "left").withColumn("_cut", cut.asNondeterministic()(body, F.col("_spans")))
+            .select(*[F.col("_row")[c].alias(c) for c in documents.columns if c != result], F.col("_cut").alias(result)))

@@ -3,15 +3,14 @@
 Every long run of key characters is a candidate, and so is every quoted value,
 however short, that is assigned to the name of a credential.  The forest judges
 it by its length, how often the kind of character changes, how much of it common
-identifier words cover, whether it looks like a path, the name it is assigned
-to, and the words around it.  It learns from labelled findings;
-``certain_label`` labels those candidates of a corpus whose form and
-surroundings leave no doubt.  A certain credential is found whatever the forest
-says of others like it.
+identifier words cover, whether it looks like a path, and the words around it.
+It learns from labelled findings.  ``name_label`` labels the candidates of a corpus
+by other signs than these, the names before them, so the forest also finds keys
+that stand alone and passes by plain words assigned to a credential's name.  Only
+a value assigned to the name of a password needs no judgement.
 
 Defined results: null and empty texts have no findings.  Without labelled
-findings of both kinds there is nothing to learn, and only candidates with a
-certain label are judged.
+findings of both kinds there is nothing to learn, and the names alone decide.
 """
 
 from __future__ import annotations
@@ -33,7 +32,6 @@ SHORT = 16  # candidates below this length are no runs but quoted values
 CREDENTIAL = r"token(?!i[sz])|secret(?!ar)|passw|passphrase|pwd|api.?key|auth(?!or(?!i[sz]))|bearer|credential|private|access.?key"
 CREDENTIAL_WORDS = re.compile(CREDENTIAL, re.I)
 HARMLESS_WORDS = re.compile(r"(?<![a-z])(?:sha-?\d+(?:sum)?|md5(?:sum)?|checksum|digest|commit|revision|uuid|guid|etag|version)s?(?![a-z])", re.I)
-ASSIGNED = re.compile(r"[=:]>?\s*[\"']?$")
 # The name that a value is assigned to, unless it names something about the credential; or the scheme before it in a header.
 NAME_END = r"[\w.-]*(?<!name)(?<!path)(?<!file)(?<!type)(?<!hint)(?<!help)(?<!url)(?<!uri)[\"'\]]*\s*[=:]>?\s*"
 NAMED = re.compile(rf"(?:{CREDENTIAL}){NAME_END}[\"']?$|\b(?:bearer|basic)\s+$", re.I)
@@ -50,7 +48,8 @@ IDENTIFIER_WORDS = ("add", "all", "api", "array", "base", "block", "call", "clas
                     "with", "write")
 WORDS = re.compile("|".join(sorted(IDENTIFIER_WORDS, key=len, reverse=True)), re.I)
 
-FEATURES = ("length", "changes", "digits", "covered", "path", "credential", "assigned", "harmless", "named")
+FEATURES = ("length", "changes", "digits", "covered", "path", "harmless", "credential", "named")
+JUDGED = 6  # the forest sees so many of them; the others label what it learns from
 Forest = list[tuple | float]
 
 
@@ -67,42 +66,36 @@ def candidates(text: str | None) -> list[tuple[int, int]]:
 
 
 def features(text: str, start: int, end: int) -> list[float]:
-    """The numbers that the forest judges a candidate by, in the order of ``FEATURES``."""
+    """The signs of a candidate, in the order of ``FEATURES``."""
     value, before = text[start:end], text[max(0, start - AROUND):start]
     around = before + " " + text[end:end + AROUND]
     kinds = ["0" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else "-" for c in value]
     return [float(len(value)), sum(a != b for a, b in zip(kinds, kinds[1:])) / len(value), kinds.count("0") / len(value),
             sum(map(len, WORDS.findall(value))) / len(value), float(value.count("/") > 1 or "://" in around),
-            float(bool(CREDENTIAL_WORDS.search(before))), float(bool(ASSIGNED.search(before))),
-            float(bool(HARMLESS_WORDS.search(around))), 2.0 if PASSWORD.search(before) else float(bool(NAMED.search(before)))]
+            float(bool(HARMLESS_WORDS.search(around))), float(bool(CREDENTIAL_WORDS.search(before))),
+            2.0 if PASSWORD.search(before) else float(bool(NAMED.search(before)))]
 
 
-def certain_label(found: list[float]) -> float | None:
-    """1 for an assigned credential, 0 for plain words, numbers, paths and digests, none in doubt.
+def name_label(found: list[float]) -> float | None:
+    """1 for what is assigned to the name of a credential, 0 where no such name is near, none in doubt.
 
-    What a value is assigned to counts before the words around it: a key may
-    have slashes, or stand beside an address or a version.  Any value quoted
-    after the name of a password is one.
+    Plain words and numbers are in doubt even after such a name, unless it is that of a password.
     """
     f = dict(zip(FEATURES, found))
     plain = f["digits"] in (0, 1) and (f["changes"] < 0.2 or f["length"] < SHORT) or f["covered"] > 0.5
-    if f["named"] == 2 or f["named"] and f["changes"] >= 0.2 and not plain:
-        return 1.0
-    if plain:
-        return 0.0
-    if f["harmless"] or f["path"]:
-        return None if f["credential"] else 0.0
-    return 1.0 if f["credential"] and f["assigned"] and f["changes"] >= 0.2 else None
+    if f["named"]:
+        return None if f["named"] < 2 and plain else 1.0
+    return None if f["credential"] else 0.0
 
 
 def labelled_findings(documents: DataFrame, text: str = "text", most: int = MAX_LABELLED) -> DataFrame:
-    """``(features array<double>, label double)`` of at most ``most`` different certain candidates of either label."""
+    """``(features array<double>, label double)`` of at most ``most`` different candidates of either label."""
 
     @F.pandas_udf("array<struct<features:array<double>,label:double>>")
     def label(texts: pd.Series) -> pd.Series:
         def certain(body: str | None) -> list[dict]:
             found = (features(body, *span) for span in candidates(body))
-            return [{"features": x, "label": y} for x in found if (y := certain_label(x)) is not None]
+            return [{"features": x[:JUDGED], "label": y} for x in found if (y := name_label(x)) is not None]
         return texts.map(certain)
 
     found = documents.select(F.explode(label(F.col(text))).alias("x")).select("x.*").distinct()
@@ -133,13 +126,14 @@ def train_forest(labelled: DataFrame) -> Forest:
 
 
 def secret_score(found: list[float], forest: Forest) -> float:
-    """1 for a certain credential, else the mean share of secrets over the trees; without a forest the certain label."""
+    """1 for a value named as a password, else the mean share of secrets over the trees; without a forest the name's label."""
     def leaf(node: tuple | float) -> float:
         while isinstance(node, tuple):
             node = node[2] if found[node[0]] <= node[1] else node[3]
         return node
-    certain = certain_label(found)
-    return float(np.mean([leaf(tree) for tree in forest])) if forest and certain != 1 else certain or 0.0
+    if found[-1] == 2 or not forest:
+        return name_label(found) or 0.0
+    return float(np.mean([leaf(tree) for tree in forest]))
 
 
 def _secrets(text: str | None, forest: Forest) -> list[dict]:

@@ -3,7 +3,7 @@
 import base64
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -130,6 +130,24 @@ def test_fingerprints_beside_edited_and_next_texts(spark, documents, texts):
     assert sketches.compare_with_next(documents.limit(0), edit).count() == 0
 
 
+def test_priced_combinations_beat_best_fit():
+    """Most sequences come from the linear program, and fewer are needed where the longest pieces don't go together."""
+    rng = np.random.default_rng(4)
+    awkward = Counter(rng.choice([683, 700, 650, 1000, 400], 3000).tolist())
+    plan = packing.plan_sequences(awkward, 2048)
+    assert plan.total() < 0.98 * packing.best_fit(awkward, 2048).total()
+    assert Counter(x for pattern, n in plan.items() for x in pattern for _ in range(n)) == awkward and max(map(sum, plan)) <= 2048
+
+
+def test_columns_keep_their_names_and_values(spark):
+    """Whatever they are called."""
+    passage = "a passage that is long enough to be found again in another text. "
+    frame = spark.createDataFrame([(i, passage + end, *"abcde") for i, end in ((1, "x"), (2, "y"))],
+                                  "doc_id long, text string, _key string, _part string, _spans string, _row string, _text string")
+    found = repeats.remove_repeats(frame, as_text=True).orderBy("doc_id").collect()
+    assert [tuple(r)[2:7] for r in found] == [tuple("abcde")] * 2 and [r.repeats.kept for r in found] == [passage + "x", "y"]
+
+
 def test_personal_data(documents):
     found = {r.doc_id: r.s for r in pii.find_personal_data(documents).select("doc_id", pii.joined_spans(F.col("base")).alias("s")).collect()}
     assert found[11] == "email:9:28,ip:56:64,phone:32:49"
@@ -137,6 +155,16 @@ def test_personal_data(documents):
     assert found[2] == found[3] == found[9] == ""
 
 
+def test_weak_supervision_adds_contact_data_only(spark):
+    """Numbers and addresses are made up.  National numbers join the exact ones, order numbers of the same form don't."""
+    number = lambda i: f"{212 + i % 700} 555 0{100 + i % 900}"
+    texts = [f"you can call me: {number(i)} today" for i in range(40)] + [f"your order no. {number(i)} was sent" for i in range(40)]
+    texts += [f"please phone +1 (212) 555-0{100 + i}" for i in range(20)] + [f"see invoice +99 {i} 000000000 there" for i in range(5)]
+    frame = spark.createDataFrame(list(enumerate(texts + ["write to ann [at] example [dot] com", "mail bob@example.org or bob at home"])), "doc_id long, text string")
+    found = {r.doc_id: (len(r.base), len(r.spans)) for r in pii.find_personal_data(frame).collect()}
+    assert {found[i] for i in range(40)} == {(0, 1)} and {found[i] for i in range(40, 80)} == {(0, 0)} and {found[i] for i in range(80, 100)} == {(1, 1)}
+
+
 def test_vote_reliabilities_follow_the_majority():
     chance = pii.reliabilities({(1, 1, 1): 80, (-1, -1, -1): 100, (1, 1, 0): 5, (-1, -1, 1): 5})
     assert chance[1, 1, 1] > 0.9 > 0.1 > chance[-1, -1, -1] and chance[1, 1, 0] > 0.5 > chance[-1, -1, 1]
@@ -184,6 +212,18 @@ def test_secrets_are_told_from_digests_and_words(spark):
             assert r.clean == r.text
 
 
+def test_the_forest_decides_about_names_and_lone_keys(spark):
+    """The keys are made up.  Without a forest the lone keys would stay and the plain words go."""
+    rng = np.random.default_rng(3)
+    key = lambda: "".join(rng.choice(list("abcdefghkmnpqrstuvwxyzABCDEFGH0123456789"), 36))
+    prose = [(f"about {''.join(rng.choice(list('aeinorst'), 20))} in a text", None) for _ in range(100)]
+    frame = spark.createDataFrame(prose + [(f'api_key = "{key()}"', None) for _ in range(60)], "text string, secret string")
+    forest = secret_scan.train_forest(secret_scan.labelled_findings(frame))
+    lone, words = key(), "pleaseaskyouradministrator"
+    assert secret_scan._secrets(f"it was {lone} once", forest) and not secret_scan._secrets(f"it was {lone} once", [])
+    assert not secret_scan._secrets(f'token = "{words}"', forest) and secret_scan._secrets(f'password = "{words}"', forest)
+
+
 def test_assigned_secrets_are_found_beside_harmless_signs(spark):
     """The keys and passwords are made up."""
     rng = np.random.default_rng(2)

@@ -26,9 +26,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     profiles = language.learn_profiles(docs.where(F.col("lang") != language.UNKNOWN))
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", language.predict_language(F.col("text"), profiles))
-    return (found.where(F.col("_found.lang") != language.UNKNOWN)
-            .withColumn("lang", F.coalesce("lang", "_found.lang")).select(docs.columns))
+    found = docs.select(F.struct(*docs.columns).alias("row"), language.predict_language(F.col("text"), profiles).alias("found"))
+    return (found.where(F.col("found.lang") != language.UNKNOWN)
+            .select(*[F.coalesce("row.lang", "found.lang").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns]))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,15 +38,15 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """
     ship_package(spark)
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*docs.columns).alias("checksum"))
-    keyed = docs.withColumn("_row", row)
-    classes = simhash.near_duplicates(keyed, shingle=3, max_bits=2, doc_id="_row")
-    found = (classes.groupBy(F.col("doc_id").alias("_row"), (F.col("doc_id") != F.col("component_id")).alias("copy")).count()
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"), "text")
+    classes = simhash.near_duplicates(keyed, shingle=3, max_bits=2, doc_id="row")
+    found = (classes.groupBy(F.col("doc_id").alias("row"), (F.col("doc_id") != F.col("component_id")).alias("copy")).count()
              .where("copy or count > 1").checkpoint())
-    left = keyed.join(found.where("copy"), "_row", "left_anti")
+    left = keyed.join(found.where("copy"), "row", "left_anti")
     equal = found.where("not copy")
     if not equal.isEmpty():
-        left = left.join(equal, "_row", "left_anti").union(left.join(equal, "_row", "left_semi").dropDuplicates(["_row"]))
-    return left.select(docs.columns)
+        left = left.join(equal, "row", "left_anti").union(left.join(equal, "row", "left_semi").dropDuplicates(["row"]))
+    return left.select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

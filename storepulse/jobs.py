@@ -10,9 +10,10 @@ return the table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .operators import (approx, base, certified, cohorts, drivers, experiment, freshness, kpi, margin, outcomes, promo, quality, sales,
-                        stock)
+from .operators import (approx, assortment, base, certified, cohorts, drivers, experiment, forecast, freshness, kpi, margin, outcomes, promo,
+                        quality, sales, stock)
 from .plans import analysis_run, keys, pipeline, refresh, star
 from .plans.tables import write_table
 from .session import checkpoint_dir, work_dir
@@ -530,3 +531,25 @@ def dimension_key_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The permanent keys of all stores, products, vendors and customers."""
     t = _t(spark, tables_dir)
     return keys.refresh_keys(t.tickets, t.shops, t.products, t.vendors, work_dir(spark, "dimension_key_registry"), star.customer_salt(spark))
+
+
+# ---------------------------------------------------------------- planning
+
+def assortment_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return assortment.assortment_gaps(t.tickets, t.lines, t.shops, t.products)
+
+
+def stock_transfer_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return assortment.stock_transfer_plan(t.tickets, t.lines, t.shops, t.products, t.get("inventory_snapshots"))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return forecast.demand_forecast(t.tickets, t.lines, t.shops, t.products)
+
+
+def loyalty_return_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chances to buy again, with customers named by their pseudonym only."""
+    return forecast.loyalty_return_forecast(_t(spark, tables_dir).tickets, star.customer_token(F.col("customer_id"), star.customer_salt(spark)))

@@ -9,7 +9,7 @@ import os
 from pathlib import Path
 
 RAW_TABLES = ("pos_tickets", "pos_ticket_lines", "shops", "product_catalog", "vendor_master",
-              "promo_assignments", "store_calendar")
+              "promo_assignments", "store_calendar", "inventory_snapshots")
 
 
 def data_root() -> Path:

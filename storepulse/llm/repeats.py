@@ -38,8 +38,10 @@ BYTES_IN_BLOCK = 64_000_000
 BYTES_AT_ONCE = 400_000
 BYTES_REDUCED = 10_000_000
 BROADCAST_BYTES = 64_000_000
+FAN_OUT = 256  # packed rows that a piece of work sends out at most
+UNPACKED_BYTES = 50_000_000
 
-BYTE_BUCKETS = np.random.default_rng(7).integers(0, 2 ** 63, 256, dtype=np.uint64)
+BYTE_BUCKETS, OTHER_BYTE_BUCKETS = np.random.default_rng(7).integers(0, 2 ** 63, (2, 256), dtype=np.uint64)
 FIRST, SECOND = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,9 +51,9 @@ def _refine(buckets: np.ndarray, offset: int) -> np.ndarray:
     return longer ^ longer >> np.uint64(29)
 
 
-def _windows(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _windows(data: np.ndarray, byte_buckets: np.ndarray = BYTE_BUCKETS) -> tuple[np.ndarray, np.ndarray]:
     """For each window of the bytes, its own bucket and the least q-gram bucket in it."""
-    buckets = BYTE_BUCKETS[data]
+    buckets = byte_buckets[data]
     for offset in (1, 2, 4, 8):
         buckets = _refine(buckets, offset)
     least, size, across = _refine(buckets, Q - 16), 1, WINDOW - Q + 1
@@ -85,11 +87,15 @@ def _runs(docs: np.ndarray, parts: np.ndarray, texts: list[bytes]) -> np.ndarray
 
 
 def _single_windows(doc: int, part: int, text: bytes, asked: np.ndarray) -> np.ndarray:
-    """Entries for each of the asked windows ``(start, count)`` of a text."""
-    own, _ = _windows(np.frombuffer(text, dtype=np.uint8))
+    """Entries for each of the asked windows ``(start, count)`` of a text.
+
+    Their run is half of a second, independent bucket: 96 bits keep the windows of even 100 TB apart.
+    """
+    data = np.frombuffer(text, dtype=np.uint8)
+    own, other = _windows(data)[0], _windows(data, OTHER_BYTE_BUCKETS)[0]
     start = np.concatenate([np.arange(a, a + n) for a, n in asked.tolist()])
     fill = np.ones((4, len(start)), dtype=np.uint64) * np.array([[0], [doc + 2 ** 63], [0], [1]], dtype=np.uint64)
-    fill[2] = start + (part << 32)
+    fill[0], fill[2] = other[start] >> np.uint64(32), start + (part << 32)
     return np.vstack([own[start], fill])
 
 
@@ -156,20 +162,56 @@ def _blocks(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
         zip(*rows) if rows else [[]] * 4, (pa.int32(), pa.int32(), pa.int32(), pa.binary()))], names=["block", "kind", "n", "data"])
 
 
-def _deal(columns: np.ndarray, by: np.ndarray, kind: int, blocks: int) -> list[tuple[int, int, int, bytes]]:
-    """One packed row for each block; the columns keep their order within it."""
-    block = (by % np.uint64(blocks)).astype(np.int64)
+def _deal(columns: np.ndarray, kind: int, blocks: int, width: int) -> list[tuple[int, int, int, bytes]]:
+    """One packed row for each range of ``width`` blocks; the first column decides on the block."""
+    block = (columns[0] % np.uint64(blocks)).astype(np.int64) // width * width
     order = np.argsort(block, kind="stable")
-    cuts = np.searchsorted(block[order], np.arange(blocks + 1))
-    return [(i, kind, int(b - a), _pack(columns[:, order[a:b]])) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+    cuts = np.flatnonzero(np.diff(block[order], prepend=-1, append=-1)) if len(order) else []
+    return [(int(block[order[a]]), kind, int(b - a), _pack(columns[:, order[a:b]])) for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+def _first_width(blocks: int, fan_out: int) -> int:
+    """Blocks in each of the at most ``fan_out`` ranges that rows are dealt to first."""
+    width = 1
+    while blocks > width * fan_out:
+        width *= fan_out
+    return width
 
 
-def _send(parts: Iterator[tuple[np.ndarray, int]], blocks: int) -> Iterator[pa.RecordBatch]:
+def _to_blocks(sent: DataFrame, blocks: int, fan_out: int) -> DataFrame:
+    """Brings packed rows from ranges of blocks to single blocks, in steps.
+
+    Dealt to all blocks at once, the rows would grow with the square of the corpus.  Here each piece of work sends out
+    ``fan_out`` rows for each step, and the steps grow with the logarithm of the blocks.  Few blocks need no step.
+    """
+    def narrower(width: int):
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            waiting, size = {}, 0
+            for batch in batches:
+                for row in batch.to_pylist():
+                    columns = _unpack(row["data"], row["n"], 5 if row["kind"] == ENTRY else 3)
+                    waiting.setdefault(row["kind"], []).append(columns)
+                    size += columns.nbytes
+                    if size > UNPACKED_BYTES:
+                        yield _blocks([x for kind, found in waiting.items() for x in _deal(np.hstack(found), kind, blocks, width)])
+                        waiting, size = {}, 0
+            yield _blocks([x for kind, found in waiting.items() for x in _deal(np.hstack(found), kind, blocks, width)])
+        return split
+
+    width = _first_width(blocks, fan_out)
+    while width > 1:
+        piece = F.pmod(F.xxhash64("data"), F.lit(width))  # a range holds the work of as many tasks as it has blocks
+        width //= fan_out
+        sent = sent.repartition(blocks, "block", piece).mapInArrow(narrower(width), BLOCKS)
+    return sent.repartition(blocks, "block")
+
+
+def _send(parts: Iterator[tuple[np.ndarray, int]], blocks: int, width: int) -> Iterator[pa.RecordBatch]:
     """Deals entries by bucket, after settling among themselves those that are at hand together."""
     def reduced(waiting: list[np.ndarray]) -> pa.RecordBatch:
         entries, repeated, _ = _settle(np.hstack(waiting))
-        return _blocks([*_deal(entries[:, ~repeated], entries[0, ~repeated], ENTRY, blocks),
-                        *_deal(entries[2:, repeated], entries[2, repeated], REPEATED, blocks)])
+        return _blocks([*_deal(entries[:, ~repeated], ENTRY, blocks, width),
+                        *_deal(entries[2:, repeated], REPEATED, blocks, width)])
 
     waiting, size = [], 0
     for entries, n_bytes in parts:
@@ -182,15 +224,16 @@ def _send(parts: Iterator[tuple[np.ndarray, int]], blocks: int) -> Iterator[pa.R
         yield reduced(waiting)
 
 
-def _settled(sent: DataFrame, blocks: int) -> DataFrame:
+def _settled(sent: DataFrame, blocks: int, fan_out: int) -> DataFrame:
     """``(doc, part, repeated, asked)``: for each document its packed repeated windows, and those to refine."""
+    width = _first_width(blocks, fan_out)
 
     def by_bucket(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        out = [(r["block"], REPEATED, r["n"], r["data"]) for r in rows if r["kind"] == REPEATED]
+        out = [(r["block"] // width * width, REPEATED, r["n"], r["data"]) for r in rows if r["kind"] == REPEATED]
         found, repeated, asked = _settle(_unpack_all(rows, ENTRY, 5))
-        out += _deal(found[2:, repeated], found[2, repeated], REPEATED, blocks)
-        out += _deal(found[2:, asked], found[2, asked], ASKED, blocks)
+        out += _deal(found[2:, repeated], REPEATED, blocks, width)
+        out += _deal(found[2:, asked], ASKED, blocks, width)
         return pa.Table.from_batches([_blocks(out)])
 
     def by_document(table: pa.Table) -> pa.Table:
@@ -206,9 +249,9 @@ def _settled(sent: DataFrame, blocks: int) -> DataFrame:
                          "repeated": pa.array([x.get(REPEATED) for x in found.values()], pa.binary()),
                          "asked": pa.array([x.get(ASKED) for x in found.values()], pa.binary())})
 
-    return (sent.repartition(blocks, "block").groupBy("block").applyInArrow(by_bucket, BLOCKS)
-            .repartition(blocks, "block").groupBy("block").applyInArrow(by_document, "doc long, part long, repeated binary, asked binary")
-            .checkpoint())
+    by_buckets = _to_blocks(sent, blocks, fan_out).groupBy("block").applyInArrow(by_bucket, BLOCKS)
+    return (_to_blocks(by_buckets, blocks, fan_out).groupBy("block")
+            .applyInArrow(by_document, "doc long, part long, repeated binary, asked binary").checkpoint())
 
 
 def _beside(texts: DataFrame, found: DataFrame, column: str, how: str) -> DataFrame:
@@ -235,15 +278,16 @@ def _each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
         yield np.array(docs, dtype=np.int64), np.array(parts, dtype=np.int64), texts
 
 
-def repeated_windows(texts: DataFrame) -> DataFrame:
+def repeated_windows(texts: DataFrame, fan_out: int = FAN_OUT) -> DataFrame:
     """``(doc, part, repeated)`` for documents ``(_key long, _part long, _text string)``: packed ``(start, count)`` pairs of windows."""
     spark = texts.sparkSession
     checkpoint_dir(spark)
     total = texts.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // BYTES_IN_BLOCK)
+    width = _first_width(blocks, fan_out)
 
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _send(((_runs(docs, parts, found), sum(map(len, found))) for docs, parts, found in _each_text(batches)), blocks)
+        yield from _send(((_runs(docs, parts, found), sum(map(len, found))) for docs, parts, found in _each_text(batches)), blocks, width)
 
     def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def entries() -> Iterator[tuple[np.ndarray, int]]:
@@ -251,12 +295,12 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
                 for doc, part, text, asked in zip(*(c.to_pylist() for c in batch.columns)):
                     found = _single_windows(doc, part, text.encode(), np.frombuffer(asked, dtype="<i8").reshape(-1, 2))
                     yield found, 16 * found.shape[1]
-        yield from _send(entries(), blocks)
+        yield from _send(entries(), blocks, width)
 
     long_enough = texts.where(F.octet_length("_text") >= WINDOW)
-    runs = _settled(long_enough.mapInArrow(send_runs, BLOCKS), blocks)
+    runs = _settled(long_enough.mapInArrow(send_runs, BLOCKS), blocks, fan_out)
     refined = _settled(_beside(long_enough, runs, "asked", "inner").select("_key", "_part", "_text", "_spans")
-                       .mapInArrow(send_windows, BLOCKS), blocks)
+                       .mapInArrow(send_windows, BLOCKS), blocks, fan_out)
     return (runs.select("doc", "part", "repeated").union(refined.select("doc", "part", "repeated")).where("repeated is not null")
             .groupBy("doc", "part").agg(F.expr("array_join(collect_list(hex(repeated)), '')").alias("repeated"))
             .select("doc", "part", F.unhex("repeated").alias("repeated")).checkpoint())
@@ -275,10 +319,11 @@ def _cut(text: str | None, spans: bytes | None) -> tuple[int, int, int, bytes]:
 
 
 def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", result: str = "repeats",
-                   as_text: bool = False) -> DataFrame:
+                   as_text: bool = False, fan_out: int = FAN_OUT) -> DataFrame:
     """``documents`` with a struct column ``result``: ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes.
 
-    With ``as_text`` the kept part is text, without the characters that a cut has split.
+    With ``as_text`` the kept part is text, without the characters that a cut has split.  ``fan_out`` bounds the rows that
+    one piece of work sends out at a time; the result does not depend on it.
     """
     keyed = documents.select(F.struct(*documents.columns).alias("_row"), F.col(doc_id).cast("long").alias("_key"))  # their names can't clash
     body = F.col("_row")[text]
@@ -287,7 +332,7 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
              .where("a <> b").select("_key"))
     part = F.lit(0).cast("long") if mixed.isEmpty() else F.xxhash64(body).bitwiseAND(F.lit(0x7FFFFFFF))
     keyed = keyed.withColumn("_part", part)
-    found = repeated_windows(keyed.select("_key", "_part", body.alias("_text")).where("_key is not null and _text is not null"))
+    found = repeated_windows(keyed.select("_key", "_part", body.alias("_text")).where("_key is not null and _text is not null"), fan_out)
 
     # Declared nondeterministic below, so that a filter on the result does not cut a second time.
     @F.pandas_udf(f"n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")

@@ -170,7 +170,8 @@ def test_vote_reliabilities_follow_the_majority():
     assert chance[1, 1, 1] > 0.9 > 0.1 > chance[-1, -1, -1] and chance[1, 1, 0] > 0.5 > chance[-1, -1, 1]
 
 
-def test_repeats_equal_brute_force(documents, texts):
+@pytest.mark.parametrize("fan_out", [2, 256])  # with and without steps between ranges of blocks
+def test_repeats_equal_brute_force(documents, texts, fan_out):
     seen: dict[bytes, int] = {}
     expected = {}
     for i, text in sorted({(i, t) for i, t in texts if i is not None}):
@@ -180,7 +181,7 @@ def test_repeats_equal_brute_force(documents, texts):
             removed[s:s + 50] |= window in seen
         seen.update(dict.fromkeys(windows, i))
         expected[i] = bytes(np.frombuffer(data, dtype=np.uint8)[~removed])
-    rows = repeats.remove_repeats(documents).collect()
+    rows = repeats.remove_repeats(documents, fan_out=fan_out).collect()
     assert len(rows) == len(texts)
     assert {r.doc_id: bytes(r.repeats.kept) for r in rows} == expected | {None: b"no id here"}
 

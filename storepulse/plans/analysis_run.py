@@ -57,7 +57,7 @@ def results_document(sections: dict[str, DataFrame]) -> DataFrame:
 def analysis_results_run(tickets, lines, shops, products, vendors, promos, target: str) -> DataFrame:
     """Compute every section, write the results document to ``target`` and return it as read back."""
     doc = results_document(analysis_sections(tickets, lines, shops, products, vendors, promos))
-    doc.coalesce(1).write.mode("overwrite").json(target)
+    doc.repartition(1).write.mode("overwrite").json(target)  # only the finished, short sections meet in one task
     return tickets.sparkSession.read.schema(RESULT_SCHEMA).json(target)
 
 

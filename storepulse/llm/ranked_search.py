@@ -74,9 +74,8 @@ class Block:
 
     def lists(self, item: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """The item's posting lists; the short ones summed into one."""
-        at = np.searchsorted(self.terms, item)
-        at = at[at < len(self.terms)]
-        at = at[np.isin(self.terms[at], item)]
+        at, after = (np.searchsorted(self.terms, item, side) for side in ("left", "right"))
+        at = at[at < after]  # the terms that the block has
         lists = [(self.places[self.starts[k]:self.ends[k]], self.scores[self.starts[k]:self.ends[k]]) for k in at]
         short = [x for x in lists if len(x[0]) * SHORT <= len(self.ids)]
         if len(short) > 1:

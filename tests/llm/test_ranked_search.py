@@ -61,3 +61,11 @@ def test_items_in_blocks_and_empty_tables(spark, documents, monkeypatch):
     monkeypatch.setattr(ranked_search, "ITEMS_AT_ONCE", 2)
     assert whole and sorted(map(tuple, ranked_search.search(documents, items).collect())) == whole
     assert ranked_search.search(documents.limit(0), items).count() == ranked_search.search(documents, items.limit(0)).count() == 0
+
+
+def test_blocks_without_some_terms_of_an_item(spark):
+    """Documents in blocks of their own, which lack the term before or after the one they have."""
+    made = [(1, "b"), (2, "a b c"), (3, "c"), (4, "b b"), (5, "x")]
+    frame = spark.createDataFrame(spark.sparkContext.parallelize(made, len(made)), "doc_id long, text string")
+    found = ranked_search.search(frame, spark.createDataFrame([(1, "a b c")], "item_id long, text string")).orderBy("rank").collect()
+    assert [(r.doc_id, r.score) for r in found] == every_score(made, [(1, "a b c")], 50)[1]

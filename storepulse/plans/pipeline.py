@@ -27,9 +27,11 @@ from ..functions.exprs import money, money_sum
 from ..operators.base import COMPLETED, bounded_broadcast, latest_rows, line_gmv, master, products_side
 from ..operators.sales import per_sqm
 from ..functions import ratio
+from ..session import checkpoint_dir
 from .tables import read_back, read_if_exists, stored, with_emptied, write_partitioned
 
 UNKNOWN_STORE, UNKNOWN_TICKET, UNKNOWN_ITEM = "UNKNOWN_STORE", "UNKNOWN_TICKET", "UNKNOWN_ITEM"
+MAX_UNKNOWN = 1_000_000  # ids of missing tickets, broadcast up to so many
 
 STAGED_TICKET_COLUMNS = ["transaction_id", "transaction_ts", "sale_date", "store_id", "customer_id", "loyalty",
                          "status", "total_amount", "payment_method", "ingestion_ts", "ingestion_date"]
@@ -69,13 +71,19 @@ def stage_pos_tickets(tickets: DataFrame, shops: DataFrame) -> tuple[DataFrame,
 
 
 def stage_pos_ticket_lines(lines: DataFrame, tickets: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(staged, quarantined): newest accepted row per line; lines of unknown tickets or items set aside."""
-    ticket_ids = tickets.select("transaction_id", F.lit(True).alias("_ticket")).distinct()
+    """(staged, quarantined): newest accepted row per line; lines of unknown tickets or items set aside.
+
+    The few ticket ids without a ticket are found first, from the ids alone.  So neither result has to bring all
+    lines and tickets together again.
+    """
+    checkpoint_dir(lines.sparkSession)
+    unknown = lines.select("transaction_id").distinct().join(tickets.select("transaction_id"), "transaction_id", "left_anti").checkpoint()
+    unknown = bounded_broadcast(unknown.select(F.col("transaction_id").alias("_id"), F.lit(True).alias("_no_ticket")), MAX_UNKNOWN)
     items = products_side(products.select("item_id", F.lit(True).alias("_item")))
-    tagged = lines.join(ticket_ids, "transaction_id", "left").join(items, "item_id", "left")
-    reason = (F.when(F.col("_ticket").isNull(), F.lit(UNKNOWN_TICKET))
+    tagged = lines.join(unknown, F.col("transaction_id").eqNullSafe(F.col("_id")), "left").join(items, "item_id", "left")
+    reason = (F.when(F.col("_no_ticket"), F.lit(UNKNOWN_TICKET))
               .when(F.col("_item").isNull(), F.lit(UNKNOWN_ITEM)))
-    tagged = tagged.withColumn("reason", reason).drop("_ticket", "_item")
+    tagged = tagged.withColumn("reason", reason).drop("_id", "_no_ticket", "_item")
     staged = (
         latest_rows(tagged.filter(F.col("reason").isNull()), "transaction_item_id")
         .select("transaction_item_id", "transaction_id", "item_id", "quantity", "unit_price", "was_on_promo",

@@ -6,10 +6,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from builders import frame, shop, ticket
+from builders import frame, line, product, shop, ticket, ts
 from sql_comparison import data_root
 from storepulse.operators import quality
 from storepulse.plans import pipeline, star
+from storepulse.session import work_dir
 from storepulse.sources import load_tables
 
 UTC = dt.timezone.utc
@@ -133,3 +134,16 @@ def test_control_table_counts_match_rules(spark, small):
     dup = quality.dq_duplicates(small.tickets, small.lines)
     assert report["DUPLICATE_TICKET"] == dup.filter("entity = 'TICKET'").count()
     assert report["TICKET_MISMATCH"] == quality.dq_ticket_reconciliation(small.tickets, small.lines).count()
+
+
+def test_staging_lines_reads_the_tickets_once(spark):
+    """The missing tickets are found first; neither staging nor quarantine joins all tickets again.  Rows are made up."""
+    folder = work_dir(spark, "test")
+    frame(spark, "pos_tickets", [ticket("A", "2024-03-01")]).write.parquet(f"{folder}/tickets")
+    lines = frame(spark, "pos_ticket_lines", [line("A", 1, "I"), line("A", 1, "I", 2, ingested=ts("2024-03-02")), line("GONE", 1, "I"),
+                                              line("GONE", 2, "?"), line("A", 2, "?"), line("NONE", 1, "I") | {"transaction_id": None}])
+    staged, quarantine = pipeline.stage_pos_ticket_lines(lines, spark.read.parquet(f"{folder}/tickets"), frame(spark, "product_catalog", [product("I")]))
+    assert [(r.transaction_item_id, r.quantity) for r in staged.collect()] == [("A-01", 2)]
+    assert {(r.transaction_item_id, r.reason) for r in quarantine.collect()} == {
+        ("GONE-01", "UNKNOWN_TICKET"), ("GONE-02", "UNKNOWN_TICKET"), ("NONE-01", "UNKNOWN_TICKET"), ("A-02", "UNKNOWN_ITEM")}
+    assert staged.inputFiles() == quarantine.inputFiles() == []

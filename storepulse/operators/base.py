@@ -108,14 +108,19 @@ def line_cost() -> Column:
     return money(F.col("quantity") * F.col("cost"))
 
 
-def ticket_lines(tickets: DataFrame, lines: DataFrame, shops: DataFrame | None = None) -> DataFrame:
-    """Kept lines of kept COMPLETED tickets (of known stores, when ``shops`` is given), before the product catalog."""
+def sold_lines(tickets: DataFrame, lines: DataFrame) -> DataFrame:
+    """Kept lines of kept COMPLETED tickets.  Jobs that build several tables write this once and hand it to each as ``sold``."""
     t = kept_tickets(tickets).select(
         "transaction_id", "transaction_ts", "sale_date", "store_id",
         blank_to_null("customer_id").alias("customer_id"), "payment_method")
     l = kept_lines(lines).select(
         "transaction_item_id", "transaction_id", "item_id", "quantity", "unit_price", "was_on_promo")
-    out = l.join(t, "transaction_id")
+    return l.join(t, "transaction_id")
+
+
+def ticket_lines(tickets: DataFrame, lines: DataFrame, shops: DataFrame | None = None, sold: DataFrame | None = None) -> DataFrame:
+    """Kept lines of kept COMPLETED tickets (of known stores, when ``shops`` is given), before the product catalog."""
+    out = sold_lines(tickets, lines) if sold is None else sold
     if shops is not None:
         s = master(shops.select("store_id", "store_name", "format", "country", "region", "size_sqm"),
                    "shops")
@@ -124,14 +129,14 @@ def ticket_lines(tickets: DataFrame, lines: DataFrame, shops: DataFrame | None =
 
 
 def item_sales(tickets: DataFrame, lines: DataFrame, products: DataFrame, keys: tuple[str, ...] = (),
-               shops: DataFrame | None = None) -> DataFrame:
+               shops: DataFrame | None = None, sold: DataFrame | None = None) -> DataFrame:
     """``quantity``, ``gmv`` and ``cost_total`` per item and ``keys``, with the item's product columns.
 
     Lines are summed before anything is shuffled on the item, so the best
     seller reaches the product join as a few rows.  An item has one cost, so
     units times cost is the exact sum of the lines' costs.
     """
-    cells = (ticket_lines(tickets, lines, shops).groupBy("item_id", *keys)
+    cells = (ticket_lines(tickets, lines, shops, sold).groupBy("item_id", *keys)
              .agg(F.sum("quantity").alias("quantity"), money_sum("gmv").alias("gmv")))
     items = products_side(products.select("item_id", "category", "vendor_id", "cost"))
     return cells.join(items, "item_id").withColumn("cost_total", line_cost())

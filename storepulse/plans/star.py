@@ -24,10 +24,10 @@ from pyspark.sql import types as T
 from ..functions import blank_to_null, identified, month_start, ratio, text_true, utc_date, week_start
 from ..functions.exprs import money, money_sum
 from ..operators.base import (COMPLETED, bounded_broadcast, item_sales, kept_lines, kept_tickets,
-                              latest_tickets, line_gmv, master, products_side)
+                              latest_tickets, line_gmv, master, products_side, sold_lines)
 from ..operators.sales import per_sqm
 from ..operators.stock import UNKNOWN_VENDOR
-from .tables import read_back, write_partitioned
+from .tables import read_back, write_partitioned, write_table
 
 UNKNOWN_KEY = -1
 NO_PROMOTION_KEY = 0
@@ -125,16 +125,15 @@ def dim_store(shops: DataFrame, tickets: DataFrame, min_age_months: int = 13, ta
     return stores.unionByName(tech)
 
 
-def product_last_sale(tickets: DataFrame, lines: DataFrame) -> DataFrame:
-    t = kept_tickets(tickets).select("transaction_id", "sale_date")
-    return (kept_lines(lines).select("transaction_id", "item_id").join(t, "transaction_id")
-            .groupBy("item_id").agg(F.max("sale_date").alias("last_sale")))
+def product_last_sale(tickets: DataFrame, lines: DataFrame, sold: DataFrame | None = None) -> DataFrame:
+    sold = sold_lines(tickets, lines) if sold is None else sold
+    return sold.groupBy("item_id").agg(F.max("sale_date").alias("last_sale"))
 
 
 def dim_product(products: DataFrame, tickets: DataFrame, lines: DataFrame, active_days: int = 90,
-                taken: Taken | None = None) -> DataFrame:
+                taken: Taken | None = None, sold: DataFrame | None = None) -> DataFrame:
     """Product attributes with unit cost, vendor and an active flag (sold in the last ``active_days``)."""
-    last = product_last_sale(tickets, lines)
+    last = product_last_sale(tickets, lines, sold)
     anchor = last.agg(F.max("last_sale")).scalar()
     active = F.coalesce(F.col("last_sale") >= F.date_sub(anchor, active_days - 1), F.lit(False))
     items = (products.join(last, "item_id", "left")
@@ -222,7 +221,8 @@ FACT_SALES_COLUMNS = ["transaction_item_id", "transaction_id", "date_key", "stor
                       "payment_method", "gmv", "cost_total", "gross_margin"]
 
 
-def fact_sales_item(tickets, lines, shops, products, vendors, promos, salt: str, taken: Taken | None = None) -> DataFrame:
+def fact_sales_item(tickets, lines, shops, products, vendors, promos, salt: str, taken: Taken | None = None,
+                    sold: DataFrame | None = None) -> DataFrame:
     """Line-grain fact: one row per kept line of a kept COMPLETED ticket.
 
     Dimension keys are computed from natural keys; existence in the masters
@@ -230,13 +230,10 @@ def fact_sales_item(tickets, lines, shops, products, vendors, promos, salt: str,
     The campaign of a promoted line is the smallest campaign key covering its
     store and day; lines not on promotion get the no-promotion key 0.
     """
-    t = kept_tickets(tickets).select("transaction_id", "sale_date", "store_id", "customer_id", "payment_method")
-    l = kept_lines(lines).select("transaction_item_id", "transaction_id", "item_id", "quantity", "unit_price",
-                                 "was_on_promo")
     stores = master(shops.select("store_id", F.lit(True).alias("store_known")), "shops")
     items = products_side(products.select("item_id", "vendor_id", "cost", F.lit(True).alias("item_known")))
     campaigns = campaign_day_keys(promos)
-    joined = (l.join(t, "transaction_id")
+    joined = ((sold_lines(tickets, lines) if sold is None else sold)
               .join(stores, "store_id", "left")
               .join(items, "item_id", "left")
               .join(campaigns, ["store_id", "sale_date"], "left"))
@@ -258,14 +255,14 @@ def fact_sales_item(tickets, lines, shops, products, vendors, promos, salt: str,
     )
 
 
-def fact_store_daily(tickets: DataFrame, lines: DataFrame, shops: DataFrame) -> DataFrame:
+def fact_store_daily(tickets: DataFrame, lines: DataFrame, shops: DataFrame, sold: DataFrame | None = None) -> DataFrame:
     """Store-day mart: GMV, tickets, units, average ticket and per-m2 productivity.
 
     Units come from the ticket's kept lines, aggregated per ticket first; the
     join with tickets is on ``transaction_id``, co-partitioned with the
     ticket dedupe.
     """
-    units = kept_lines(lines).groupBy("transaction_id").agg(F.sum("quantity").alias("units"))
+    units = (kept_lines(lines) if sold is None else sold).groupBy("transaction_id").agg(F.sum("quantity").alias("units"))
     stores = master(shops.select("store_id", "size_sqm"), "shops")
     return (
         kept_tickets(tickets).select("transaction_id", "store_id", "sale_date", "total_amount")
@@ -279,10 +276,10 @@ def fact_store_daily(tickets: DataFrame, lines: DataFrame, shops: DataFrame) ->
     )
 
 
-def fact_vendor_category_daily(tickets, lines, shops, products) -> DataFrame:
+def fact_vendor_category_daily(tickets, lines, shops, products, sold: DataFrame | None = None) -> DataFrame:
     """Vendor x category x region x day mart with GMROI.  Lines are summed by item before the catalog is joined."""
     return (
-        item_sales(tickets, lines, products, ("region", "sale_date"), shops)
+        item_sales(tickets, lines, products, ("region", "sale_date"), shops, sold)
         .groupBy("vendor_id", "category", "region", "sale_date")
         .agg(money_sum("gmv").alias("gmv"), money_sum("cost_total").alias("cost"),
              F.count_distinct("item_id").alias("active_skus"), F.sum("quantity").alias("units"))
@@ -312,7 +309,8 @@ def star_schema_refresh(tickets, lines, shops, products, vendors, promos, salt:
     """Nightly build of every dimension and fact under ``target``.
 
     Dimensions are small and rewritten whole; facts and marts are written by
-    day partition with dynamic overwrite.  Returns one row per table with its
+    day partition with dynamic overwrite.  The newest lines and tickets are
+    brought together once, as ``sold_lines``, for all tables that need them.  Returns one row per table with its
     row count and surrogate-key collisions (always 0), read from what was
     written.  ``keys_folder`` holds the key registry and has to be the same
     every night (default: below ``target``).
@@ -322,10 +320,13 @@ def star_schema_refresh(tickets, lines, shops, products, vendors, promos, salt:
     spark = tickets.sparkSession
     refresh_keys(tickets, shops, products, vendors, keys_folder or f"{target}/keys", salt)
     taken = exceptions(spark, keys_folder or f"{target}/keys", salt)
+    sold = sold_lines(tickets, lines)
+    write_table(sold, f"{target}/sold_lines")
+    sold = read_back(spark, f"{target}/sold_lines", sold)
     dims = {
         "dim_date": (dim_date(tickets), "date_key", ["date"]),
         "dim_store": (dim_store(shops, tickets, taken=taken), "store_key", ["store_id"]),
-        "dim_product": (dim_product(products, tickets, lines, taken=taken), "product_key", ["item_id"]),
+        "dim_product": (dim_product(products, tickets, lines, taken=taken, sold=sold), "product_key", ["item_id"]),
         "dim_vendor": (dim_vendor(vendors, products, taken), "vendor_key", ["vendor_id"]),
         "dim_promotion": (dim_promotion(promos), "promotion_key", PROMOTION_ATTRS),
         "dim_customer": (dim_customer(tickets, salt, taken), "customer_key", ["customer_token"]),
@@ -342,10 +343,10 @@ def star_schema_refresh(tickets, lines, shops, products, vendors, promos, salt:
                                      F.count(F.when(F.col("n") > 1, F.lit(1))).alias("key_collisions"))
                          .select(F.lit(name).alias("table"), "rows", "key_collisions"))
     facts = {
-        "fact_sales_item": (fact_sales_item(tickets, lines, shops, products, vendors, promos, salt, taken),
+        "fact_sales_item": (fact_sales_item(tickets, lines, shops, products, vendors, promos, salt, taken, sold),
                             "date_key"),
-        "fact_store_daily": (fact_store_daily(tickets, lines, shops), "sale_date"),
-        "fact_vendor_category_daily": (fact_vendor_category_daily(tickets, lines, shops, products), "sale_date"),
+        "fact_store_daily": (fact_store_daily(tickets, lines, shops, sold), "sale_date"),
+        "fact_vendor_category_daily": (fact_vendor_category_daily(tickets, lines, shops, products, sold), "sale_date"),
     }
     for name, (df, part) in facts.items():
         path = f"{target}/{name}"

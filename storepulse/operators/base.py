@@ -138,7 +138,8 @@ def item_sales(tickets: DataFrame, lines: DataFrame, products: DataFrame, keys:
     """
     cells = (ticket_lines(tickets, lines, shops, sold).groupBy("item_id", *keys)
              .agg(F.sum("quantity").alias("quantity"), money_sum("gmv").alias("gmv")))
-    items = products_side(products.select("item_id", "category", "vendor_id", "cost"))
+    first = F.row_number().over(Window.partitionBy("item_id", "category", "vendor_id").orderBy("item_id")) == 1
+    items = products_side(products.select("item_id", "category", "vendor_id", "cost", first.cast("int").alias("skus")))
     return cells.join(items, "item_id").withColumn("cost_total", line_cost())
 
 

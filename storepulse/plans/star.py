@@ -277,12 +277,16 @@ def fact_store_daily(tickets: DataFrame, lines: DataFrame, shops: DataFrame, sol
 
 
 def fact_vendor_category_daily(tickets, lines, shops, products, sold: DataFrame | None = None) -> DataFrame:
-    """Vendor x category x region x day mart with GMROI.  Lines are summed by item before the catalog is joined."""
+    """Vendor x category x region x day mart with GMROI.  Lines are summed by item before the catalog is joined.
+
+    After that an item has one row per region and day, so its SKUs are counted by adding up, which needs no
+    set of items in memory.
+    """
     return (
         item_sales(tickets, lines, products, ("region", "sale_date"), shops, sold)
         .groupBy("vendor_id", "category", "region", "sale_date")
         .agg(money_sum("gmv").alias("gmv"), money_sum("cost_total").alias("cost"),
-             F.count_distinct("item_id").alias("active_skus"), F.sum("quantity").alias("units"))
+             F.sum("skus").alias("active_skus"), F.sum("quantity").alias("units"))
         .withColumn("margin", money(F.col("gmv") - F.col("cost")))
         .withColumn("gmroi", ratio("margin", "cost"))
         .select("vendor_id", "category", "region", "sale_date", "gmv", "cost", "margin", "gmroi", "active_skus",

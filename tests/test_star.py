@@ -23,3 +23,11 @@ def test_all_tables_come_from_lines_joined_once(spark):
                      "fact_vendor_category_daily": (1, 0), "fact_customer_retention_monthly": found["fact_customer_retention_monthly"]}
     assert spark.read.parquet(f"{target}/sold_lines").count() == 4
     assert [(r.tickets, r.units) for r in spark.read.parquet(f"{target}/fact_store_daily").collect()] == [(1, 5)]
+
+
+def test_skus_are_counted_without_a_set_of_items(spark, capsys):
+    tickets, lines, shops, products, *_ = tables(spark)
+    mart = star.fact_vendor_category_daily(tickets, lines, shops, products.union(products))  # a catalog whose rows came twice
+    assert [r.active_skus for r in mart.collect()] == [2]
+    mart.explain()
+    assert "distinct" not in capsys.readouterr().out

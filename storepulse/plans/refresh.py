@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from ..functions import utc_date
 from ..functions.exprs import money_sum
-from ..operators.base import COMPLETED, bounded_broadcast, line_gmv, master, products_side
+from ..operators.base import COMPLETED, bounded_broadcast, line_gmv, master, products_side, sold_lines
 from ..session import checkpoint_dir
 from .star import fact_store_daily, fact_vendor_category_daily
-from .tables import read_back, read_if_exists, stored, with_emptied, write_partitioned
+from .tables import read_back, read_if_exists, stored, with_emptied, write_partitioned, write_table
 
 TOTALS = {"gmv": "decimal(38,2)", "tickets": "bigint", "units": "bigint", "line_gmv": "decimal(38,2)"}
 LOG_SCHEMA = "ingestion_date date, sale_date date, " + ", ".join(
@@ -33,8 +33,11 @@ MAX_DAYS = 100_000  # sale days, broadcast to find their partitions and tickets
 
 
 def _versions(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """The newest row of ``key`` in each batch, valid from ``since`` until before ``until`` (null: still valid)."""
-    newest = (rows.groupBy(key, utc_date("ingestion_ts").alias("since"))
+    """The newest row of ``key`` in each batch, valid from ``since`` until before ``until`` (null: still valid).
+
+    Rows are dealt out by ``key`` at first, which serves both the batches and their order.
+    """
+    newest = (rows.select(key, *columns, "ingestion_ts").repartition(key).groupBy(key, utc_date("ingestion_ts").alias("since"))
               .agg(F.max_by(F.struct(*columns), "ingestion_ts").alias("row")))
     return newest.withColumn("until", F.lead("since").over(Window.partitionBy(key).orderBy("since"))).select(key, "row.*", "since", "until")
 
@@ -106,8 +109,8 @@ def apply_batches(tickets: DataFrame, lines: DataFrame, shops: DataFrame, produc
                   first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Applies the batches from ``first`` to ``last`` (default: all) to the marts in ``folder`` and returns the whole log.
 
-    ``folder`` gets ``store_daily`` and ``vendor_category_daily``, partitioned by sale day, and ``log``, partitioned by
-    batch.  The marts always show the newest batch applied so far, so running an earlier one again changes nothing.
+    ``folder`` gets ``store_daily`` and ``vendor_category_daily``, partitioned by sale day, ``log``, partitioned by
+    batch, and ``sold_lines``, the lines that both marts were last rebuilt from.  The marts always show the newest batch applied so far, so running an earlier one again changes nothing.
     """
     spark = tickets.sparkSession
     checkpoint_dir(spark)
@@ -129,8 +132,11 @@ def apply_batches(tickets: DataFrame, lines: DataFrame, shops: DataFrame, produc
         touched = touched.checkpoint()
         days = touched.select("sale_date").distinct()
 
-    marts = {"store_daily": fact_store_daily(tickets, lines, shops),
-             "vendor_category_daily": fact_vendor_category_daily(tickets, lines, shops, products)}
+    sold = sold_lines(tickets, lines).select("transaction_id", "sale_date", "store_id", "item_id", "quantity", "unit_price")
+    write_table(sold, f"{folder}/sold_lines")  # for both marts
+    sold = read_back(spark, f"{folder}/sold_lines", sold)
+    marts = {"store_daily": fact_store_daily(tickets, lines, shops, sold),
+             "vendor_category_daily": fact_vendor_category_daily(tickets, lines, shops, products, sold)}
     for name, mart in marts.items():
         rebuilt = mart.join(days, "sale_date", "left_semi").select(mart.columns).checkpoint()
         write_partitioned(with_emptied(rebuilt, days, "sale_date"), f"{folder}/{name}", "sale_date")

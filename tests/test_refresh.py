@@ -71,3 +71,11 @@ def test_a_day_that_loses_all_its_sales_is_cleared(spark, feed):
         log = refresh.apply_batches(tickets, *feed[1:], folder, D(batch), D(batch))
     assert refresh.read_mart(spark, folder, "store_daily").where("sale_date = '2024-03-01'").count() == 0
     assert {(r.ingestion_date.day, int(r.gmv_before), int(r.gmv_after)) for r in log.collect()} >= {(1, 0, 10), (5, 10, 0)}
+
+
+def test_both_marts_are_built_from_the_same_lines(spark, feed):
+    """They are written once, and anew with each run."""
+    folder = work_dir(spark, "test")
+    for _ in range(2):
+        refresh.apply_batches(*feed, folder)
+        assert {r.transaction_id for r in spark.read.parquet(f"{folder}/sold_lines").collect()} == {"A", "C", "L"}

@@ -34,11 +34,13 @@ from ..session import checkpoint_dir
 
 WINDOW = 50
 Q = 24  # bytes of the q-gram that windows are sorted under
-BYTES_IN_BLOCK = 64_000_000
+BYTES_IN_BLOCK = 8_000_000  # of text; a task needs about ten times as much memory for a block
 BYTES_AT_ONCE = 400_000
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+BYTES_IN_BATCH = 4_000_000  # of texts or packed rows that wait in memory on either side of a Python worker
 BYTES_REDUCED = 10_000_000
 BROADCAST_BYTES = 64_000_000
-FAN_OUT = 256  # packed rows that a piece of work sends out at most
+FAN_OUT = 2048  # packed rows that a piece of work sends out at most
 UNPACKED_BYTES = 50_000_000
 
 BYTE_BUCKETS, OTHER_BYTE_BUCKETS = np.random.default_rng(7).integers(0, 2 ** 63, (2, 256), dtype=np.uint64)
@@ -209,17 +211,20 @@ def _to_blocks(sent: DataFrame, blocks: int, fan_out: int) -> DataFrame:
 def _send(parts: Iterator[tuple[np.ndarray, int]], blocks: int, width: int) -> Iterator[pa.RecordBatch]:
     """Deals entries by bucket, after settling among themselves those that are at hand together."""
     def reduced(waiting: list[np.ndarray]) -> pa.RecordBatch:
-        entries, repeated, _ = _settle(np.hstack(waiting))
+        together = [np.hstack(waiting)]
+        waiting.clear()  # settling copies the entries, so no other copy stays meanwhile
+        entries, repeated, _ = _settle(together.pop())
         return _blocks([*_deal(entries[:, ~repeated], ENTRY, blocks, width),
                         *_deal(entries[2:, repeated], REPEATED, blocks, width)])
 
     waiting, size = [], 0
     for entries, n_bytes in parts:
         waiting.append(entries)
+        del entries
         size += n_bytes
         if size > BYTES_REDUCED:
             yield reduced(waiting)
-            waiting, size = [], 0
+            size = 0
     if waiting:
         yield reduced(waiting)
 
@@ -231,7 +236,9 @@ def _settled(sent: DataFrame, blocks: int, fan_out: int) -> DataFrame:
     def by_bucket(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         out = [(r["block"] // width * width, REPEATED, r["n"], r["data"]) for r in rows if r["kind"] == REPEATED]
-        found, repeated, asked = _settle(_unpack_all(rows, ENTRY, 5))
+        entries = [_unpack_all(rows, ENTRY, 5)]
+        del rows
+        found, repeated, asked = _settle(entries.pop())
         out += _deal(found[2:, repeated], REPEATED, blocks, width)
         out += _deal(found[2:, asked], ASKED, blocks, width)
         return pa.Table.from_batches([_blocks(out)])
@@ -298,9 +305,14 @@ def repeated_windows(texts: DataFrame, fan_out: int = FAN_OUT) -> DataFrame:
         yield from _send(entries(), blocks, width)
 
     long_enough = texts.where(F.octet_length("_text") >= WINDOW)
-    runs = _settled(long_enough.mapInArrow(send_runs, BLOCKS), blocks, fan_out)
-    refined = _settled(_beside(long_enough, runs, "asked", "inner").select("_key", "_part", "_text", "_spans")
-                       .mapInArrow(send_windows, BLOCKS), blocks, fan_out)
+    before = spark.conf.get(BATCH_BYTES)
+    spark.conf.set(BATCH_BYTES, BYTES_IN_BATCH)  # read when the checkpoints in here are made
+    try:
+        runs = _settled(long_enough.mapInArrow(send_runs, BLOCKS), blocks, fan_out)
+        refined = _settled(_beside(long_enough, runs, "asked", "inner").select("_key", "_part", "_text", "_spans")
+                           .mapInArrow(send_windows, BLOCKS), blocks, fan_out)
+    finally:
+        spark.conf.set(BATCH_BYTES, before)
     return (runs.select("doc", "part", "repeated").union(refined.select("doc", "part", "repeated")).where("repeated is not null")
             .groupBy("doc", "part").agg(F.expr("array_join(collect_list(hex(repeated)), '')").alias("repeated"))
             .select("doc", "part", F.unhex("repeated").alias("repeated")).checkpoint())

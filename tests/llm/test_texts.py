@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -186,6 +187,17 @@ def test_repeats_equal_brute_force(documents, texts, fan_out):
     assert {r.doc_id: bytes(r.repeats.kept) for r in rows} == expected | {None: b"no id here"}
 
 
+def test_waiting_entries_are_held_once_while_they_are_settled():
+    n = 1_000_000
+    parts = ((np.random.default_rng(i).integers(0, 2 ** 62, (5, n // 10), dtype=np.uint64), 0) for i in range(10))
+    tracemalloc.start()
+    try:
+        assert sum(map(sum, (batch["n"].to_pylist() for batch in repeats._send(parts, 8, 1)))) == n
+        assert tracemalloc.get_traced_memory()[1] < 4.2 * 40 * n  # an entry has 40 bytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_repeats_of_texts_that_share_an_id(spark):
     first, second, third = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
     rows = [(1, first), (2, first + " x"), (2, second), (2, second + third), (2, second), (3, "y " + second), (3, third), (-4, third)]

@@ -144,7 +144,7 @@ def item_sales(tickets: DataFrame, lines: DataFrame, products: DataFrame, keys:
 
 
 def sales_lines(tickets: DataFrame, lines: DataFrame, shops: DataFrame | None,
-                products: DataFrame) -> DataFrame:
+                products: DataFrame, sold: DataFrame | None = None) -> DataFrame:
     """Line-grain sales: kept lines of kept COMPLETED tickets, with product (and store).
 
     Inner joins on exact keys: lines of unknown tickets, items or (when
@@ -157,15 +157,15 @@ def sales_lines(tickets: DataFrame, lines: DataFrame, shops: DataFrame | None,
     p = products_side(products.select("item_id", "item_name", "category", "department", "vendor_id",
                                       "cost"))
     return (
-        ticket_lines(tickets, lines, shops).join(p, "item_id")
+        ticket_lines(tickets, lines, shops, sold).join(p, "item_id")
         .withColumn("month", month_start("sale_date"))
         .withColumn("cost_total", line_cost())
     )
 
 
-def product_lines(tickets: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+def product_lines(tickets: DataFrame, lines: DataFrame, products: DataFrame, sold: DataFrame | None = None) -> DataFrame:
     """Kept lines of kept COMPLETED tickets joined to the product catalog only."""
-    return sales_lines(tickets, lines, None, products)
+    return sales_lines(tickets, lines, None, products, sold)
 
 
 def sale_span_days(tickets: DataFrame):

@@ -155,7 +155,7 @@ def promo_campaign_margin(tickets, lines, products, promos) -> DataFrame:
     )
 
 
-def promo_discount_proxy(tickets, lines, products, k: int | None = None) -> DataFrame:
+def promo_discount_proxy(tickets, lines, products, k: int | None = None, sold: DataFrame | None = None) -> DataFrame:
     """Average unit price on and off promotion per category as an implicit discount.
 
     ``k`` keeps only the ``k`` categories with the deepest discount among those
@@ -163,7 +163,7 @@ def promo_discount_proxy(tickets, lines, products, k: int | None = None) -> Data
     """
     promo, q, gmv = F.col("was_on_promo"), F.col("quantity"), F.col("gmv")
     out = (
-        product_lines(tickets, lines, products)
+        product_lines(tickets, lines, products, sold)
         .groupBy("category")
         .agg(F.sum(F.when(promo, gmv)).alias("pg"), F.sum(F.when(promo, q)).alias("pq"),
              F.sum(F.when(~promo, gmv)).alias("ng"), F.sum(F.when(~promo, q)).alias("nq"))

@@ -195,5 +195,5 @@ def pareto_categories(sales: DataFrame, cutoff: float = 0.8) -> DataFrame:
     )
 
 
-def pareto_from_tables(tickets, lines, shops, products, cutoff: float = 0.8) -> DataFrame:
-    return pareto_categories(sales_lines(tickets, lines, shops, products), cutoff)
+def pareto_from_tables(tickets, lines, shops, products, cutoff: float = 0.8, sold: DataFrame | None = None) -> DataFrame:
+    return pareto_categories(sales_lines(tickets, lines, shops, products, sold), cutoff)

@@ -81,9 +81,9 @@ GAP_COLUMNS = ["store_id", "store_name", "item_id", "item_name", "category", "ve
 
 
 def stock_gaps(tickets, lines, shops, products, vendors, min_gap: int = 3, lookback: int = 28,
-               anchor=None) -> DataFrame:
+               anchor=None, sold: DataFrame | None = None) -> DataFrame:
     """Every stock gap with store, item and vendor descriptions."""
-    gaps = gap_rows(item_sales(tickets, lines, products, ("store_id", "sale_date"), shops), min_gap, lookback, anchor)
+    gaps = gap_rows(item_sales(tickets, lines, products, ("store_id", "sale_date"), shops, sold), min_gap, lookback, anchor)
     stores = master(shops.select("store_id", "store_name"), "shops")
     items = products_side(products.select("item_id", "item_name", "category", "vendor_id"))
     return with_vendor_name(gaps.join(stores, "store_id").join(items, "item_id"), vendors).select(*GAP_COLUMNS)

@@ -6,9 +6,10 @@ Pareto, loyalty cohorts with their summary and ticket path, stock gaps
 the A/B results (assignment conflicts, balance, group metrics, Welch test).
 
 The document is JSON lines, one row per result record: ``section`` names
-the result and ``record`` holds the row as JSON.  All sections are written
-by a single job over a union, so Spark computes the shared inputs (the kept
-tickets and lines) once per plan through exchange reuse.
+the result and ``record`` holds the row as JSON.  What several sections are
+made of (sold lines, stock gaps, weekly sales, cohorts) is computed once and
+kept in a scratch folder.  Each section reads other columns of it, so Spark
+would not find by itself that they share their work.
 """
 
 from __future__ import annotations
@@ -18,18 +19,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import cohorts, experiment, promo, sales, stock
+from ..operators.base import sold_lines
+from .tables import read_back, write_table
 
 RESULT_SCHEMA = T.StructType([T.StructField("section", T.StringType()), T.StructField("record", T.StringType())])
 
 
-def analysis_sections(tickets, lines, shops, products, vendors, promos) -> dict[str, DataFrame]:
-    weekly = sales.weekly_gmv_by_format(tickets, shops)
-    zero_filled = cohorts.cohort_retention_zero_filled(tickets)
-    gaps = stock.stock_gaps(tickets, lines, shops, products, vendors)
+def analysis_sections(tickets, lines, shops, products, vendors, promos, scratch: str) -> dict[str, DataFrame]:
+    def once(name: str, df: DataFrame) -> DataFrame:
+        write_table(df, f"{scratch}/{name}")
+        return read_back(tickets.sparkSession, f"{scratch}/{name}", df)
+
+    sold = once("sold_lines", sold_lines(tickets, lines)
+                .select("transaction_id", "sale_date", "store_id", "item_id", "quantity", "unit_price", "was_on_promo"))
+    weekly = once("weekly", sales.weekly_gmv_by_format(tickets, shops))
+    zero_filled = once("cohorts", cohorts.cohort_retention_zero_filled(tickets))
+    gaps = once("stock_gaps", stock.stock_gaps(tickets, lines, shops, products, vendors, sold=sold))
     assignment = experiment.ab_assignment(promos)
     return {
         "seasonality": sales.seasonality_report(weekly),
-        "pareto": sales.pareto_from_tables(tickets, lines, shops, products),
+        "pareto": sales.pareto_from_tables(tickets, lines, shops, products, sold=sold),
         "cohorts": zero_filled,
         "cohort_summary": cohorts.cohort_summary(zero_filled),
         "cohort_ticket_path": cohorts.cohort_ticket_path(zero_filled),
@@ -37,7 +46,7 @@ def analysis_sections(tickets, lines, shops, products, vendors, promos) -> dict[
         "stock_gaps_top": stock.stock_gaps_top(gaps),
         "stock_gaps_by_category": stock.stock_gaps_by_category(gaps),
         "stock_gaps_by_vendor": stock.stock_gaps_by_vendor(gaps, vendors),
-        "discount_proxy": promo.promo_discount_proxy(tickets, lines, products),
+        "discount_proxy": promo.promo_discount_proxy(tickets, lines, products, sold=sold),
         "ab_assignment_conflicts": assignment.filter(F.col("had_conflict") | F.col("forced")),
         "ab_pre_balance": experiment.ab_pre_balance(tickets, assignment, shops),
         "ab_group_metrics": experiment.ab_group_metrics(tickets, assignment),
@@ -55,8 +64,11 @@ def results_document(sections: dict[str, DataFrame]) -> DataFrame:
 
 
 def analysis_results_run(tickets, lines, shops, products, vendors, promos, target: str) -> DataFrame:
-    """Compute every section, write the results document to ``target`` and return it as read back."""
-    doc = results_document(analysis_sections(tickets, lines, shops, products, vendors, promos))
+    """Compute every section, write the results document to ``target`` and return it as read back.
+
+    The folder ``<target>-scratch`` gets what the sections share.
+    """
+    doc = results_document(analysis_sections(tickets, lines, shops, products, vendors, promos, f"{target}-scratch"))
     doc.repartition(1).write.mode("overwrite").json(target)  # only the finished, short sections meet in one task
     return tickets.sparkSession.read.schema(RESULT_SCHEMA).json(target)
 

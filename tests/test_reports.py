@@ -8,6 +8,7 @@ import pytest
 from storepulse import jobs
 from storepulse.operators import sales
 from storepulse.plans import analysis_run
+from storepulse.session import work_dir
 
 
 def test_seasonality_report_joins_formats_and_weekly_moves(spark):
@@ -28,3 +29,10 @@ def test_results_document_gives_back_its_sections(spark, small_dir):
     for name, job in (("cohorts", jobs.cohort_retention_zero_filled), ("ab_welch", jobs.ab_welch)):
         expected = job(spark, small_dir)
         assert sorted(analysis_run.section(document, name, expected.schema).collect()) == sorted(expected.collect())
+
+
+def test_sections_of_the_results_document_share_the_sold_lines(spark, small_dir):
+    tables = [spark.read.parquet(f"{small_dir}/{t}.parquet") for t in (
+        "pos_tickets", "pos_ticket_lines", "shops", "product_catalog", "vendor_master", "promo_assignments")]
+    sections = analysis_run.analysis_sections(*tables, work_dir(spark, "test"))
+    assert not [name for name, rows in sections.items() if any("pos_ticket_lines" in f for f in rows.inputFiles())]

@@ -4,6 +4,9 @@ A byte-pair tokenizer never merges across a lone space, and most words of a
 corpus repeat.  ``WordwiseEncoder`` therefore cuts a text at lone spaces, asks
 the tokenizer only for words it has not met, and joins the remembered ids.
 The result equals encoding the whole text at once.
+
+Where white space and case make no difference to the ids, Arrow cuts and lowers
+the texts and numbers their words, so that Python sees each word once a batch.
 """
 
 from __future__ import annotations
@@ -13,12 +16,16 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
+from itertools import islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 MAX_REMEMBERED_WORDS = 400_000
 MAX_REMEMBERED_LENGTH = 64
 LONE_SPACE = re.compile(r" (?<=\S )(?=\S)")
+BEYOND_LATIN = r"[^\x00-\x{FF}]"
+WORD_END = r"([A-Za-zÀ-ÖØ-öø-ÿ])([[:punct:]])"  # no token holds a letter and punctuation after it
 
 
 def byte_table() -> dict[str, int]:
@@ -52,13 +59,11 @@ class WordwiseEncoder:
         self.words: dict[str, bytes] = {}
 
     def _split(self, text: str) -> list[str]:
-        """The words between lone spaces; where spaces are tokens, the first word is marked by a line end before it."""
-        words = text.split(" ")
-        if self.spaces_are_tokens:
-            solid = text.split()
-            if sum(map(len, solid)) + len(solid) - 1 != len(text):  # longer white space is left to the tokenizer
-                words = LONE_SPACE.split(text)
-            words[0] = "\n" + words[0]
+        """The words between lone spaces, where spaces are tokens; the first word is marked by a line end before it."""
+        words, solid = text.split(" "), text.split()
+        if sum(map(len, solid)) + len(solid) - 1 != len(text):  # longer white space is left to the tokenizer
+            words = LONE_SPACE.split(text)
+        words[0] = "\n" + words[0]
         return words
 
     def _full(self, word: str) -> str:
@@ -100,16 +105,37 @@ class WordwiseEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text as little-endian unsigned 32-bit numbers; null counts as empty."""
-        if len(self.words) > MAX_REMEMBERED_WORDS:
-            self.words.clear()
+        if len(self.words) > MAX_REMEMBERED_WORDS:  # the words met first are the most common
+            self.words = dict(islice(self.words.items(), MAX_REMEMBERED_WORDS // 2))
+        if not self.spaces_are_tokens:
+            return self._encode_loose(texts)
         split = [self._split(text or "") for text in texts]
         new = set().union(*split).difference(self.words)
         self._learn(new)
         ids = [b"".join(map(self.words.__getitem__, words)) for words in split]
+        self._forget_long(new)
+        return ids
+
+    def _encode_loose(self, texts: list[str | None]) -> list[bytes]:
+        """The ids where the tokenizer drops white space and case: words are also cut from punctuation after them.
+
+        Only Latin-1 texts are lowered beforehand; in others, marks may first have to join the capitals before them.
+        """
+        plain = pc.replace_substring(pa.array(texts, pa.large_string()).fill_null(""), "\n", " ")
+        plain = pc.if_else(pc.match_substring_regex(plain, BEYOND_LATIN), plain, pc.utf8_lower(plain))
+        split = pc.split_pattern(pc.replace_substring_regex(plain, WORD_END, r"\1 \2"), " ")
+        numbered = split.flatten().dictionary_encode()
+        words = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = set(words).difference(self.words)
+        self._learn(new)
+        ids = pa.array(map(self.words.__getitem__, words), pa.large_binary()).take(numbered.indices)
+        self._forget_long(new)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", pa.large_binary())).to_pylist()
+
+    def _forget_long(self, new: set[str]) -> None:
         for word in new:
             if len(word) > MAX_REMEMBERED_LENGTH:
                 del self.words[word]
-        return ids
 
 
 @lru_cache(maxsize=4)

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from storepulse.llm import bpe, components, packing, pii, repeats, secret_scan, simhash, sketches
+from storepulse.llm import bpe, components, packing, pii, repeats, secret_scan, simhash, sketches, wordwise
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -67,6 +67,29 @@ def test_long_path_is_one_component(spark):
     assert {r.component for r in components.connected_components(edges).collect()} == {0}
 
 
+def test_a_word_is_tokenized_once_whatever_its_case_and_punctuation(tokenizers):
+    encoder = wordwise.WordwiseEncoder(str(tokenizers / "word_bpe_49k.json"), False)
+    encoder.encode(["Spring spring, SPRING!\nSpring... (spring) spring's", "École, école."])
+    assert sorted(word for word in encoder.words if word.isalpha()) == ["spring", "école"]
+
+
+@pytest.mark.parametrize("spaces_are_tokens, name", [(False, "word_bpe_49k.json"), (True, "byte_bpe_50k.json")])
+def test_words_give_the_ids_of_the_whole_text(tokenizers, monkeypatch, spaces_are_tokens, name):
+    monkeypatch.setattr(wordwise, "MAX_REMEMBERED_WORDS", 20)
+    whole = Tokenizer.from_file(str(tokenizers / name))
+    whole.encode_special_tokens = True
+    encoder = wordwise.WordwiseEncoder(str(tokenizers / name), spaces_are_tokens)
+    # Made-up texts: contractions, runs of punctuation, capitals that marks join, other scripts and white space.
+    parts = ["Don't", "rock'n'roll", "'sam's.'", "I'LL,", "a!?b", "...", "H\u0331a", "T\u0308,", "I\u0307.", "İs", "ΟΔΟΣ.", "e\u0301,",
+             "q\u0301!", "a<\u0338b", "ÀÉÞß,µª.", "×÷", "x_y", "3.14", "1,2", "<|endoftext|>", "漢字,か\u3099", "\x1c", "a\x1cb", "\x00,", "\xa0",
+             "\u2003", "\r\n", "\n", "\t", "", "😀!", "z" * 70 + ","]
+    rng = np.random.default_rng(1)
+    latin = [x for x in parts if all(c <= "\xff" for c in x)]
+    texts = [*parts, *(rng.choice([" ", "", "\n"]).join(rng.choice(some, 12)) for some in (parts, latin) for _ in range(400))]
+    found = [ids for i in range(0, len(texts), 50) for ids in encoder.encode(texts[i:i + 50])]
+    assert found == [np.array(x.ids, dtype="<u4").tobytes() for x in whole.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_packing_holds_every_piece_once(documents, texts, tokenizers):
     file = str(tokenizers / "word_bpe_49k.json")
     whole = Tokenizer.from_file(file)

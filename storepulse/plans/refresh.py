@@ -16,12 +16,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import utc_date
 from ..functions.exprs import money_sum
-from ..operators.base import COMPLETED, bounded_broadcast, line_gmv, master, products_side, sold_lines
+from ..operators.base import COMPLETED, bounded_broadcast, latest_rows, line_gmv, master, products_side, sold_lines
 from ..session import checkpoint_dir
 from .star import fact_store_daily, fact_vendor_category_daily
 from .tables import read_back, read_if_exists, stored, with_emptied, write_partitioned, write_table
@@ -32,14 +33,19 @@ LOG_SCHEMA = "ingestion_date date, sale_date date, " + ", ".join(
 MAX_DAYS = 100_000  # sale days, broadcast to find their partitions and tickets
 
 
-def _versions(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """The newest row of ``key`` in each batch, valid from ``since`` until before ``until`` (null: still valid).
+def _arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """The newest row of ``key`` in each batch (``since``), placed by ``key`` and kept on disk.
 
-    Rows are dealt out by ``key`` at first, which serves both the batches and their order.
+    Everything that looks for newest rows or for their order reads this, so the feed is shuffled by ``key`` once.
     """
-    newest = (rows.select(key, *columns, "ingestion_ts").repartition(key).groupBy(key, utc_date("ingestion_ts").alias("since"))
-              .agg(F.max_by(F.struct(*columns), "ingestion_ts").alias("row")))
-    return newest.withColumn("until", F.lead("since").over(Window.partitionBy(key).orderBy("since"))).select(key, "row.*", "since", "until")
+    placed = rows.withColumn("since", utc_date("ingestion_ts")).repartition(key)
+    return latest_rows(placed, [key, "since"]).persist(StorageLevel.DISK_ONLY)
+
+
+def _versions(arrivals: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Every version of ``key``, valid from ``since`` until before ``until`` (null: still valid)."""
+    until = F.lead("since").over(Window.partitionBy(key).orderBy("since"))
+    return arrivals.where("since is not null").select(key, *columns, "since", until.alias("until"))
 
 
 def touched_days(tickets: DataFrame, lines: DataFrame) -> DataFrame:
@@ -48,11 +54,10 @@ def touched_days(tickets: DataFrame, lines: DataFrame) -> DataFrame:
     A line that moved to another ticket also touches the ones it left.
     """
     batch = utc_date("ingestion_ts").alias("ingestion_date")
-    moved = (lines.groupBy("transaction_item_id").agg(F.min("transaction_id").alias("a"), F.max("transaction_id").alias("b"))
-             .where("a <> b").select("transaction_item_id"))
-    moves = lines.join(moved, "transaction_item_id").select("transaction_item_id", "transaction_id", batch).distinct()
-    left = (moves.select("transaction_item_id", "ingestion_date")
-            .join(moves.select("transaction_item_id", "transaction_id", F.col("ingestion_date").alias("had")), "transaction_item_id")
+    moved = (lines.where("transaction_item_id is not null").groupBy("transaction_item_id")
+             .agg(F.collect_set(F.struct("transaction_id", utc_date("ingestion_ts").alias("had"))).alias("places"))
+             .where("array_min(places.transaction_id) <> array_max(places.transaction_id)"))
+    left = (moved.select(F.explode("places.had").alias("ingestion_date"), "places").select("ingestion_date", F.inline("places"))
             .where("had <= ingestion_date").select("transaction_id", "ingestion_date"))
     touched = tickets.select("transaction_id", batch).union(lines.select("transaction_id", batch)).union(left).distinct()
     days = (tickets.groupBy("transaction_id", utc_date("transaction_ts").alias("sale_date"))
@@ -61,7 +66,7 @@ def touched_days(tickets: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def daily_changes(tickets: DataFrame, lines: DataFrame, shops: DataFrame, products: DataFrame) -> DataFrame:
-    """What every batch adds to (or takes from) the chain totals of every sale day."""
+    """What every batch adds to (or takes from) the chain totals of every sale day, from the arrivals of both."""
     sold = (_versions(tickets.withColumn("sale_date", utc_date("transaction_ts")), "transaction_id",
                       ["sale_date", "store_id", "status", "total_amount"])
             .where(F.col("status") == COMPLETED).join(master(shops.select("store_id"), "shops"), "store_id", "left_semi"))
@@ -132,6 +137,7 @@ def apply_batches(tickets: DataFrame, lines: DataFrame, shops: DataFrame, produc
         touched = touched.checkpoint()
         days = touched.select("sale_date").distinct()
 
+    tickets, lines = _arrivals(tickets, "transaction_id"), _arrivals(lines, "transaction_item_id")
     sold = sold_lines(tickets, lines).select("transaction_id", "sale_date", "store_id", "item_id", "quantity", "unit_price")
     write_table(sold, f"{folder}/sold_lines")  # for both marts
     sold = read_back(spark, f"{folder}/sold_lines", sold)
@@ -142,6 +148,8 @@ def apply_batches(tickets: DataFrame, lines: DataFrame, shops: DataFrame, produc
         write_partitioned(with_emptied(rebuilt, days, "sale_date"), f"{folder}/{name}", "sale_date")
     log = mart_log(touched, daily_changes(tickets, lines, shops, products)).where(wanted)
     write_partitioned(log, f"{folder}/log", "ingestion_date")
+    tickets.unpersist()
+    lines.unpersist()
     return read_back(spark, f"{folder}/log", log)
 
 

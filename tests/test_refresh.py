@@ -1,10 +1,12 @@
 """Marts refreshed batch by batch against full rebuilds.  All rows are made up for the tests."""
 
 import datetime as dt
+import re
 
 import pytest
 from builders import frame, line, product, shop, ticket, ts
 
+from storepulse.operators import base
 from storepulse.plans import refresh, star
 from storepulse.session import work_dir
 
@@ -79,3 +81,31 @@ def test_both_marts_are_built_from_the_same_lines(spark, feed):
     for _ in range(2):
         refresh.apply_batches(*feed, folder)
         assert {r.transaction_id for r in spark.read.parquet(f"{folder}/sold_lines").collect()} == {"A", "C", "L"}
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_touched_days_shuffle_the_lines_once_by_their_id(spark, feed):
+    assert len(re.findall(r"Exchange hashpartitioning\(transaction_item_id", plan(refresh.touched_days(*feed[:2])))) == 1
+
+
+def test_newest_rows_need_no_further_shuffle_of_the_arrivals(spark, feed):
+    for rows, key, newest in ((feed[0], "transaction_id", base.kept_tickets), (feed[1], "transaction_item_id", base.kept_lines)):
+        arrivals = refresh._arrivals(rows, key)
+        arrivals.count()
+        assert "Exchange" not in plan(newest(arrivals)).partition("InMemoryRelation")[0]
+        assert sorted(newest(arrivals).select(rows.columns).collect(), key=str) == sorted(newest(rows).select(rows.columns).collect(), key=str)
+        arrivals.unpersist()
+
+
+def test_arrivals_without_ticket_id_or_time(spark, feed):
+    """A line that lost its ticket id has not moved; rows without an arrival time belong to no batch."""
+    tickets = frame(spark, "pos_tickets", [ticket("A", "2024-03-01", amount=10), ticket("B", "2024-03-01") | {"ingestion_ts": None}])
+    first = line("A", 1, "I", 2, 5, day="2024-03-01")
+    lines = frame(spark, "pos_ticket_lines", [first, first | {"transaction_id": None, "ingestion_ts": ts("2024-03-02")}, line("A", 2, "I") | {"ingestion_ts": None}])
+    days = refresh.touched_days(tickets, lines).where("ingestion_date is not null").collect()
+    assert [tuple(r) for r in days] == [(D("2024-03-01"), D("2024-03-01"))]
+    changes = refresh.daily_changes(refresh._arrivals(tickets, "transaction_id"), refresh._arrivals(lines, "transaction_item_id"), *feed[2:])
+    assert {r.ingestion_date.day: (int(r.gmv), r.tickets, r.units, int(r.line_gmv)) for r in changes.collect()} == {1: (10, 1, 2, 10), 2: (0, 0, -2, -10)}

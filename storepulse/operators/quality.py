@@ -10,13 +10,15 @@ carries no skew.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import identified, month_start, ratio, text_true
 from ..functions.exprs import money, money_sum
-from .base import kept_lines, kept_tickets, latest_tickets, line_gmv, master, products_side
+from ..session import checkpoint_dir
+from .base import kept_lines, kept_tickets, latest_rows, latest_tickets, line_gmv, master, products_side
 from .cohorts import dq_cohort_maturity
 from .quantiles import exact_quantile
 from .kpi import store_period_kpis
@@ -246,10 +248,17 @@ def _rule_counts(df: DataFrame, rule_col: str | None = None, rule: str | None =
 
 
 def dq_report(tickets, lines, shops, products, vendors, promos) -> DataFrame:
-    """The pre-publication control table: every rule with its severity, violation count and action."""
+    """The pre-publication control table: every rule with its severity, violation count and action.
+
+    All rules but the one for duplicates judge the newest rows.  These are picked once and kept on disk, placed by
+    their id, until the violations are counted.
+    """
     spark: SparkSession = tickets.sparkSession
+    checkpoint_dir(spark)
     dup = dq_duplicates(tickets, lines).select(
         F.when(F.col("entity") == "TICKET", "DUPLICATE_TICKET").otherwise("DUPLICATE_LINE").alias("rule"))
+    tickets = latest_rows(tickets, "transaction_id").persist(StorageLevel.DISK_ONLY)
+    lines = latest_rows(lines, "transaction_item_id").persist(StorageLevel.DISK_ONLY)
     kpis = store_period_kpis(tickets, shops)
     counts = [
         _rule_counts(dup, "rule"),
@@ -268,7 +277,9 @@ def dq_report(tickets, lines, shops, products, vendors, promos) -> DataFrame:
     found = counts[0]
     for c in counts[1:]:
         found = found.unionByName(c)
-    found = found.groupBy("rule").agg(F.sum("n").alias("n"))
+    found = found.groupBy("rule").agg(F.sum("n").alias("n")).checkpoint()
+    tickets.unpersist()
+    lines.unpersist()
     schema = T.StructType([T.StructField("rule", T.StringType()), T.StructField("severity", T.StringType()),
                            T.StructField("action", T.StringType())])
     catalogue = spark.createDataFrame(RULES, schema)

stock_gap_causes: bring lines and tickets together once for the gaps and the last sale day

Symptom: The causes of stock gaps shuffled about seven times the size of their input.
Evidence: On 0.01 GB of input 69 MB of shuffle were written and 73 MB read. The last day of all sales was found by joining all lines with their tickets a second time, with fewer columns, so that no shuffle could be shared.
Fix: The job writes the daily sales of each store and item once; the last day and the gaps are both read from there.
Effect: at 1 GB of input CPU 1502 -> 1223 s, shuffle 7.74 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.43 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 1057 -> 1057 MB; at 6 GB of input CPU 7538 -> 5753 s, shuffle 48.11 -> 33.33 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 8.82 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1270 -> 1022 s, shuffle 6.73 -> 4.64 GB, spill 0.10 -> 0.10 GB, read 1.56 -> 1.29 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 1124 -> 1124 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .operators import (approx, assortment, base, certified, cohorts, drivers, experiment, forecast, freshness, kpi, margin, outcomes, promo,
                         quality, sales, stock)
 from .plans import analysis_run, keys, pipeline, refresh, star
-from .plans.tables import write_table
+from .plans.tables import read_back, write_table
 from .session import checkpoint_dir, work_dir
 from .sources import load_tables
 from .sources.tables import table_path
@@ -350,8 +350,15 @@ def store_traffic_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stock_gap_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The causes of all stock gaps; the daily sales that show the gaps are written once beside them."""
     t = _t(spark, tables_dir)
-    gaps = stock.gaps_with_category(t.tickets, t.lines, t.shops, t.products)
+    target = work_dir(spark, "stock_gap_causes")
+
+    def written(daily: DataFrame) -> DataFrame:
+        write_table(daily, f"{target}/daily_sales")
+        return read_back(spark, f"{target}/daily_sales", daily)
+
+    gaps = stock.gaps_with_category(t.tickets, t.lines, t.shops, t.products, keep=written)
     return outcomes.stock_gap_causes(gaps, t.get("inventory_snapshots"), t.get("store_calendar"))
 
 

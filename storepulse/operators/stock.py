@@ -14,6 +14,8 @@ Plan (windows only, no calendar explosion):
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,9 +47,16 @@ def _with_history(daily: DataFrame, lookback: int) -> DataFrame:
             .withColumn("gmv_window", F.sum("gmv").over(frame)))
 
 
-def gap_rows(sales: DataFrame, min_gap: int = 3, lookback: int = 28, anchor=None) -> DataFrame:
-    """One row per gap: store_id, item_id, gap bounds, prior daily averages and lost GMV."""
+def gap_rows(sales: DataFrame, min_gap: int = 3, lookback: int = 28, anchor=None,
+             keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """One row per gap: store_id, item_id, gap bounds, prior daily averages and lost GMV.
+
+    The daily sales are read twice, for the last day of all and for the gaps.  A job may write them once with ``keep``,
+    which returns them read back.
+    """
     daily = daily_item_sales(sales)
+    if keep is not None:
+        daily = keep(daily)
     end = _anchor(daily, anchor)
     hist = _with_history(daily, lookback)
     next_sale = F.coalesce(F.col("next_sale"), F.date_add(end, 1))
@@ -89,8 +98,9 @@ def stock_gaps(tickets, lines, shops, products, vendors, min_gap: int = 3, lookb
     return with_vendor_name(gaps.join(stores, "store_id").join(items, "item_id"), vendors).select(*GAP_COLUMNS)
 
 
-def gaps_with_category(tickets, lines, shops, products, min_gap: int = 3, lookback: int = 28) -> DataFrame:
-    gaps = gap_rows(item_sales(tickets, lines, products, ("store_id", "sale_date"), shops), min_gap, lookback)
+def gaps_with_category(tickets, lines, shops, products, min_gap: int = 3, lookback: int = 28,
+                       keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    gaps = gap_rows(item_sales(tickets, lines, products, ("store_id", "sale_date"), shops), min_gap, lookback, keep=keep)
     items = products_side(products.select("item_id", "category", "vendor_id"))
     return gaps.join(items, "item_id")
 

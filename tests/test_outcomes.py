@@ -8,7 +8,8 @@ import datetime as dt
 import pytest
 from builders import frame, line, product, shop, ticket, ts
 
-from storepulse.operators import outcomes
+from storepulse import jobs
+from storepulse.operators import outcomes, stock
 
 D = dt.date.fromisoformat
 
@@ -57,6 +58,30 @@ def test_causes_of_stock_gaps(spark):
                      ("ST1", "LATE"): (3, 0, 2, "UNKNOWN", 0.0), ("ST2", "SLOW"): (0, 0, 0, "CLOSED", 0.0)}
 
 
+def test_causes_of_stock_gaps_bring_lines_and_tickets_together_once(spark, small_dir):
+    """The gaps and the last day of all sales come from the daily sales that the job has written."""
+    files = jobs.stock_gap_causes(spark, small_dir).inputFiles()
+    assert any("daily_sales" in f for f in files) and not any("pos_ticket_lines" in f for f in files)
+
+
+def test_gaps_from_kept_daily_sales(spark):
+    """Repeated rows, and rows without a day, item or amount, count as they do without keeping."""
+    rows = [("S", "I", "2024-03-01", 2, 5), ("S", "I", "2024-03-01", 2, 5), ("S", "I", "2024-03-09", 1, 3), ("S", "J", "2024-03-02", 1, None),
+            ("S", "J", None, 4, 9), ("S", None, "2024-03-03", 1, 1), (None, "I", "2024-03-12", 1, 1)]
+    sales = spark.createDataFrame([(s, i, d and D(d), n, a) for s, i, d, n, a in rows],
+                                  "store_id string, item_id string, sale_date date, quantity bigint, gmv int")
+    kept = []
+
+    def keep(daily):
+        kept.append(daily.collect())
+        return spark.createDataFrame(kept[0], daily.schema)
+
+    found = sorted(stock.gap_rows(sales, keep=keep).collect(), key=str)
+    assert found == sorted(stock.gap_rows(sales).collect(), key=str) and len(kept) == 1
+    assert {(r.store_id, r.item_id, r.gap_start.day, r.gap_end.day) for r in found} == {
+        ("S", "I", 2, 8), ("S", "I", 10, 12), ("S", "J", 3, 12), ("S", None, 4, 12)}
+
+
 def test_items_in_shared_baskets(spark):
     tickets = frame(spark, "pos_tickets", [ticket(t, "2024-03-01") for t in "1234"] + [ticket("5", "2024-03-01", status="VOIDED")])
     lines = frame(spark, "pos_ticket_lines", [
